@@ -115,8 +115,10 @@ def residual_targets(origins: DataFrame, keys: list[str], base: GradedBase = Gra
     )
 
 
-def restore_level(residual_forecasts: DataFrame, bases: DataFrame, join_keys: list[str],
-                  quantile_cols=("q10", "q50", "q90")) -> DataFrame:
-    """Add the origin's graded base back to each residual quantile (no clipping or reordering)."""
-    joined = residual_forecasts.join(bases, join_keys, "inner").where(F.col("base").isNotNull())
-    return joined.withColumns({f"level_{q}": F.col(q) + F.col("base") for q in quantile_cols})
+def restore_level(forecasts_with_base: DataFrame, quantile_cols=("q10", "q50", "q90")) -> DataFrame:
+    """Add the origin's graded ``base`` back to each residual quantile (no clipping or reordering).
+
+    Rows without a base are dropped.
+    """
+    rows = forecasts_with_base.where(F.col("base").isNotNull())
+    return rows.withColumns({f"level_{q}": F.col(q) + F.col("base") for q in quantile_cols})

@@ -204,3 +204,304 @@ def naive_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested naive-backtest report per meter."""
     sums = baselines.naive_error_sums(_origins(spark, data_dir), KEYS)
     return baselines.naive_backtest_report(sums, KEYS)
+
+
+# ---- weather ------------------------------------------------------------------------------------------------------
+
+def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from heatcast.sources.weather import station_hours
+
+    prepare_session(spark)
+    return station_hours(read_table(spark, data_dir, "weather_payloads"))
+
+
+def _regional(spark: SparkSession, data_dir: str) -> DataFrame:
+    from heatcast.operators.weather import station_mean
+
+    return station_mean(_stations(spark, data_dir))
+
+
+def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station and local hour with eight weather variables; the latest fetch wins."""
+    return _stations(spark, data_dir)
+
+
+def station_mean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each region's stations per local hour, with the station count."""
+    return _regional(spark, data_dir)
+
+
+def build_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional hourly weather features: degree hours, calendar, cyclical, rolling, changes and lags."""
+    from heatcast.operators.weather import weather_features
+
+    return weather_features(_regional(spark, data_dir))
+
+
+def heating_degree_hours(spark: SparkSession, data_dir: str, base: float = 17.0) -> DataFrame:
+    """Heating degree hours of each region-hour's mean temperature."""
+    from heatcast.operators.weather import add_degree_hours
+
+    return add_degree_hours(_regional(spark, data_dir), base).select("region_code", "local_time", "temperature_2m", "hdh")
+
+
+def temperature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature minus its value 1 and 24 rows earlier, per region."""
+    from heatcast.operators.weather import add_temperature_changes
+
+    return add_temperature_changes(_regional(spark, data_dir)).select(
+        "region_code", "local_time", "temp_change_1h", "temp_change_24h")
+
+
+def cyclical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine of local hour, month and weekday per region-hour."""
+    from heatcast.operators.weather import add_cyclical
+
+    return add_cyclical(_regional(spark, data_dir)).select(
+        "region_code", "local_time", "hour_sin", "hour_cos", "month_sin", "month_cos", "dow_sin", "dow_cos")
+
+
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local month: delivered hours and missing values of each variable."""
+    from heatcast.operators.weather import weather_coverage as coverage
+
+    return coverage(_stations(spark, data_dir))
+
+
+def join_load_weather(spark: SparkSession, data_dir: str, align: str = "instant") -> DataFrame:
+    """Each meter's hourly load with its region's weather at the matching local hour."""
+    from heatcast.operators.weather import weather_features
+    from heatcast.plans.training import WEATHER_JOIN_COLUMNS, join_load_weather as join
+
+    weather = weather_features(_regional(spark, data_dir))
+    hourly = _hourly(spark, data_dir).select("meter_id", "hour_start", "heat_load")
+    joined = join(hourly, read_table(spark, data_dir, "meters"), weather, align, WEATHER_JOIN_COLUMNS)
+    return joined.select("meter_id", "hour_start", "heat_load", "region_code", *WEATHER_JOIN_COLUMNS)
+
+
+# ---- calendars and the training table -----------------------------------------------------------------------------
+
+def _hourly_local_dates(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    from heatcast.functions.timeparse import local_wall_clock
+
+    hourly = _hourly(spark, data_dir).select("meter_id", "hour_start")
+    return hourly.withColumn("_local_date", F.to_date(local_wall_clock(F.col("hour_start"), tz)))
+
+
+def flag_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 on hourly rows whose local date is a recurring or dated holiday."""
+    from heatcast.operators.calendars import flag_holidays as flag
+
+    rows = flag(_hourly_local_dates(spark, data_dir), "_local_date", read_table(spark, data_dir, "holidays"))
+    return rows.select("meter_id", "hour_start", "is_holiday")
+
+
+def flag_school_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 on hourly rows whose local date lies inside any school term."""
+    from heatcast.operators.calendars import flag_terms
+
+    rows = flag_terms(_hourly_local_dates(spark, data_dir), "_local_date", read_table(spark, data_dir, "school_terms"))
+    return rows.select("meter_id", "hour_start", "is_school_term")
+
+
+def flag_holiday_eve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday flag and the flag 24 rows later in the meter's series."""
+    from heatcast.operators.calendars import add_holiday_eve, flag_holidays as flag
+
+    rows = flag(_hourly_local_dates(spark, data_dir), "_local_date", read_table(spark, data_dir, "holidays"))
+    return add_holiday_eve(rows, KEYS, "hour_start").select("meter_id", "hour_start", "is_holiday", "is_holiday_eve")
+
+
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from heatcast.operators.weather import weather_features
+    from heatcast.plans.training import training_rows
+
+    features = load.build_hourly_load(_hourly(spark, data_dir))
+    weather = weather_features(_regional(spark, data_dir))
+    return training_rows(features, read_table(spark, data_dir, "meters"), weather,
+                         read_table(spark, data_dir, "holidays"), read_table(spark, data_dir, "school_terms"))
+
+
+def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide per-meter hourly training table, gap-filled and rounded."""
+    from heatcast.plans.training import finish_training_table
+
+    return finish_training_table(_training_rows(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per meter and column of the training table before gap filling."""
+    rows = _training_rows(spark, data_dir)
+    return summaries.null_profile(rows, KEYS, [c for c in rows.columns if c not in KEYS])
+
+
+# ---- prices -------------------------------------------------------------------------------------------------------
+
+def ingest_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per area and UTC hour from the market XML documents; later deliveries win."""
+    from heatcast.sources.prices import hourly_prices
+
+    prepare_session(spark)
+    return hourly_prices(read_table(spark, data_dir, "price_documents"))
+
+
+def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of hourly prices per area."""
+    return summaries.describe_column(ingest_price_documents(spark, data_dir), ["area"], "price")
+
+
+def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with real area prices in place of the placeholder, gaps at the meter's median."""
+    from heatcast.operators.prices import replace_price
+
+    table = build_training_table(spark, data_dir)
+    return replace_price(table, read_table(spark, data_dir, "meters"), ingest_price_documents(spark, data_dir))
+
+
+# ---- outside forecasts and metrics -----------------------------------------------------------------------------------
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside model forecasts, identical rows counted once."""
+    prepare_session(spark)
+    return read_table(spark, data_dir, "model_forecasts").distinct()
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled MAE, RMSE, MAPE, sMAPE, interval coverage and width per outside model."""
+    from heatcast.operators import metrics
+
+    return metrics.forecast_accuracy(_forecasts(spark, data_dir), ["model"])
+
+
+def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and RMSE per outside model, meter and horizon."""
+    from heatcast.operators import metrics
+
+    return metrics.errors_by_horizon(_forecasts(spark, data_dir), ["model", "meter_id"])
+
+
+def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and meter: scored origins, mean of per-horizon MAEs, MAE at h=1 and h=2."""
+    from heatcast.operators import metrics
+
+    return metrics.horizon_summary(_forecasts(spark, data_dir), ["model", "meter_id"])
+
+
+def compare_models_by_horizon(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
+    """Each model's pooled MAE by horizon side by side, with a final row of per-model means.
+
+    Without ``models``, the model names present are looked up first (a
+    small distinct list) and shown in name order.
+    """
+    from heatcast.operators import metrics
+
+    forecasts = _forecasts(spark, data_dir)
+    if models is None:
+        models = sorted(r[0] for r in forecasts.select("model").distinct().collect())
+    return metrics.compare_models_by_horizon(forecasts, models)
+
+
+def calibration_report(spark: SparkSession, data_dir: str, nominal: float = 80.0) -> DataFrame:
+    """Each model's 80% interval coverage against its nominal level."""
+    from heatcast.operators import metrics
+
+    return metrics.calibration_report(_forecasts(spark, data_dir), nominal)
+
+
+def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, sMAPE and coverage of every outside model and of both naive forecasts."""
+    from heatcast.operators import metrics
+
+    origins = _origins(spark, data_dir)
+    naive = (
+        baselines.persistence_forecast(origins, KEYS).withColumn("model", F.lit("persistence"))
+        .unionByName(baselines.seasonal_naive_forecast(origins, KEYS).withColumn("model", F.lit("seasonal_naive")))
+    )
+    return metrics.model_scoreboard(_forecasts(spark, data_dir), naive)
+
+
+def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of absolute error per model and horizon."""
+    from heatcast.operators import metrics
+
+    return metrics.approx_error_quantiles(_forecasts(spark, data_dir), ["model", "h"])
+
+
+def write_forecasts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside forecasts as stored: distinct rows, crossed quantiles and NULL actuals kept."""
+    return _forecasts(spark, data_dir)
+
+
+def restore_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual-model quantiles turned back into levels by adding the origin's graded base."""
+    base = targets.GradedBase()
+    forecasts = _forecasts(spark, data_dir).where(F.col("model").endswith("_resid"))
+    lags = _origins(spark, data_dir).select("meter_id", "origin", *[f"lag_{k}" for k in base.lags()])
+    joined = forecasts.join(lags, ["meter_id", "origin"], "inner").withColumn("base", base.column(F.col("h")))
+    restored = targets.restore_level(joined)
+    return restored.select("model", "meter_id", "origin", "h", "base", "level_q10", "level_q50", "level_q90")
+
+
+# ---- sketches -----------------------------------------------------------------------------------------------------------
+
+def approx_hourly_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of hourly load per meter."""
+    from heatcast.operators.sketches import approx_quantiles
+
+    out = approx_quantiles(_hourly(spark, data_dir), KEYS, "heat_load", (0.05, 0.5, 0.95))
+    return out.select("meter_id", "q", "n", "value")
+
+
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate temperature deciles per region and local month."""
+    from heatcast.functions.calendar import year_month_label
+    from heatcast.operators.sketches import approx_quantiles
+
+    regional = _regional(spark, data_dir).withColumn("year_month", year_month_label(F.col("local_time")))
+    out = approx_quantiles(regional, ["region_code", "year_month"], "temperature_2m", [i / 10 for i in range(1, 10)])
+    return out.select("region_code", "year_month", "q", "value", "n")
+
+
+def approx_reporting_hours(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Approximate count of distinct reporting hours per region and local year."""
+    from heatcast.functions.timeparse import local_wall_clock
+    from heatcast.operators.sketches import approx_distinct
+
+    hourly = _hourly(spark, data_dir).select("meter_id", "hour_start")
+    meters = read_table(spark, data_dir, "meters").select("meter_id", "region_code")
+    rows = hourly.join(meters, "meter_id", "inner").withColumn(
+        "year", F.year(local_wall_clock(F.col("hour_start"), tz)).cast("int"))
+    return approx_distinct(rows, ["region_code", "year"], "hour_start", 0.01, "n_hours_approx")
+
+
+# ---- logs, reports and pages --------------------------------------------------------------------------------------
+
+def read_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training logs flattened to one row per run, curve and logged point."""
+    from heatcast.sources.logs import loss_points
+
+    prepare_session(spark)
+    return loss_points(read_table(spark, data_dir, "loss_curves"))
+
+
+def best_validation_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest validation loss of each logged run and the step where it first occurred."""
+    from heatcast.sources.logs import best_validation_step as best
+
+    return best(read_loss_curves(spark, data_dir))
+
+
+def read_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-horizon MAE arrays of saved reports as ``(report_id, model, h, mae)``."""
+    from heatcast.sources.logs import metric_report_rows
+
+    prepare_session(spark)
+    return metric_report_rows(read_table(spark, data_dir, "metric_reports"))
+
+
+def ingest_meter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved meter API pages flattened to one typed reading per good element."""
+    from heatcast.sources.pages import page_readings
+
+    prepare_session(spark)
+    return page_readings(read_table(spark, data_dir, "meter_pages"))
