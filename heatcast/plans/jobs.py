@@ -505,3 +505,20 @@ def ingest_meter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prepare_session(spark)
     return page_readings(read_table(spark, data_dir, "meter_pages"))
+
+
+# ---- incremental maintenance ----------------------------------------------------------------------------------------
+
+def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
+                                  cutoff: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
+                                  root: str | None = None) -> DataFrame:
+    """Hourly load built from readings received before ``cutoff`` and upserted with the rest.
+
+    The store lives under ``root`` (a fresh folder of the checkpoint folder
+    when not given); the result equals a full rebuild for any cutoff.
+    """
+    from heatcast.session import scratch_path
+    from heatcast.streaming.hourly_load import incremental_hourly_load
+
+    raw = _raw(spark, data_dir)
+    return incremental_hourly_load(spark, raw, cutoff, root or scratch_path(spark, "hourly-merge"))

@@ -24,7 +24,7 @@ clean AS (
   SELECT meter_id, reading_time, load, reading_id, received_at FROM parsed
   WHERE reading_time IS NOT NULL AND load IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY meter_id, reading_time
-                             ORDER BY received_at DESC, reading_id DESC, value DESC) = 1
+                             ORDER BY received_at DESC, reading_id DESC, load DESC) = 1
 )"""
 
 HOURLY_LOAD = CLEAN_READINGS + r""",

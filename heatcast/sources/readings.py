@@ -50,7 +50,7 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 
 
 def _winner_order() -> Column:
-    return F.struct(F.col("received_at"), F.col("reading_id"), F.col("value"))
+    return F.struct(F.col("received_at"), F.col("reading_id"), F.col("load"))
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
