@@ -1,0 +1 @@
+"""Quantile forecasting models trained on Spark."""

@@ -1,0 +1,165 @@
+"""Gradient-boosted regression trees for one quantile (pinball loss), on Spark.
+
+MLlib's ``GBTRegressor`` supports only squared and absolute loss, so the
+quantile booster follows Friedman's gradient boosting directly, with every
+data pass on Spark:
+
+1. start the prediction ``F`` at the ``q``-quantile of the training label;
+2. label each row with the negative pinball gradient: ``q`` where the label
+   exceeds ``F``, else ``q - 1``;
+3. fit an MLlib ``DecisionTreeRegressor`` to that gradient on a seeded row
+   sample and a seeded column sample (distributed, histogram-binned splits);
+4. set each leaf to the ``q``-quantile of ``label - F`` of its rows and add it,
+   times the learning rate, to ``F``;
+5. track the validation pinball loss and stop after ``patience`` rounds
+   without improvement, keeping the trees up to the best round.
+
+Leaf values are tiny (at most ``2^depth`` per tree), so they are applied as
+literal map lookups rather than joins.  The working frames are cut from
+their lineage with ``checkpoint()`` every few rounds.
+"""
+
+from __future__ import annotations
+
+import random
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from heatcast.session import checkpoint_dir
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Booster settings; defaults follow the published quantile baseline."""
+
+    n_rounds: int = 500
+    learning_rate: float = 0.05
+    patience: int = 30
+    max_depth: int = 8
+    min_instances: int = 5
+    max_bins: int = 32
+    subsample: float = 0.8
+    colsample: float = 0.8
+    seed: int = 42
+    checkpoint_every: int = 5
+    quantile_accuracy: int = 1000
+
+
+@dataclass
+class Tree:
+    model: DecisionTreeRegressionModel
+    feature_idx: list[int]
+    leaf_values: dict[float, float]
+
+
+@dataclass
+class QuantileBooster:
+    """A fitted booster for one quantile."""
+
+    q: float
+    features: list[str]
+    init: float
+    learning_rate: float
+    trees: list[Tree] = field(default_factory=list)
+    curve: list[tuple[int, float]] = field(default_factory=list)
+    best_round: int = 0
+    stopped_round: int = 0
+
+    def feature_importance(self) -> dict[str, float]:
+        """Summed per-tree split importances mapped back to the features, normalised to 1."""
+        total = {f: 0.0 for f in self.features}
+        for t in self.trees:
+            imp = t.model.featureImportances.toArray()
+            for local, global_idx in enumerate(t.feature_idx):
+                total[self.features[global_idx]] += float(imp[local])
+        s = sum(total.values())
+        return {f: (v / s if s > 0 else 0.0) for f, v in total.items()}
+
+    def predict_column(self, df: DataFrame, out: str = "prediction", vector_col: str = "_x") -> DataFrame:
+        """Add the booster's prediction for rows that carry the feature columns."""
+        rows = VectorAssembler(inputCols=self.features, outputCol=vector_col, handleInvalid="keep").transform(df)
+        rows = rows.withColumn(out, F.lit(self.init))
+        for i, t in enumerate(self.trees):
+            rows = _apply_tree(rows, t, vector_col, f"_leaf{i}")
+            rows = rows.withColumn(out, F.col(out) + F.lit(self.learning_rate) * _leaf_value(t, f"_leaf{i}")).drop(f"_leaf{i}", "_fs")
+        return rows.drop(vector_col)
+
+
+def pinball(q: float, label: Column, pred: Column) -> Column:
+    e = label - pred
+    return F.greatest(F.lit(q) * e, F.lit(q - 1.0) * e)
+
+
+def _leaf_value(tree: Tree, leaf_col: str) -> Column:
+    if not tree.leaf_values:
+        return F.lit(0.0)
+    m = F.create_map(*[x for k, v in tree.leaf_values.items() for x in (F.lit(float(k)), F.lit(float(v)))])
+    return F.coalesce(m[F.col(leaf_col)], F.lit(0.0))
+
+
+def _slice(vector_col: str, idx: list[int]) -> Column:
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    arr = vector_to_array(F.col(vector_col))
+    return array_to_vector(F.array(*[arr[i] for i in idx]))
+
+
+def _apply_tree(rows: DataFrame, tree: Tree, vector_col: str, leaf_col: str) -> DataFrame:
+    sliced = rows.withColumn("_fs", _slice(vector_col, tree.feature_idx))
+    model = tree.model.copy()
+    model.setFeaturesCol("_fs").setPredictionCol(f"{leaf_col}_p").setLeafCol(leaf_col)
+    return model.transform(sliced).drop(f"{leaf_col}_p")
+
+
+def fit_quantile_booster(train: DataFrame, val: DataFrame, features: list[str], label: str, q: float,
+                         params: BoostParams = BoostParams(), row_key: str = "row_key") -> QuantileBooster:
+    """Fit one quantile booster; ``row_key`` is a stable per-row id used for seeded row sampling."""
+    spark = train.sparkSession
+    checkpoint_dir(spark)
+    assembler = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep")
+    tr = assembler.transform(train.select(row_key, label, *features)).select(row_key, label, "_x")
+    va = assembler.transform(val.select(label, *features)).select(label, "_x")
+    init = tr.agg(F.percentile_approx(label, q, params.quantile_accuracy)).first()[0]
+    init = float(init) if init is not None else 0.0
+    booster = QuantileBooster(q=q, features=features, init=init, learning_rate=params.learning_rate)
+    tr = tr.withColumn("_F", F.lit(init)).checkpoint(eager=True)
+    va = va.withColumn("_F", F.lit(init)).checkpoint(eager=True)
+    rng = random.Random(params.seed)
+    n_cols = max(1, int(round(params.colsample * len(features))))
+    best_loss, best_round, since_best = None, 0, 0
+    for r in range(1, params.n_rounds + 1):
+        idx = sorted(rng.sample(range(len(features)), n_cols))
+        grad = F.when(F.col(label) > F.col("_F"), F.lit(q)).otherwise(F.lit(q - 1.0))
+        keep = F.pmod(F.xxhash64(F.col(row_key), F.lit(r), F.lit(params.seed)), F.lit(10_000)) < F.lit(int(params.subsample * 10_000))
+        sample = tr.where(keep).withColumn("_g", grad).withColumn("_fs", _slice("_x", idx))
+        dt = DecisionTreeRegressor(featuresCol="_fs", labelCol="_g", maxDepth=params.max_depth,
+                                   minInstancesPerNode=params.min_instances, maxBins=params.max_bins,
+                                   seed=params.seed + r, leafCol="_leaf")
+        model = dt.fit(sample)
+        tree = Tree(model=model, feature_idx=idx, leaf_values={})
+        leaves = _apply_tree(sample.drop("_fs", "_g"), tree, "_x", "_leaf").groupBy("_leaf").agg(
+            F.percentile_approx(F.col(label) - F.col("_F"), q, params.quantile_accuracy).alias("v"))
+        tree.leaf_values = {float(row["_leaf"]): float(row["v"]) for row in leaves.collect() if row["v"] is not None}
+        booster.trees.append(tree)
+        step = F.lit(params.learning_rate) * _leaf_value(tree, "_leaf")
+        tr = _apply_tree(tr, tree, "_x", "_leaf").withColumn("_F", F.col("_F") + step).select(row_key, label, "_x", "_F")
+        va = _apply_tree(va, tree, "_x", "_leaf").withColumn("_F", F.col("_F") + step).select(label, "_x", "_F")
+        if r % params.checkpoint_every == 0:
+            tr, va = tr.checkpoint(eager=True), va.checkpoint(eager=True)
+        loss = va.agg(F.avg(pinball(q, F.col(label), F.col("_F")))).first()[0]
+        loss = float(loss) if loss is not None else float("nan")
+        booster.curve.append((r, loss))
+        if best_loss is None or loss < best_loss:
+            best_loss, best_round, since_best = loss, r, 0
+        else:
+            since_best += 1
+            if since_best >= params.patience:
+                break
+    booster.stopped_round = len(booster.trees)
+    booster.best_round = best_round
+    booster.trees = booster.trees[:best_round]
+    return booster

@@ -522,3 +522,112 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
 
     raw = _raw(spark, data_dir)
     return incremental_hourly_load(spark, raw, cutoff, root or scratch_path(spark, "hourly-merge"))
+
+
+# ---- quantile models ------------------------------------------------------------------------------------------------
+
+# The registered model queries use a short schedule with a large step (6 rounds at 0.3,
+# patience 3, depth 6) instead of the library default (500 rounds at 0.05, patience 30,
+# depth 8), so that all 72 models of a run train in minutes on one machine.
+
+# Settings of the registered model queries: a shorter schedule with a larger step than the
+# library default (500 rounds at 0.05, patience 30), so that all 72 models train in minutes.
+
+
+def _query_boost():
+    from heatcast.ml.quantile_boost import BoostParams
+
+    return BoostParams(n_rounds=6, learning_rate=0.3, patience=3, max_depth=6, checkpoint_every=3)
+
+
+_TRAINED: dict = {}
+
+
+def _trained(spark: SparkSession, data_dir: str, target: str):
+    """Train (once per session, data folder and target) one booster per horizon and quantile."""
+    from heatcast.plans import quantile
+
+    key = (id(spark), data_dir, target)
+    if key not in _TRAINED:
+        table = build_training_table(spark, data_dir)
+        rows = quantile.supervised_rows(table, target=target)
+        feats = quantile.feature_columns(table.columns)
+        _TRAINED[key] = quantile.train_models(rows, feats, target, params=_query_boost(), parallelism=8)
+    return _TRAINED[key]
+
+
+def feature_sets_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features offered at each horizon after dropping load lags shorter than it."""
+    from heatcast.plans import quantile
+
+    return quantile.feature_sets_by_horizon(spark, build_training_table(spark, data_dir).columns)
+
+
+def fit_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One residual-target booster per horizon 1-24 and quantile 0.1, 0.5, 0.9: size, stopping round, start value."""
+    from heatcast.plans import quantile
+
+    return quantile.model_summary(spark, _trained(spark, data_dir, "residual"))
+
+
+def fit_absolute_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same boosters trained on the level itself, as the comparison arm."""
+    from heatcast.plans import quantile
+
+    return quantile.model_summary(spark, _trained(spark, data_dir, "level"))
+
+
+def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation pinball loss per round of each residual model, with its best and last round."""
+    from heatcast.plans import quantile
+
+    return quantile.stopping_curves(spark, _trained(spark, data_dir, "residual"))
+
+
+def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-year quantile forecasts of every origin and horizon, level restored; q50 is the point forecast."""
+    from heatcast.plans import quantile
+
+    return quantile.predict_test(_trained(spark, data_dir, "residual"))
+
+
+def average_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean importance of each feature over the median models offered it (0 when none was)."""
+    from heatcast.plans import quantile
+
+    return quantile.importances(spark, _trained(spark, data_dir, "residual"))
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features with the highest mean importance across the median models."""
+    from heatcast.plans import quantile
+
+    return quantile.top_features(average_feature_importance(spark, data_dir))
+
+
+def quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-year accuracy of the residual quantile models per meter."""
+    from heatcast.plans import quantile
+
+    return quantile.backtest_scores(predict_quantiles(spark, data_dir))
+
+
+def quantile_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested report of the residual model run: pooled and per-horizon metrics, top features, configuration."""
+    from heatcast.plans import quantile
+
+    models = _trained(spark, data_dir, "residual")
+    return quantile.model_report(quantile.predict_test(models), quantile.importances(spark, models), "residual")
+
+
+def residual_vs_absolute_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of residual- and level-target models side by side, overall and per meter."""
+    from heatcast.operators import metrics
+    from heatcast.plans import quantile
+
+    both = quantile.predict_test(_trained(spark, data_dir, "residual")).unionByName(
+        quantile.predict_test(_trained(spark, data_dir, "level")))
+    overall = metrics.forecast_accuracy(both, ["model"]).withColumn("meter_id", F.lit(None).cast("bigint"))
+    per_meter = metrics.forecast_accuracy(both, ["model", "meter_id"])
+    return per_meter.unionByName(overall).select("model", "meter_id", "n_rows", "mae", "rmse", "smape",
+                                                 "coverage_pct", "width")
