@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from heatcast import LOCAL_TZ
 from heatcast.functions.calendar import calendar_columns, date_label, month_day_label, year_month_label
 from heatcast.functions.timeparse import local_wall_clock
-from heatcast.operators.resample import hourly_mean
 from heatcast.operators.summaries import monthly_rollup
 from heatcast.operators.windows import LOAD_LAGS, lag_columns, rolling_mean, rolling_std, series_window
 from heatcast.functions.numeric import round_half_even
-from heatcast.sources.readings import clean_readings
+from heatcast.sources.readings import clean_readings_by_hour
 
 KEYS = ["meter_id"]
 
@@ -24,8 +23,14 @@ HOURLY_LOAD_COLUMNS = [
 
 
 def hourly_load(raw_readings: DataFrame) -> DataFrame:
-    """Clean readings averaged per meter and UTC hour: ``meter_id, hour_start, heat_load, n_readings``."""
-    return hourly_mean(clean_readings(raw_readings), KEYS)
+    """Clean readings averaged per meter and UTC hour: ``meter_id, hour_start, heat_load, n_readings``.
+
+    The mean runs on the partitioning of :func:`clean_readings_by_hour`, so
+    readings are shuffled once for deduplication and hourly means together.
+    """
+    clean = clean_readings_by_hour(raw_readings)
+    return clean.groupBy("meter_id", "hour_start").agg(
+        F.avg("load").alias("heat_load"), F.count(F.lit(1)).alias("n_readings"))
 
 
 def add_local_calendar(df: DataFrame, time_col: str = "hour_start", tz: str = LOCAL_TZ, labels: bool = True,

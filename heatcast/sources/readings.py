@@ -53,23 +53,36 @@ def _winner_order() -> Column:
     return F.struct(F.col("received_at"), F.col("reading_id"), F.col("load"))
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """One valid reading per ``(meter_id, reading_time)``: the latest arrival wins.
-
-    The aggregation is keyed by meter and instant, so a meter holding a large
-    share of all rows still spreads over many reducers, and ``max_by`` is
-    combined map-side before the shuffle.  Repeats of one ``reading_id`` are
-    identical candidates and need no separate distinct step.
+def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
+    """Clean readings with their UTC ``hour_start``, partitioned by meter and hour.
+
+    Valid rows are shuffled once by ``(meter_id, hour_start)``.  That
+    partitioning already satisfies the per-instant deduplication and any
+    later per-hour aggregation, so both run without another exchange; and a
+    meter holding a large share of all readings still spreads over as many
+    partitions as it has hours.
     """
+    from heatcast.functions.timeparse import utc_hour_start
+
     valid = classify_readings(raw).where(F.col("reject_reason").isNull())
+    valid = valid.withColumn("hour_start", utc_hour_start(F.col("reading_time"))).repartition("meter_id", "hour_start")
     best = F.max_by(F.struct("load", "reading_id", "received_at"), _winner_order())
     return (
-        valid.groupBy("meter_id", "reading_time")
+        valid.groupBy("meter_id", "hour_start", "reading_time")
         .agg(best.alias("w"))
-        .select("meter_id", "reading_time", "w.load", "w.reading_id", "w.received_at")
+        .select("meter_id", "hour_start", "reading_time", "w.load", "w.reading_id", "w.received_at")
     )
 
 
+def clean_readings(raw: DataFrame) -> DataFrame:
+    """One valid reading per ``(meter_id, reading_time)``: the latest arrival wins.
+
+    Ties on arrival go to the larger ``reading_id``.  Repeats of one
+    ``reading_id`` are identical candidates and need no separate distinct step.
+    """
+    return clean_readings_by_hour(raw).select(*CLEAN_COLUMNS)
+
+
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """Quarantine: each rejected raw row with the reason it was refused."""
     return (

@@ -1,0 +1,69 @@
+"""Behaviour of the quantile booster and the model feature sets."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from heatcast.ml.quantile_boost import BoostParams, fit_quantile_booster, pinball
+from heatcast.plans.quantile import NON_FEATURES, feature_columns, features_for_horizon
+from heatcast.plans.training import TRAINING_COLUMNS
+
+FAST = BoostParams(n_rounds=8, learning_rate=0.3, patience=8, max_depth=4, checkpoint_every=4)
+
+
+def synthetic(spark, n, level_from, level_to, seed):
+    """x in [0, 1); base drifts from level_from to level_to; y = base + 10x + noise."""
+    df = spark.range(n).withColumn("x", F.rand(seed)).withColumn("noise", F.randn(seed + 1))
+    df = df.withColumn("base", F.lit(level_from) + (F.lit(level_to - level_from) * F.col("id") / F.lit(n)))
+    return df.withColumn("y", F.col("base") + F.lit(10.0) * F.col("x") + F.col("noise")).withColumn(
+        "row_key", F.col("id"))
+
+
+def test_pinball_loss_falls_and_interval_covers(spark):
+    train = synthetic(spark, 3000, 0.0, 0.0, 1)
+    val = synthetic(spark, 1000, 0.0, 0.0, 7)
+    lo = fit_quantile_booster(train, val, ["x"], "y", 0.1, FAST)
+    hi = fit_quantile_booster(train, val, ["x"], "y", 0.9, FAST)
+    losses = [l for _, l in hi.curve]
+    assert losses[-1] < losses[0]
+    test = synthetic(spark, 2000, 0.0, 0.0, 11)
+    pred = hi.predict_column(lo.predict_column(test, "p10"), "p90")
+    cov = pred.agg(F.avg(F.col("y").between(F.col("p10"), F.col("p90")).cast("double"))).first()[0]
+    assert 0.7 <= cov <= 0.9
+
+
+def _mae(d):
+    return d.agg(F.avg(F.abs(F.col("y") - F.col("p")))).first()[0]
+
+
+def test_residual_target_survives_level_drift(spark):
+    train = synthetic(spark, 3000, 0.0, 100.0, 3).withColumn("resid", F.col("y") - F.col("base"))
+    val = synthetic(spark, 500, 100.0, 120.0, 5).withColumn("resid", F.col("y") - F.col("base"))
+    test = synthetic(spark, 1000, 300.0, 320.0, 9)
+    resid = fit_quantile_booster(train, val, ["x", "base"], "resid", 0.5, FAST)
+    level = fit_quantile_booster(train, val, ["x", "base"], "y", 0.5, FAST)
+    r = resid.predict_column(test, "p").withColumn("p", F.col("p") + F.col("base"))
+    a = level.predict_column(test, "p")
+    assert _mae(r) < _mae(a) / 5
+
+
+def test_importances_sum_to_one(spark):
+    train = synthetic(spark, 2000, 0.0, 0.0, 1).withColumn("junk", F.lit(1.0))
+    b = fit_quantile_booster(train, train, ["x", "junk"], "y", 0.5, FAST)
+    imp = b.feature_importance()
+    assert sum(imp.values()) == pytest.approx(1.0)
+    assert imp["x"] > 0.9
+
+
+def test_feature_sets_by_horizon():
+    feats = feature_columns(TRAINING_COLUMNS)
+    assert len(feats) == 42
+    assert not set(feats) & set(NON_FEATURES)
+    assert [len(features_for_horizon(feats, h)) for h in (1, 2, 3, 24)] == [42, 41, 40, 40]
+    assert "heat_lag_1h" not in features_for_horizon(feats, 2) and "heat_lag_2h" in features_for_horizon(feats, 2)
+    assert "temp_lag_1h" in features_for_horizon(feats, 24)
+
+
+def test_pinball_definition(spark):
+    df = spark.createDataFrame([(10.0, 8.0), (10.0, 12.0)], "y double, p double")
+    vals = [r[0] for r in df.select(pinball(0.9, F.col("y"), F.col("p"))).collect()]
+    assert vals == pytest.approx([1.8, 0.2])
