@@ -631,3 +631,11 @@ def residual_vs_absolute_comparison(spark: SparkSession, data_dir: str) -> DataF
     per_meter = metrics.forecast_accuracy(both, ["model", "meter_id"])
     return per_meter.unionByName(overall).select("model", "meter_id", "n_rows", "mae", "rmse", "smape",
                                                  "coverage_pct", "width")
+
+
+def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved meter pages that yield no readings, with the reason (invalid JSON, no data list, empty list)."""
+    from heatcast.sources.pages import quarantined_pages as bad_pages
+
+    prepare_session(spark)
+    return bad_pages(read_table(spark, data_dir, "meter_pages"))
