@@ -14,9 +14,12 @@ data pass on Spark:
 5. track the validation pinball loss and stop after ``patience`` rounds
    without improvement, keeping the trees up to the best round.
 
-Leaf values are tiny (at most ``2^depth`` per tree), so they are applied as
-literal map lookups rather than joins.  The working frames are cut from
-their lineage with ``checkpoint()`` every few rounds.
+Each fitted tree is read once into its split structure and compiled into a
+nested ``CASE WHEN`` column expression over the feature columns, so leaf
+assignment, updates and prediction are ordinary Spark SQL expressions inside
+whole-stage code generation, with no model objects shipped to tasks.  The
+working frames are cut from their lineage with ``checkpoint()`` every few
+rounds.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import random
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +52,43 @@ class BoostParams:
     quantile_accuracy: int = 1000
 
 
+# A tree node is either a leaf id (int) or (feature name, threshold, left node, right node);
+# rows with feature <= threshold go left.
+Node = object
+
+
 @dataclass
 class Tree:
-    model: DecisionTreeRegressionModel
-    feature_idx: list[int]
-    leaf_values: dict[float, float]
+    root: Node
+    importances: dict[str, float]
+    leaf_values: dict[int, float] = field(default_factory=dict)
+
+    def leaf_id(self) -> Column:
+        return _compile(self.root, lambda leaf: F.lit(leaf))
+
+    def value(self) -> Column:
+        return _compile(self.root, lambda leaf: F.lit(float(self.leaf_values.get(leaf, 0.0))))
+
+
+def _compile(node: Node, leaf) -> Column:
+    if isinstance(node, int):
+        return leaf(node)
+    name, threshold, left, right = node
+    return F.when(F.col(name) <= F.lit(threshold), _compile(left, leaf)).otherwise(_compile(right, leaf))
+
+
+def _read_tree(java_model, names: list[str]) -> Node:
+    """Split structure of a fitted MLlib tree, with features named and leaves numbered."""
+    counter = [0]
+
+    def walk(node):
+        if node.getClass().getSimpleName() == "LeafNode":
+            counter[0] += 1
+            return counter[0] - 1
+        split = node.split()
+        return (names[split.featureIndex()], float(split.threshold()), walk(node.leftChild()), walk(node.rightChild()))
+
+    return walk(java_model.rootNode())
 
 
 @dataclass
@@ -70,23 +105,23 @@ class QuantileBooster:
     stopped_round: int = 0
 
     def feature_importance(self) -> dict[str, float]:
-        """Summed per-tree split importances mapped back to the features, normalised to 1."""
+        """Summed per-tree split importances, normalised to 1."""
         total = {f: 0.0 for f in self.features}
         for t in self.trees:
-            imp = t.model.featureImportances.toArray()
-            for local, global_idx in enumerate(t.feature_idx):
-                total[self.features[global_idx]] += float(imp[local])
+            for name, v in t.importances.items():
+                total[name] += v
         s = sum(total.values())
         return {f: (v / s if s > 0 else 0.0) for f, v in total.items()}
 
-    def predict_column(self, df: DataFrame, out: str = "prediction", vector_col: str = "_x") -> DataFrame:
-        """Add the booster's prediction for rows that carry the feature columns."""
-        rows = VectorAssembler(inputCols=self.features, outputCol=vector_col, handleInvalid="keep").transform(df)
-        rows = rows.withColumn(out, F.lit(self.init))
-        for i, t in enumerate(self.trees):
-            rows = _apply_tree(rows, t, vector_col, f"_leaf{i}")
-            rows = rows.withColumn(out, F.col(out) + F.lit(self.learning_rate) * _leaf_value(t, f"_leaf{i}")).drop(f"_leaf{i}", "_fs")
-        return rows.drop(vector_col)
+    def prediction(self) -> Column:
+        """The booster's prediction as a column expression over the feature columns."""
+        expr = F.lit(self.init)
+        for t in self.trees:
+            expr = expr + F.lit(self.learning_rate) * t.value()
+        return expr
+
+    def predict_column(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        return df.withColumn(out, self.prediction())
 
 
 def pinball(q: float, label: Column, pred: Column) -> Column:
@@ -94,35 +129,12 @@ def pinball(q: float, label: Column, pred: Column) -> Column:
     return F.greatest(F.lit(q) * e, F.lit(q - 1.0) * e)
 
 
-def _leaf_value(tree: Tree, leaf_col: str) -> Column:
-    if not tree.leaf_values:
-        return F.lit(0.0)
-    m = F.create_map(*[x for k, v in tree.leaf_values.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-    return F.coalesce(m[F.col(leaf_col)], F.lit(0.0))
-
-
-def _slice(vector_col: str, idx: list[int]) -> Column:
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    arr = vector_to_array(F.col(vector_col))
-    return array_to_vector(F.array(*[arr[i] for i in idx]))
-
-
-def _apply_tree(rows: DataFrame, tree: Tree, vector_col: str, leaf_col: str) -> DataFrame:
-    sliced = rows.withColumn("_fs", _slice(vector_col, tree.feature_idx))
-    model = tree.model.copy()
-    model.setFeaturesCol("_fs").setPredictionCol(f"{leaf_col}_p").setLeafCol(leaf_col)
-    return model.transform(sliced).drop(f"{leaf_col}_p")
-
-
 def fit_quantile_booster(train: DataFrame, val: DataFrame, features: list[str], label: str, q: float,
                          params: BoostParams = BoostParams(), row_key: str = "row_key") -> QuantileBooster:
     """Fit one quantile booster; ``row_key`` is a stable per-row id used for seeded row sampling."""
-    spark = train.sparkSession
-    checkpoint_dir(spark)
-    assembler = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep")
-    tr = assembler.transform(train.select(row_key, label, *features)).select(row_key, label, "_x")
-    va = assembler.transform(val.select(label, *features)).select(label, "_x")
+    checkpoint_dir(train.sparkSession)
+    tr = train.select(row_key, label, *features)
+    va = val.select(label, *features)
     init = tr.agg(F.percentile_approx(label, q, params.quantile_accuracy)).first()[0]
     init = float(init) if init is not None else 0.0
     booster = QuantileBooster(q=q, features=features, init=init, learning_rate=params.learning_rate)
@@ -130,24 +142,27 @@ def fit_quantile_booster(train: DataFrame, val: DataFrame, features: list[str],
     va = va.withColumn("_F", F.lit(init)).checkpoint(eager=True)
     rng = random.Random(params.seed)
     n_cols = max(1, int(round(params.colsample * len(features))))
+    keep_below = int(params.subsample * 10_000)
     best_loss, best_round, since_best = None, 0, 0
     for r in range(1, params.n_rounds + 1):
-        idx = sorted(rng.sample(range(len(features)), n_cols))
+        cols = [features[i] for i in sorted(rng.sample(range(len(features)), n_cols))]
         grad = F.when(F.col(label) > F.col("_F"), F.lit(q)).otherwise(F.lit(q - 1.0))
-        keep = F.pmod(F.xxhash64(F.col(row_key), F.lit(r), F.lit(params.seed)), F.lit(10_000)) < F.lit(int(params.subsample * 10_000))
-        sample = tr.where(keep).withColumn("_g", grad).withColumn("_fs", _slice("_x", idx))
-        dt = DecisionTreeRegressor(featuresCol="_fs", labelCol="_g", maxDepth=params.max_depth,
+        keep = F.pmod(F.xxhash64(F.col(row_key), F.lit(r), F.lit(params.seed)), F.lit(10_000)) < F.lit(keep_below)
+        sample = tr.where(keep).withColumn("_g", grad)
+        assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(sample).select("_x", "_g")
+        dt = DecisionTreeRegressor(featuresCol="_x", labelCol="_g", maxDepth=params.max_depth,
                                    minInstancesPerNode=params.min_instances, maxBins=params.max_bins,
-                                   seed=params.seed + r, leafCol="_leaf")
-        model = dt.fit(sample)
-        tree = Tree(model=model, feature_idx=idx, leaf_values={})
-        leaves = _apply_tree(sample.drop("_fs", "_g"), tree, "_x", "_leaf").groupBy("_leaf").agg(
+                                   seed=params.seed + r)
+        model = dt.fit(assembled)
+        imp = model.featureImportances.toArray()
+        tree = Tree(root=_read_tree(model._java_obj, cols), importances={c: float(imp[i]) for i, c in enumerate(cols)})
+        leaves = sample.groupBy(tree.leaf_id().alias("_leaf")).agg(
             F.percentile_approx(F.col(label) - F.col("_F"), q, params.quantile_accuracy).alias("v"))
-        tree.leaf_values = {float(row["_leaf"]): float(row["v"]) for row in leaves.collect() if row["v"] is not None}
+        tree.leaf_values = {int(row["_leaf"]): float(row["v"]) for row in leaves.collect() if row["v"] is not None}
         booster.trees.append(tree)
-        step = F.lit(params.learning_rate) * _leaf_value(tree, "_leaf")
-        tr = _apply_tree(tr, tree, "_x", "_leaf").withColumn("_F", F.col("_F") + step).select(row_key, label, "_x", "_F")
-        va = _apply_tree(va, tree, "_x", "_leaf").withColumn("_F", F.col("_F") + step).select(label, "_x", "_F")
+        step = F.lit(params.learning_rate) * tree.value()
+        tr = tr.withColumn("_F", F.col("_F") + step)
+        va = va.withColumn("_F", F.col("_F") + step)
         if r % params.checkpoint_every == 0:
             tr, va = tr.checkpoint(eager=True), va.checkpoint(eager=True)
         loss = va.agg(F.avg(pinball(q, F.col(label), F.col("_F")))).first()[0]

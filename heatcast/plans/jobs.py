@@ -526,8 +526,8 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
 
 # ---- quantile models ------------------------------------------------------------------------------------------------
 
-# The registered model queries use a short schedule with a large step (6 rounds at 0.3,
-# patience 3, depth 6) instead of the library default (500 rounds at 0.05, patience 30,
+# The registered model queries use a short schedule with a large step (5 rounds at 0.3,
+# patience 2, depth 5) instead of the library default (500 rounds at 0.05, patience 30,
 # depth 8), so that all 72 models of a run train in minutes on one machine.
 
 # Settings of the registered model queries: a shorter schedule with a larger step than the
@@ -537,7 +537,7 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
 def _query_boost():
     from heatcast.ml.quantile_boost import BoostParams
 
-    return BoostParams(n_rounds=6, learning_rate=0.3, patience=3, max_depth=6, checkpoint_every=3)
+    return BoostParams(n_rounds=5, learning_rate=0.3, patience=2, max_depth=5, checkpoint_every=5)
 
 
 _TRAINED: dict = {}
