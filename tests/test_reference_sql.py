@@ -3,7 +3,7 @@
 
 import pytest
 
-from heatcast.plans import jobs, load_sql, targets_sql
+from heatcast.plans import jobs, load_sql, metrics_sql, targets_sql, weather_sql
 from tests.conftest import data_dir
 from tests.oracle import differences, run_sql
 
@@ -36,6 +36,27 @@ CASES = [
     (jobs.persistence_forecast, targets_sql.PERSISTENCE_FORECAST_SQL, ["meter_id", "origin", "h"], None),
     (jobs.seasonal_naive_forecast, targets_sql.SEASONAL_NAIVE_FORECAST_SQL, ["meter_id", "origin", "h"], None),
     (jobs.naive_backtest, targets_sql.NAIVE_BACKTEST_SQL, ["meter_id", "h"], None),
+    (jobs.ingest_weather_payloads, weather_sql.INGEST_WEATHER_PAYLOADS_SQL, ["station", "local_time"], None),
+    (jobs.station_mean_weather, weather_sql.STATION_MEAN_WEATHER_SQL, ["region_code", "local_time"], None),
+    (jobs.heating_degree_hours, weather_sql.HEATING_DEGREE_HOURS_SQL, ["region_code", "local_time"], {"hdh": 2}),
+    (jobs.temperature_changes, weather_sql.TEMPERATURE_CHANGES_SQL, ["region_code", "local_time"],
+     {"temp_change_1h": 2, "temp_change_24h": 2}),
+    (jobs.cyclical_encoding, weather_sql.CYCLICAL_ENCODING_SQL, ["region_code", "local_time"], None),
+    (jobs.weather_coverage, weather_sql.WEATHER_COVERAGE_SQL, ["station", "year_month"], None),
+    (jobs.build_weather_features, weather_sql.BUILD_WEATHER_FEATURES_SQL, ["region_code", "local_time"],
+     {"temp_roll24h": 2, "temp_roll168h": 2, "temp_change_1h": 2, "temp_change_24h": 2, "hdh": 2}),
+    (jobs.join_load_weather, weather_sql.JOIN_LOAD_WEATHER_SQL, ["meter_id", "hour_start"], {"temp_roll24h": 2, "hdh": 2}),
+    (jobs.flag_holidays, weather_sql.FLAG_HOLIDAYS_SQL, ["meter_id", "hour_start"], None),
+    (jobs.flag_school_terms, weather_sql.FLAG_SCHOOL_TERMS_SQL, ["meter_id", "hour_start"], None),
+    (jobs.flag_holiday_eve, weather_sql.FLAG_HOLIDAY_EVE_SQL, ["meter_id", "hour_start"], None),
+    (jobs.forecast_accuracy, metrics_sql.FORECAST_ACCURACY_SQL, ["model"], None),
+    (jobs.errors_by_horizon, metrics_sql.ERRORS_BY_HORIZON_SQL, ["model", "meter_id", "h"], None),
+    (jobs.horizon_summary, metrics_sql.HORIZON_SUMMARY_SQL, ["model", "meter_id"], None),
+    (jobs.calibration_report, metrics_sql.CALIBRATION_REPORT_SQL, ["model"], None),
+    (jobs.model_scoreboard, metrics_sql.MODEL_SCOREBOARD_SQL, ["model"], None),
+    (jobs.write_forecasts_table, metrics_sql.WRITE_FORECASTS_SQL,
+     ["model", "meter_id", "origin", "h", "y", "q10", "q50", "q90"], None),
+    (jobs.restore_level, metrics_sql.RESTORE_LEVEL_SQL, ["model", "meter_id", "origin", "h"], None),
 ]
 
 
