@@ -30,7 +30,18 @@ def hourly_load(raw_readings: DataFrame) -> DataFrame:
     """
     clean = clean_readings_by_hour(raw_readings)
     return clean.groupBy("meter_id", "hour_start").agg(
-        F.avg("load").alias("heat_load"), F.count(F.lit(1)).alias("n_readings"))
+        exact_mean("load").alias("heat_load"), F.count(F.lit(1)).alias("n_readings"))
+
+
+def exact_mean(col: str):
+    """Mean computed in decimal arithmetic, then converted once to double.
+
+    Readings are short decimals, so their sum is exact in DECIMAL and the
+    mean is independent of summation order; a mean lying exactly on a
+    rounding tie (such as 812.35325 at 4 decimals) then rounds half to even
+    as the decimal value says, instead of by floating-point noise.
+    """
+    return F.avg(F.col(col).cast("decimal(30,10)")).cast("double")
 
 
 def add_local_calendar(df: DataFrame, time_col: str = "hour_start", tz: str = LOCAL_TZ, labels: bool = True,

@@ -30,7 +30,7 @@ clean AS (
 HOURLY_LOAD = CLEAN_READINGS + r""",
 hourly AS (
   SELECT meter_id, to_timestamp(floor(epoch(reading_time) / 3600) * 3600) AS hour_start,
-         avg(load) AS heat_load, count(*) AS n_readings
+         CAST(sum(CAST(load AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS heat_load, count(*) AS n_readings
   FROM clean GROUP BY ALL
 )"""
 
