@@ -56,7 +56,11 @@ def naive_error_sums(origins: DataFrame, keys: list[str], horizon: int = HORIZON
 
 def naive_backtest(origins: DataFrame, keys: list[str], horizon: int = HORIZON, **kw) -> DataFrame:
     """``(keys, h, n_origins, mae_persistence, mae_seasonal)`` over complete test origins."""
-    sums = naive_error_sums(origins, keys, horizon, **kw)
+    return naive_backtest_rows(naive_error_sums(origins, keys, horizon, **kw), keys, horizon)
+
+
+def naive_backtest_rows(sums: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
+    """Per-series error arrays of :func:`naive_error_sums` as one row per series and horizon."""
     zipped = F.arrays_zip(F.sequence(F.lit(1), F.lit(horizon)).alias("h"), F.col("mae_persistence").alias("p"),
                           F.col("mae_seasonal").alias("s"))
     return sums.select(*keys, "n_origins", F.inline(zipped)).select(

@@ -3,7 +3,7 @@
 
 import pytest
 
-from heatcast.plans import jobs, load_sql, metrics_sql, targets_sql, weather_sql
+from heatcast.plans import jobs, load_sql, metrics_sql, targets_sql, training_sql, weather_sql
 from tests.conftest import data_dir
 from tests.oracle import differences, run_sql
 
@@ -49,6 +49,10 @@ CASES = [
     (jobs.flag_holidays, weather_sql.FLAG_HOLIDAYS_SQL, ["meter_id", "hour_start"], None),
     (jobs.flag_school_terms, weather_sql.FLAG_SCHOOL_TERMS_SQL, ["meter_id", "hour_start"], None),
     (jobs.flag_holiday_eve, weather_sql.FLAG_HOLIDAY_EVE_SQL, ["meter_id", "hour_start"], None),
+    (jobs.build_training_table, training_sql.BUILD_TRAINING_TABLE_SQL, ["meter_id", "hour_start"],
+     {"heat_roll24h_mean": 2, "heat_roll24h_std": 2, "temp_roll24h": 2, "temp_roll168h": 2,
+      "temp_change_1h": 2, "temp_change_24h": 2, "hdh": 2}),
+    (jobs.null_profile, training_sql.NULL_PROFILE_SQL, ["meter_id", "column_name"], None),
     (jobs.forecast_accuracy, metrics_sql.FORECAST_ACCURACY_SQL, ["model"], None),
     (jobs.errors_by_horizon, metrics_sql.ERRORS_BY_HORIZON_SQL, ["model", "meter_id", "h"], None),
     (jobs.horizon_summary, metrics_sql.HORIZON_SUMMARY_SQL, ["model", "meter_id"], None),
