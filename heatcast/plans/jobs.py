@@ -530,9 +530,6 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
 # patience 2, depth 5) instead of the library default (500 rounds at 0.05, patience 30,
 # depth 8), so that all 72 models of a run train in minutes on one machine.
 
-# Settings of the registered model queries: a shorter schedule with a larger step than the
-# library default (500 rounds at 0.05, patience 30), so that all 72 models train in minutes.
-
 
 def _query_boost():
     from heatcast.ml.quantile_boost import BoostParams

@@ -25,8 +25,9 @@ HOURLY_LOAD_COLUMNS = [
 def hourly_load(raw_readings: DataFrame) -> DataFrame:
     """Clean readings averaged per meter and UTC hour: ``meter_id, hour_start, heat_load, n_readings``.
 
-    The mean runs on the partitioning of :func:`clean_readings_by_hour`, so
-    readings are shuffled once for deduplication and hourly means together.
+    Both the deduplication and the mean aggregate partially before their
+    shuffles; the second shuffle carries one partial sum per meter, hour and
+    input task, a small fraction of the readings.
     """
     clean = clean_readings_by_hour(raw_readings)
     return clean.groupBy("meter_id", "hour_start").agg(

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Results handed to pandas (reports, checks) move as Arrow batches, not pickled rows.
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -45,12 +47,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the cluster.
 
-    The folder named by ``spark.checkpoint.dir`` is used when it is set; only
-    when it is unset (local runs and tests) a fresh folder is created.
+    The folder named by ``spark.checkpoint.dir`` is used when it is set.  When
+    it is unset, a local-mode session (tests, a laptop) gets a fresh folder;
+    any other master is refused, since a folder on the driver's disk is not
+    visible to the executors and would not survive the loss of a machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
     path = tempfile.mkdtemp(prefix="heatcast-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -54,18 +54,20 @@ def _winner_order() -> Column:
 
 
 def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
-    """Clean readings with their UTC ``hour_start``, partitioned by meter and hour.
-
-    Valid rows are shuffled once by ``(meter_id, hour_start)``.  That
-    partitioning already satisfies the per-instant deduplication and any
-    later per-hour aggregation, so both run without another exchange; and a
-    meter holding a large share of all readings still spreads over as many
-    partitions as it has hours.
+    """Clean readings with their UTC ``hour_start``: one winner per meter and instant.
+
+    The winner is chosen by an ordinary aggregation, so the planner runs a
+    partial aggregation before the shuffle: repeated copies of a reading
+    collapse inside each input task and at most one candidate per task and
+    instant crosses the network, however many copies one instant has.  The
+    shuffle key is ``(meter_id, hour_start, reading_time)``, so a meter with
+    a large share of all readings spreads over as many reducers as it has
+    instants.
     """
     from heatcast.functions.timeparse import utc_hour_start
 
     valid = classify_readings(raw).where(F.col("reject_reason").isNull())
-    valid = valid.withColumn("hour_start", utc_hour_start(F.col("reading_time"))).repartition("meter_id", "hour_start")
+    valid = valid.withColumn("hour_start", utc_hour_start(F.col("reading_time")))
     best = F.max_by(F.struct("load", "reading_id", "received_at"), _winner_order())
     return (
         valid.groupBy("meter_id", "hour_start", "reading_time")

@@ -30,9 +30,11 @@ def test_naive_backtest_shuffles_twice(spark):
         text = plan_text(jobs.naive_backtest(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # readings by (meter, instant), hourly rows by meter; the per-meter aggregate reuses the window's partitioning
-    assert text.count("Exchange hashpartitioning") == 2
+    # readings by (meter, hour, instant) after a map-side partial dedupe; partial hourly sums by
+    # (meter, hour); hourly rows by meter, whose partitioning the window and per-meter aggregate share
+    assert text.count("Exchange hashpartitioning") == 3
     assert text.count("Window [") == 1
+    assert "partial_max_by" in text and "partial_avg" in text
 
 
 def test_scan_reads_only_needed_columns(spark):
