@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# The white space stripped around numbers: space, tab, line feed, vertical tab, form feed,
+# carriage return (the ASCII set of the regular-expression class \s).
+BLANKS = " \t\n\u000b\f\r"
+
+
 def strip_blanks(col: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A character-set trim, not a regular expression: it is the per-row hot
+    path of reading validation.
+    """
+    return F.btrim(col, F.lit(BLANKS))
 
 
 def is_plain_decimal(text: Column) -> Column:
