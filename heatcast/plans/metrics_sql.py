@@ -30,16 +30,18 @@ c AS (SELECT model, 100 * avg(CASE WHEN y BETWEEN q10 AND q90 THEN 1.0 ELSE 0.0
       FROM scored GROUP BY model)
 SELECT model, coverage_pct, 80.0 AS nominal, coverage_pct - 80.0 AS gap FROM c"""
 
-_MODELS = ["gbm_abs", "gbm_resid", "tft_abs", "tft_resid"]
-
-COMPARE_MODELS_BY_HORIZON_SQL = "WITH " + SCORED + rf""",
-per_h AS (
-  SELECT CAST(h AS INTEGER) AS h, {", ".join(f"avg(abs(m - y)) FILTER (WHERE model = '{m}') AS mae_{m}" for m in _MODELS)}
-  FROM scored GROUP BY h
+# One column per model present (pivot values come from the data, in name order), then a row of
+# per-model means over the horizons.
+COMPARE_MODELS_BY_HORIZON_SQL = r"""
+WITH per_h AS (
+  PIVOT (
+    SELECT CAST(h AS INTEGER) AS h, 'mae_' || model AS name, abs(q50 - y) AS e
+    FROM (SELECT DISTINCT * FROM model_forecasts) WHERE y IS NOT NULL AND q50 IS NOT NULL
+  ) ON name USING avg(e) GROUP BY h
 )
 SELECT * FROM per_h
-UNION ALL
-SELECT NULL, {", ".join(f"avg(mae_{m})" for m in _MODELS)} FROM per_h"""
+UNION ALL BY NAME
+SELECT CAST(NULL AS INTEGER) AS h, avg(COLUMNS('^mae_')) FROM per_h"""
 
 MODEL_SCOREBOARD_SQL = "WITH " + ORIGINS + ", " + SCORED + r""",
 naive AS (

@@ -9,7 +9,7 @@ wins, ties going to the larger ``reading_id``.  Exact repeats of one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatcast.functions.numeric import parse_plain_decimal
@@ -49,10 +49,6 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> Column:
-    return F.struct(F.col("received_at"), F.col("reading_id"), F.col("load"))
-
-
 def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
     """Clean readings with their UTC ``hour_start``: one winner per meter and instant.
 
@@ -63,15 +59,30 @@ def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
     shuffle key is ``(meter_id, hour_start, reading_time)``, so a meter with
     a large share of all readings spreads over as many reducers as it has
     instants.
+
+    Invalid rows are not filtered out before the aggregation, because a
+    filter on the parsed columns would make Spark parse every row twice
+    (once for the filter, once for the projection).  Instead validity ranks
+    first in the winner's order and invalid candidates carry a NULL load, so
+    an instant with any valid reading is won by a valid one, and groups
+    without one (including all rows of unparsable time, which share a NULL
+    key and collapse map-side) are dropped after the aggregation.
     """
     from heatcast.functions.timeparse import utc_hour_start
 
-    valid = classify_readings(raw).where(F.col("reject_reason").isNull())
-    valid = valid.withColumn("hour_start", utc_hour_start(F.col("reading_time")))
-    best = F.max_by(F.struct("load", "reading_id", "received_at"), _winner_order())
+    parsed = classify_readings(raw)
+    valid = F.col("reject_reason").isNull()
+    rows = parsed.select(
+        "meter_id", "reading_time", "reading_id", "received_at",
+        F.when(valid, F.col("load")).alias("load"),
+        utc_hour_start(F.col("reading_time")).alias("hour_start"),
+    )
+    order = F.struct(F.col("load").isNotNull().alias("valid"), F.col("received_at"), F.col("reading_id"), F.col("load"))
+    best = F.max_by(F.struct("load", "reading_id", "received_at"), order)
     return (
-        valid.groupBy("meter_id", "hour_start", "reading_time")
+        rows.groupBy("meter_id", "hour_start", "reading_time")
         .agg(best.alias("w"))
+        .where(F.col("w.load").isNotNull())
         .select("meter_id", "hour_start", "reading_time", "w.load", "w.reading_id", "w.received_at")
     )
 

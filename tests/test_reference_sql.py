@@ -56,6 +56,7 @@ CASES = [
     (jobs.forecast_accuracy, metrics_sql.FORECAST_ACCURACY_SQL, ["model"], None),
     (jobs.errors_by_horizon, metrics_sql.ERRORS_BY_HORIZON_SQL, ["model", "meter_id", "h"], None),
     (jobs.horizon_summary, metrics_sql.HORIZON_SUMMARY_SQL, ["model", "meter_id"], None),
+    (jobs.compare_models_by_horizon, metrics_sql.COMPARE_MODELS_BY_HORIZON_SQL, ["h"], None),
     (jobs.calibration_report, metrics_sql.CALIBRATION_REPORT_SQL, ["model"], None),
     (jobs.model_scoreboard, metrics_sql.MODEL_SCOREBOARD_SQL, ["model"], None),
     (jobs.write_forecasts_table, metrics_sql.WRITE_FORECASTS_SQL,
