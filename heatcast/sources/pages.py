@@ -15,7 +15,7 @@ from heatcast.functions.numeric import parse_plain_decimal
 from heatcast.functions.timeparse import parse_iso_instant
 
 ELEMENT = T.StructType([T.StructField("startTime", T.StringType()), T.StructField("value", T.VariantType())])
-PAGE_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(ELEMENT))])
+DATA_TYPE = T.ArrayType(ELEMENT)
 
 NUMERIC_VARIANT = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
@@ -29,21 +29,34 @@ def element_number(value):
     )
 
 
+def page_data(body):
+    """The ``data`` list of a page body, typed; NULL when the body is not JSON or has no list.
+
+    The body is parsed once, into VARIANT, and the list is cast from it.
+    """
+    return F.try_variant_get(F.try_parse_json(body), "$.data", DATA_TYPE.simpleString())
+
+
 def page_status(pages: DataFrame) -> DataFrame:
-    """Each page with its parsed body and a reason when it yields no rows."""
-    parsed = pages.withColumn("doc", F.from_json("body", PAGE_SCHEMA)).withColumn("valid", F.try_parse_json("body").isNotNull())
+    """Each page with its ``data`` list and a reason when it yields no rows."""
+    parsed = pages.withColumn("_doc", F.try_parse_json("body"))
+    parsed = parsed.withColumn("data", F.try_variant_get(F.col("_doc"), "$.data", DATA_TYPE.simpleString()))
     reason = (
-        F.when(~F.col("valid"), F.lit("invalid_json"))
-        .when(F.col("doc.data").isNull(), F.lit("no_data"))
-        .when(F.size("doc.data") == 0, F.lit("empty_data"))
+        F.when(F.col("_doc").isNull(), F.lit("invalid_json"))
+        .when(F.col("data").isNull(), F.lit("no_data"))
+        .when(F.size("data") == 0, F.lit("empty_data"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_doc")
 
 
 def page_readings(pages: DataFrame) -> DataFrame:
-    """One typed reading per good element of every page, repeats kept."""
-    good = page_status(pages).where(F.col("reason").isNull())
-    elems = good.select("page_id", "meter_id", F.posexplode("doc.data").alias("pos", "e"))
+    """One typed reading per good element of every page, repeats kept.
+
+    Pages are not filtered on their status first: a NULL or empty list
+    explodes to no rows anyway, and a filter on the parsed body would make
+    Spark parse every page twice.
+    """
+    elems = pages.select("page_id", "meter_id", F.posexplode(page_data(F.col("body"))).alias("pos", "e"))
     out = elems.select(
         "page_id", "meter_id", (F.col("pos") + 1).cast("int").alias("pos"),
         parse_iso_instant(F.col("e.startTime")).alias("reading_time"),
