@@ -75,6 +75,27 @@ def test_corrections_repeats_and_offsets(spark):
                  "n_superseded": 1, "n_clean": 2}
 
 
+def test_invalid_corrections_never_win_and_copies_count_once(spark):
+    # made-up readings: a later correction with a bad value, an instant with only bad values,
+    # a bad time, and one reading repeated many times across several input partitions
+    raw = raw_readings(spark, [
+        (1, 7, "2024-01-01T00:00:00Z", "10", ts(2024, 1, 1, 0, 5)),
+        (2, 7, "2024-01-01T00:00:00Z", "n/a", ts(2024, 1, 2)),
+        (3, 7, "2024-01-01T00:15:00Z", "bad", ts(2024, 1, 1, 0, 20)),
+        (4, 7, "2024-01-01T00:15:00Z", "", ts(2024, 1, 1, 0, 25)),
+        (5, 7, "not a time", "12", ts(2024, 1, 1, 0, 30)),
+        (6, 8, "2024-01-01T00:00:00Z", " -2.5", ts(2024, 1, 1, 0, 1)),
+        *[(9, 7, "2024-01-01T00:30:00+00:00", "20", ts(2024, 1, 1, 0, 31))] * 50,
+    ]).repartition(5)
+    from heatcast.sources.readings import clean_readings
+
+    clean = sorted((r.meter_id, r.reading_time, r.load, r.reading_id) for r in clean_readings(raw).collect())
+    assert clean == [(7, dt.datetime(2024, 1, 1, 0, 0), 10.0, 1), (7, dt.datetime(2024, 1, 1, 0, 30), 20.0, 9),
+                     (8, dt.datetime(2024, 1, 1, 0, 0), -2.5, 6)]
+    hourly = {(r.meter_id, r.hour_start): (r.heat_load, r.n_readings) for r in load.hourly_load(raw).collect()}
+    assert hourly == {(7, dt.datetime(2024, 1, 1)): (15.0, 2), (8, dt.datetime(2024, 1, 1)): (-2.5, 1)}
+
+
 def test_clock_changes(spark):
     df = spark.createDataFrame([(ts(2024, 10, 27, 0),), (ts(2024, 10, 27, 1),)], "t timestamp")
     local = [r[0] for r in df.select(local_wall_clock(F.col("t"))).collect()]
