@@ -25,3 +25,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one landed table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema, timestamp_format: str | None = None) -> DataFrame:
+    """Scan a headered CSV table (a file or a folder of parts) with an explicit schema.
+
+    The schema is given, never inferred, so the scan needs no extra pass over
+    the data and types do not depend on the rows sampled.  Timestamps are read
+    in the session time zone unless the text carries an offset;
+    ``timestamp_format`` overrides Spark's ISO-8601 default.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)
