@@ -69,6 +69,10 @@ def station_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES)
     ``fetched_at``, then the larger ``payload_id``, then the first element of
     a repeated clock-change hour; the aggregation key is fine-grained, so no
     single station or month concentrates in one task.
+
+    Elements with malformed time text are dropped after the aggregation (they
+    share one NULL key per station and collapse map-side), not by a filter
+    before it, which would make Spark parse every time text twice.
     """
     empty = F.array().cast("array<double>")
     zipped = F.arrays_zip(
@@ -82,11 +86,12 @@ def station_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES)
         "payload_id", "station", "region_code", "fetched_at", "pos",
         wall_clock_of_text(F.col("e.time_text")).alias("local_time"),
         *[F.col(f"e.{v}").alias(v) for v in variables],
-    ).where(F.col("local_time").isNotNull())
+    )
     order = F.struct(F.col("fetched_at"), F.col("payload_id"), (-F.col("pos")).alias("first"))
-    best = F.max_by(F.struct("region_code", *variables), order)
+    best = F.max_by(F.struct(F.col("local_time").isNotNull().alias("timed"), "region_code", *variables), order)
     return (
         rows.groupBy("station", "local_time")
         .agg(best.alias("w"))
+        .where(F.col("w.timed"))
         .select("station", "w.region_code", "local_time", *[f"w.{v}" for v in variables])
     )
