@@ -66,5 +66,11 @@ def page_readings(pages: DataFrame) -> DataFrame:
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
-    """Pages that yield no rows, with ``page_id`` and the reason."""
-    return page_status(pages).where(F.col("reason").isNotNull()).select("page_id", "meter_id", "reason")
+    """Pages that yield no rows, with ``page_id`` and the reason.
+
+    Each page becomes a list of zero or one refused entries that is then
+    exploded; a filter on the reason would instead make Spark parse every
+    page body twice (once for the filter, once for the output).
+    """
+    refused = F.when(F.col("reason").isNotNull(), F.struct("page_id", "meter_id", "reason"))
+    return page_status(pages).select(F.explode(F.array_compact(F.array(refused))).alias("q")).select("q.*")
