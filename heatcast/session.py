@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,22 +45,34 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the cluster.
+    """Shared checkpoint folder of the cluster, also made known to the Spark context.
 
-    The folder named by ``spark.checkpoint.dir`` is used when it is set.  When
-    it is unset, a local-mode session (tests, a laptop) gets a fresh folder;
-    any other master is refused, since a folder on the driver's disk is not
-    visible to the executors and would not survive the loss of a machine.
+    The folder named by ``spark.checkpoint.dir`` (or given to the context) is
+    used when there is one.  When there is none, a session that runs inside one
+    process (tests, a laptop) gets a fresh folder; any other master is refused,
+    since a folder on the driver's disk is not visible to the executors and
+    would not survive the loss of a machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
-    path = tempfile.mkdtemp(prefix="heatcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or current
+    if not configured:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
+        configured = tempfile.mkdtemp(prefix="heatcast-ckpt-")
+    if not current:
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write the rows to the checkpoint folder now and go on from there.
+
+    Later steps neither recompute what came before nor depend on any executor
+    staying alive.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
