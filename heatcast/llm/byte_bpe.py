@@ -33,11 +33,12 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task keeps to its
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The same pattern for Python's own ``re``, right for the characters that _BEYOND does not match.
-_LATIN_PIECES = re.compile(
-    r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+_LETTERS, _NUMBERS = "a-zA-ZªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
+_LATIN_PIECES = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBERS}]+| ?[^\s{_LETTERS}{_NUMBERS}]+|\s+(?!\S)|\s+")
 _BEYOND = re.compile("[^\x00-\x1b\x20-ɏ]")
 
 _MAX_PIECES = 400_000
+_LINES = 2000
 _BATCH_CHARS = 4_000_000
 
 
@@ -80,43 +81,74 @@ def read_tokenizer(path: str) -> str:
         return tokenizer_from_ranks(file) if path.endswith(".tiktoken") else file.read().decode()
 
 
+class _Codes(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = code = len(self)
+        return code
+
+
 class Encoder:
     """Encodes texts with one tokenizer; keeps the ids of the pieces that it has met."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._newline = self._encoded(["\n"])[0][0]
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
-        self._ids, self._counts = array("I"), array("q")
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self._codes]
-        for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False):
-            self._ids.extend(encoding.ids)
-            self._counts.append(len(encoding.ids))
-        self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
+        self._codes = _Codes()
+        self._ids = np.zeros(0, np.uint32)
+        self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        """Encode the pieces numbered since the last call.
+
+        Line ends always are pieces of their own next to other signs, so many
+        pieces go through the library as the lines of one text.
+        """
+        new = list(itertools.islice(self._codes, len(self._counts), None))
+        is_space = np.fromiter(map(str.isspace, new), bool, len(new))
+        words = [piece for piece in new if not piece.isspace()]
+        lines = self._encoded(["\n".join(words[i:i + _LINES]) + "\n" for i in range(0, len(words), _LINES)])
+        spaces = self._encoded([piece for piece in new if piece.isspace()])
+        ids = np.concatenate([self._ids[:0], *lines])
+        ends = np.flatnonzero(ids == self._newline)
+        starts, counts = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        starts[~is_space] = np.concatenate([[0], ends[:-1] + 1])[:len(words)]
+        counts[~is_space] = np.diff(ends, prepend=-1) - 1
+        counts[is_space] = list(map(len, spaces))
+        starts[is_space] = len(ids) + np.cumsum(counts[is_space]) - counts[is_space]
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._counts = np.concatenate([self._counts, counts])
+        self._ids = np.concatenate([self._ids, ids, *spaces])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each text."""
         if len(self._codes) > _MAX_PIECES:
             self._forget()
-        whole = [bool(_BEYOND.search(t)) for t in texts]
-        pieces = [[] if w else _LATIN_PIECES.findall(t) for t, w in zip(texts, whole)]
-        self._learn(set().union(*pieces))
-        codes = np.fromiter(map(self._codes.__getitem__, itertools.chain.from_iterable(pieces)), np.int64)
-        counts = np.frombuffer(self._counts, np.int64) if self._counts else np.zeros(0, np.int64)
-        ids = np.frombuffer(self._ids, np.uint32) if self._ids else np.zeros(0, np.uint32)
-        flat = gather(ids, np.cumsum(counts) - counts, counts, codes)
-        per_text = segment_sums(counts[codes], np.array([len(p) for p in pieces], np.int64))
-        if any(whole):
+        codes, pieces, whole = array("q"), np.zeros(len(texts), np.int64), []
+        look_up = self._codes.__getitem__
+        for i, text in enumerate(texts):
+            if _BEYOND.search(text):
+                whole.append(i)
+            else:
+                before = len(codes)
+                codes.extend(map(look_up, _LATIN_PIECES.findall(text)))
+                pieces[i] = len(codes) - before
+        self._learn()
+        which = np.array(codes, np.int64)
+        flat = gather(self._ids, self._starts, self._counts, which)
+        per_text = segment_sums(self._counts[which], pieces)
+        if whole:
             parts = np.split(flat, np.cumsum(per_text)[:-1])
-            for i, encoding in zip(np.flatnonzero(whole), self._tokenizer.encode_batch_fast(
-                    [t for t, w in zip(texts, whole) if w], add_special_tokens=False)):
-                parts[i] = np.array(encoding.ids, np.uint32)
-                per_text[i] = len(parts[i])
+            for i, ids in zip(whole, self._encoded([texts[i] for i in whole])):
+                parts[i], per_text[i] = ids, len(ids)
             flat = np.concatenate(parts)
         return flat, per_text
 
