@@ -39,7 +39,7 @@ _BEYOND = re.compile("[^\x00-\x1b\x20-ɏ]")
 
 _MAX_PIECES = 400_000
 _LINES = 2000
-_BATCH_CHARS = 4_000_000
+_RUN = 4_000_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -193,13 +193,13 @@ def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def text_runs(texts: pa.Array) -> Iterator[list[str]]:
-    """The values of an Arrow batch (null: empty text) in runs of bounded size."""
+def runs(values: pa.Array, empty: str | bytes = "") -> Iterator[list]:
+    """The values of an Arrow batch (null: ``empty``) in runs of bounded size."""
     run, size = [], 0
-    for value in texts:
-        run.append(value.as_py() or "")
+    for value in values:
+        run.append(value.as_py() or empty)
         size += len(run[-1])
-        if size > _BATCH_CHARS:
+        if size > _RUN:
             yield run
             run, size = [], 0
     if run:
@@ -217,7 +217,7 @@ def encode_text(text: Column | str, definition: str) -> Column:
         model = encoder(definition)
         for batch in batches:
             parts = []
-            for texts in text_runs(batch):
+            for texts in runs(batch):
                 ids, counts = model.encode(texts)
                 parts.append(binary_array(ids.astype("<u4"), counts * 4))
             yield _joined(parts, pa.binary())
@@ -235,10 +235,12 @@ def decode_ids(ids: Column | str, definition: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         data, starts, lengths = token_bytes(definition)
         for batch in batches:
-            values = [v.as_py() or b"" for v in batch]
-            which = np.frombuffer(b"".join(values), "<u4").astype(np.int64)
-            sizes = segment_sums(lengths[which], np.array([len(v) // 4 for v in values], np.int64))
-            yield binary_array(gather(data, starts, lengths, which), sizes)
+            parts = []
+            for values in runs(batch, b""):
+                which = np.frombuffer(b"".join(values), "<u4")
+                sizes = segment_sums(lengths[which], np.array([len(v) // 4 for v in values], np.int64))
+                parts.append(binary_array(gather(data, starts, lengths, which), sizes))
+            yield _joined(parts, pa.binary())
 
     return F.arrow_udf(run, "binary")(ids)
 

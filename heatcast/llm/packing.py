@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatcast.llm.byte_bpe import binary_array, encoder, text_runs
+from heatcast.llm.byte_bpe import binary_array, encoder, runs
 
 PIECES_SCHEMA = "doc_id {id}, piece int, start long, length long, sequence_id long, offset long, ids binary"
 
@@ -87,7 +87,7 @@ def pack_documents(df: DataFrame, definition: str, id_col: str = "doc_id", text_
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             done = 0
-            for texts in text_runs(batch.column(1)):
+            for texts in runs(batch.column(1)):
                 ids, counts = model.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 document, number, start, length = cut_points(counts + 1, capacity)
