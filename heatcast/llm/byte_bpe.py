@@ -39,7 +39,7 @@ _BEYOND = re.compile("[^\x00-\x1b\x20-ɏ]")
 
 _MAX_PIECES = 400_000
 _LINES = 2000
-_RUN = 4_000_000
+_RUN = 2_000_000
 
 
 @functools.lru_cache(maxsize=1)
