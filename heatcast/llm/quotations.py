@@ -85,7 +85,7 @@ def link_quotations(df: DataFrame, thread_col: str = "conv_id", order_col: str =
     lowest level; whole passages count before single lines.  Messages that
     quote nothing known start a conversation.  Rows equal in thread, turn, role
     and text count once; if different messages share a turn, links lead to one
-    of them.  Null threads and turns are kept and linked like values of their
+    of them and they share a position.  Null threads and turns are kept and linked like values of their
     own; a null text is an empty message; other columns are left out.
     """
     thread = F.struct(F.col(thread_col).alias("id"))  # equal to itself even when the id is null
@@ -112,18 +112,20 @@ def link_quotations(df: DataFrame, thread_col: str = "conv_id", order_col: str =
 
 
 def _roots(turns: DataFrame) -> DataFrame:
-    """The first message that replies lead back to; each round doubles the distance looked back."""
-    state = cut_lineage(turns.select("key", "at", "reply_to", F.coalesce("reply_to", "at").alias("root"),
+    """The first message that replies lead back to; each round doubles the distance looked back.
+
+    Only messages that haven't reached their first message yet take part in a round.
+    """
+    start = cut_lineage(turns.select("key", "at", "reply_to", F.coalesce("reply_to", "at").alias("root"),
                                      F.col("reply_to").isNotNull().cast("long").alias("depth")))
-    while True:
-        above = state.where("depth > 0").select("key", F.col("at").alias("root"), F.col("root").alias("next"),
-                                                F.col("depth").alias("more"))
-        moved = cut_lineage(state.join(above, ["key", "root"], "left").select(
-            "key", "at", "reply_to", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        state = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return state
+    done, active = start.where("depth = 0"), start.where("depth > 0")
+    while not active.isEmpty():
+        known = done.withColumn("final", F.lit(True)).union(active.withColumn("final", F.lit(False)))
+        above = known.select("key", F.col("at").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "final")
+        moved = cut_lineage(active.join(above, ["key", "root"]).select(
+            "key", "at", "reply_to", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "final"))
+        done, active = done.union(moved.where("final").drop("final")), moved.where("not final").drop("final")
+    return done
 
 
 def _positions(turns: DataFrame) -> DataFrame:

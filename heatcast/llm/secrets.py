@@ -110,7 +110,8 @@ def secret_spans(text: Column, ratios: list[float], threshold: float = 0.5) -> C
 
     Positions count code points, ends are exclusive.  The kinds are those of
     ``PATTERNS`` and ``random``: tokens of 20 and more characters whose pairs
-    are more likely, by ``threshold`` on average, in random strings.  Spans of
+    are more likely, by ``threshold`` on average, in random strings, and that
+    have at least eight different characters.  Spans of
     different kinds may overlap.  A null text has none.
     """
     text = F.coalesce(text, F.lit(""))
@@ -118,10 +119,12 @@ def secret_spans(text: Column, ratios: list[float], threshold: float = 0.5) -> C
     for rank, (kind, pattern, group, least) in enumerate(PATTERNS):
         spans.append(_as_spans(_places(text, pattern, group, least), rank, kind))
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    likely = lambda token: F.aggregate(_pairs(token), F.lit(0.0), lambda total, i: total + F.get(table, i)) \
+    ratio = lambda token: F.aggregate(_pairs(token), F.lit(0.0), lambda total, i: total + F.get(table, i)) \
         / (F.length(token) - 1)
+    varied = lambda token: F.size(F.array_distinct(F.split(token, ""))) >= 8
+    is_random = lambda token: varied(token) & (ratio(token) >= threshold)
     long = F.filter(F.coalesce(_places(text, _TOKEN, 0, 20), F.array().cast("array<struct<start:int,end:int>>")),
-                    lambda s: likely(F.substring(text, s["start"] + 1, s["end"] - s["start"])) >= threshold)
+                    lambda s: is_random(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
     spans.append(_as_spans(long, len(PATTERNS), RANDOM))
     return F.sort_array(F.concat(*spans))
 
