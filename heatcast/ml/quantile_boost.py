@@ -1,180 +1,207 @@
-"""Gradient-boosted regression trees for one quantile (pinball loss), on Spark.
-
-MLlib's ``GBTRegressor`` supports only squared and absolute loss, so the
-quantile booster follows Friedman's gradient boosting directly, with every
-data pass on Spark:
-
-1. start the prediction ``F`` at the ``q``-quantile of the training label;
-2. label each row with the negative pinball gradient: ``q`` where the label
-   exceeds ``F``, else ``q - 1``;
-3. fit an MLlib ``DecisionTreeRegressor`` to that gradient on a seeded row
-   sample and a seeded column sample (distributed, histogram-binned splits);
-4. set each leaf to the ``q``-quantile of ``label - F`` of its rows and add it,
-   times the learning rate, to ``F``;
-5. track the validation pinball loss and stop after ``patience`` rounds
-   without improvement, keeping the trees up to the best round.
-
-Each fitted tree is read once into its split structure and compiled into a
-nested ``CASE WHEN`` column expression over the feature columns, so leaf
-assignment, updates and prediction are ordinary Spark SQL expressions inside
-whole-stage code generation, with no model objects shipped to tasks.  The
-working frames are cut from their lineage with ``checkpoint()`` every few
-rounds.
+"""Gradient-boosted trees for one quantile (pinball loss), on binned features.
+
+A model trains on a bounded sample inside one task; many models train at once
+on the executors.  Trees grow level by level from histograms.  Missing values
+have a bin of their own and go to the side that lowers the loss more.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
 
-from heatcast.session import checkpoint_dir
+MISSING = 0
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Booster settings; defaults follow the published quantile baseline."""
+    """Training schedule; ``l1`` and ``l2`` penalise a split's gradient sums."""
 
     n_rounds: int = 500
     learning_rate: float = 0.05
-    patience: int = 30
     max_depth: int = 8
-    min_instances: int = 5
-    max_bins: int = 32
-    subsample: float = 0.8
-    colsample: float = 0.8
+    patience: int = 30
+    min_rows: int = 5
+    l1: float = 0.1
+    l2: float = 1.0
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    bins: int = 32
     seed: int = 42
-    checkpoint_every: int = 5
-    quantile_accuracy: int = 1000
 
 
-# A tree node is either a leaf id (int) or (feature name, threshold, left node, right node);
-# rows with feature <= threshold go left.
-Node = object
+def pinball(y: np.ndarray, prediction: np.ndarray, q: float) -> float:
+    """Mean pinball loss; NaN without rows."""
+    error = y - prediction
+    return float(np.mean(np.maximum(q * error, (q - 1) * error))) if len(y) else float("nan")
 
 
-@dataclass
-class Tree:
-    root: Node
-    importances: dict[str, float]
-    leaf_values: dict[int, float] = field(default_factory=dict)
-
-    def leaf_id(self) -> Column:
-        return _compile(self.root, lambda leaf: F.lit(leaf))
+def bin_edges(x: np.ndarray, bins: int) -> list[np.ndarray]:
+    """Cut points of each feature at its quantiles; none for a feature without values."""
+    shares = np.linspace(0, 1, bins)[1:-1]
+    columns = (column[np.isfinite(column)] for column in x.T)
+    return [np.unique(np.quantile(c, shares, method="lower")) if len(c) else np.zeros(0) for c in columns]
 
-    def value(self) -> Column:
-        return _compile(self.root, lambda leaf: F.lit(float(self.leaf_values.get(leaf, 0.0))))
 
+def to_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin of each value from 1; missing values take bin 0."""
+    out = np.empty(x.shape, np.uint8)
+    for i, cuts in enumerate(edges):
+        out[:, i] = np.where(np.isnan(x[:, i]), MISSING, 1 + np.searchsorted(cuts, x[:, i], side="left"))
+    return out
 
-def _compile(node: Node, leaf) -> Column:
-    if isinstance(node, int):
-        return leaf(node)
-    name, threshold, left, right = node
-    return F.when(F.col(name) <= F.lit(threshold), _compile(left, leaf)).otherwise(_compile(right, leaf))
 
-
-def _read_tree(java_model, names: list[str]) -> Node:
-    """Split structure of a fitted MLlib tree, with features named and leaves numbered."""
-    counter = [0]
-
-    def walk(node):
-        if node.getClass().getSimpleName() == "LeafNode":
-            counter[0] += 1
-            return counter[0] - 1
-        split = node.split()
-        return (names[split.featureIndex()], float(split.threshold()), walk(node.leftChild()), walk(node.rightChild()))
-
-    return walk(java_model.rootNode())
+@dataclass
+class Tree:
+    """Nodes in arrays; a leaf has feature -1, and the right child follows the left one."""
+
+    feature: np.ndarray
+    last_left: np.ndarray
+    missing_left: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    def leaves(self, binned: np.ndarray) -> np.ndarray:
+        node, rows = np.zeros(len(binned), np.int32), np.arange(len(binned))
+        while len(rows):
+            at = node[rows]
+            rows, at = rows[self.feature[at] >= 0], at[self.feature[at] >= 0]
+            value = binned[rows, self.feature[at]]
+            right = np.where(value == MISSING, ~self.missing_left[at], value > self.last_left[at])
+            node[rows] = self.left[at] + right
+        return node
+
+
+def _grow(binned: np.ndarray, slope: np.ndarray, allowed: np.ndarray, params: BoostParams) -> tuple[Tree, np.ndarray, dict]:
+    """A tree for the slopes of the loss, the leaf of each row, and the gain of each feature used."""
+    n, features = binned.shape
+    width = params.bins + 1
+    cells = binned + np.arange(features) * width
+    node = np.zeros(n, np.int64)
+    nodes = [[-1, 0, True, 0]]
+    gains: dict[int, float] = {}
+    score = lambda total, rows: np.maximum(np.abs(total) - params.l1, 0) ** 2 / (rows + params.l2)
+    active = [0]
+    for _ in range(params.max_depth):
+        place = np.full(len(nodes), -1)
+        place[active] = np.arange(len(active))
+        rows = np.flatnonzero(place[node] >= 0)
+        if not len(rows):
+            break
+        keys = (place[node[rows], None] * (features * width) + cells[rows]).ravel()
+        shape = (len(active), features, width)
+        size = len(active) * features * width
+        sums = np.bincount(keys, np.repeat(slope[rows], features), size).reshape(shape)
+        counts = np.bincount(keys, minlength=size).reshape(shape)
+        total, all_rows = sums[:, :1].sum(-1, keepdims=True), counts[:, :1].sum(-1, keepdims=True)
+        below, below_rows = sums[..., 1:].cumsum(-1), counts[..., 1:].cumsum(-1)
+        best, choice = np.full(len(active), 1e-9), np.zeros((len(active), 3), np.int64)
+        for missing_left in (True, False):
+            left = below + sums[..., :1] * missing_left
+            left_rows = below_rows + counts[..., :1] * missing_left
+            gain = score(left, left_rows) + score(total - left, all_rows - left_rows) - score(total, all_rows)
+            gain[(left_rows < params.min_rows) | (all_rows - left_rows < params.min_rows) | ~allowed[:, None]] = 0
+            flat = gain.reshape(len(active), -1)
+            top = flat.argmax(axis=1)
+            better = flat[np.arange(len(active)), top] > best
+            best[better] = flat[better, top[better]]
+            choice[better] = np.stack([top // params.bins, top % params.bins + 1, np.full(len(top), missing_left)], 1)[better]
+        grown = []
+        for i, (feature, last, missing_left) in enumerate(choice.tolist()):
+            if last:
+                nodes[active[i]] = [feature, last, bool(missing_left), len(nodes)]
+                grown += [len(nodes), len(nodes) + 1]
+                nodes += [[-1, 0, True, 0], [-1, 0, True, 0]]
+                gains[feature] = gains.get(feature, 0.0) + float(best[i])
+        tree = _tree(nodes)
+        rows = rows[tree.feature[node[rows]] >= 0]
+        at = node[rows]
+        value = binned[rows, tree.feature[at]]
+        node[rows] = tree.left[at] + np.where(value == MISSING, ~tree.missing_left[at], value > tree.last_left[at])
+        active = grown
+    return _tree(nodes), node, gains
+
+
+def _tree(nodes: list) -> Tree:
+    feature, last, missing, left = zip(*nodes)
+    return Tree(np.array(feature, np.int16), np.array(last, np.uint8), np.array(missing, bool), np.array(left, np.int32),
+                np.zeros(len(nodes), np.float32))
+
+
+def _leaf_quantiles(leaf: np.ndarray, error: np.ndarray, q: float, nodes: int) -> np.ndarray:
+    order = np.lexsort((error, leaf))
+    counts = np.bincount(leaf, minlength=nodes)
+    starts = np.cumsum(counts) - counts
+    at = starts + np.clip(np.ceil(q * counts).astype(int) - 1, 0, np.maximum(counts - 1, 0))
+    return np.where(counts > 0, error[order][np.minimum(at, len(order) - 1)], 0)
 
 
 @dataclass
 class QuantileBooster:
-    """A fitted booster for one quantile."""
+    """A fitted model.  ``curve`` holds the validation loss of every round; trees after the best round are gone."""
 
     q: float
-    features: list[str]
-    init: float
-    learning_rate: float
+    start: float
+    edges: list[np.ndarray]
     trees: list[Tree] = field(default_factory=list)
-    curve: list[tuple[int, float]] = field(default_factory=list)
-    best_round: int = 0
-    stopped_round: int = 0
-
-    def feature_importance(self) -> dict[str, float]:
-        """Summed per-tree split importances, normalised to 1."""
-        total = {f: 0.0 for f in self.features}
-        for t in self.trees:
-            for name, v in t.importances.items():
-                total[name] += v
-        s = sum(total.values())
-        return {f: (v / s if s > 0 else 0.0) for f, v in total.items()}
-
-    def prediction(self) -> Column:
-        """The booster's prediction as a column expression over the feature columns."""
-        expr = F.lit(self.init)
-        for t in self.trees:
-            expr = expr + F.lit(self.learning_rate) * t.value()
-        return expr
-
-    def predict_column(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        return df.withColumn(out, self.prediction())
-
-
-def pinball(q: float, label: Column, pred: Column) -> Column:
-    e = label - pred
-    return F.greatest(F.lit(q) * e, F.lit(q - 1.0) * e)
-
-
-def fit_quantile_booster(train: DataFrame, val: DataFrame, features: list[str], label: str, q: float,
-                         params: BoostParams = BoostParams(), row_key: str = "row_key") -> QuantileBooster:
-    """Fit one quantile booster; ``row_key`` is a stable per-row id used for seeded row sampling."""
-    checkpoint_dir(train.sparkSession)
-    tr = train.select(row_key, label, *features)
-    va = val.select(label, *features)
-    init = tr.agg(F.percentile_approx(label, q, params.quantile_accuracy)).first()[0]
-    init = float(init) if init is not None else 0.0
-    booster = QuantileBooster(q=q, features=features, init=init, learning_rate=params.learning_rate)
-    tr = tr.withColumn("_F", F.lit(init)).checkpoint(eager=True)
-    va = va.withColumn("_F", F.lit(init)).checkpoint(eager=True)
-    rng = random.Random(params.seed)
-    n_cols = max(1, int(round(params.colsample * len(features))))
-    keep_below = int(params.subsample * 10_000)
-    best_loss, best_round, since_best = None, 0, 0
-    for r in range(1, params.n_rounds + 1):
-        cols = [features[i] for i in sorted(rng.sample(range(len(features)), n_cols))]
-        grad = F.when(F.col(label) > F.col("_F"), F.lit(q)).otherwise(F.lit(q - 1.0))
-        keep = F.pmod(F.xxhash64(F.col(row_key), F.lit(r), F.lit(params.seed)), F.lit(10_000)) < F.lit(keep_below)
-        sample = tr.where(keep).withColumn("_g", grad)
-        assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(sample).select("_x", "_g")
-        dt = DecisionTreeRegressor(featuresCol="_x", labelCol="_g", maxDepth=params.max_depth,
-                                   minInstancesPerNode=params.min_instances, maxBins=params.max_bins,
-                                   seed=params.seed + r)
-        model = dt.fit(assembled)
-        imp = model.featureImportances.toArray()
-        tree = Tree(root=_read_tree(model._java_obj, cols), importances={c: float(imp[i]) for i, c in enumerate(cols)})
-        leaves = sample.groupBy(tree.leaf_id().alias("_leaf")).agg(
-            F.percentile_approx(F.col(label) - F.col("_F"), q, params.quantile_accuracy).alias("v"))
-        tree.leaf_values = {int(row["_leaf"]): float(row["v"]) for row in leaves.collect() if row["v"] is not None}
-        booster.trees.append(tree)
-        step = F.lit(params.learning_rate) * tree.value()
-        tr = tr.withColumn("_F", F.col("_F") + step)
-        va = va.withColumn("_F", F.col("_F") + step)
-        if r % params.checkpoint_every == 0:
-            tr, va = tr.checkpoint(eager=True), va.checkpoint(eager=True)
-        loss = va.agg(F.avg(pinball(q, F.col(label), F.col("_F")))).first()[0]
-        loss = float(loss) if loss is not None else float("nan")
-        booster.curve.append((r, loss))
-        if best_loss is None or loss < best_loss:
-            best_loss, best_round, since_best = loss, r, 0
-        else:
-            since_best += 1
-            if since_best >= params.patience:
+    curve: list[float] = field(default_factory=list)
+    gains: dict[int, float] = field(default_factory=dict)
+
+    @property
+    def best_round(self) -> int:
+        return len(self.trees)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        binned = to_bins(x, self.edges)
+        out = np.full(len(x), self.start)
+        for tree in self.trees:
+            out += tree.value[tree.leaves(binned)]
+        return out
+
+    def importance(self) -> dict[int, float]:
+        """Share of each feature in the gain of all splits."""
+        total = sum(self.gains.values())
+        return {f: g / total for f, g in self.gains.items()} if total else {}
+
+
+def fit_quantile_booster(x: np.ndarray, y: np.ndarray, x_val: np.ndarray, y_val: np.ndarray, q: float,
+                         offered: np.ndarray | None = None, params: BoostParams = BoostParams()) -> QuantileBooster:
+    """Boost towards the ``q`` quantile of ``y``.
+
+    Each tree follows the slope of the pinball loss; a leaf then moves its rows
+    by the quantile of what is left of their errors.  Training stops when the
+    validation loss hasn't fallen for ``patience`` rounds and keeps the trees
+    up to the best round.  Without validation rows, all rounds are run and
+    kept.  ``offered`` marks the features that may be used.
+    """
+    random = np.random.default_rng(params.seed)
+    edges = bin_edges(x, params.bins)
+    binned, held = to_bins(x, edges), to_bins(x_val, edges)
+    offered = np.flatnonzero(np.ones(x.shape[1], bool) if offered is None else offered)
+    model = QuantileBooster(q, float(np.quantile(y, q)), edges)
+    now, now_val = np.full(len(y), model.start), np.full(len(y_val), model.start)
+    best, gains, uses = np.inf, [], 0
+    for _ in range(params.n_rounds):
+        rows = np.flatnonzero(random.random(len(y)) < params.row_share) if len(y) > 2 * params.min_rows else np.arange(len(y))
+        allowed = np.zeros(x.shape[1], bool)
+        allowed[random.choice(offered, max(1, round(len(offered) * params.feature_share)), replace=False)] = True
+        slope = np.where(y[rows] > now[rows], -q, 1 - q)
+        tree, leaf, gain = _grow(binned[rows], slope, allowed, params)
+        tree.value = (params.learning_rate * _leaf_quantiles(leaf, y[rows] - now[rows], q, len(tree.left))).astype(np.float32)
+        now += tree.value[tree.leaves(binned)]
+        model.trees.append(tree)
+        gains.append(gain)
+        if len(y_val):
+            now_val += tree.value[tree.leaves(held)]
+            model.curve.append(pinball(y_val, now_val, q))
+            if model.curve[-1] < best:
+                best, uses = model.curve[-1], len(model.trees)
+            elif len(model.trees) - uses >= params.patience:
                 break
-    booster.stopped_round = len(booster.trees)
-    booster.best_round = best_round
-    booster.trees = booster.trees[:best_round]
-    return booster
+    if len(y_val):
+        model.trees, gains = model.trees[:uses], gains[:uses]
+    for gain in gains:
+        for feature, value in gain.items():
+            model.gains[feature] = model.gains.get(feature, 0.0) + value
+    return model

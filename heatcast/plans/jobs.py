@@ -526,31 +526,30 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
 
 # ---- quantile models ------------------------------------------------------------------------------------------------
 
-# The registered model queries use a short schedule with a large step (5 rounds at 0.3,
-# patience 2, depth 5) instead of the library default (500 rounds at 0.05, patience 30,
-# depth 8), so that all 72 models of a run train in minutes on one machine.
-
-
-def _query_boost():
-    from heatcast.ml.quantile_boost import BoostParams
-
-    return BoostParams(n_rounds=5, learning_rate=0.3, patience=2, max_depth=5, checkpoint_every=5)
-
-
 _TRAINED: dict = {}
 
 
-def _trained(spark: SparkSession, data_dir: str, target: str):
-    """Train (once per session, data folder and target) one booster per horizon and quantile."""
+def _trained(spark: SparkSession, data_dir: str, target: str, newest: bool = False):
+    """The models of a target and the origins they belong to.
+
+    Models are kept for the session under a digest of the origins' content, so
+    jobs that need the same models share them, and changed data trains anew.
+    ``newest`` models learn from all years: every fifth week stops the
+    training early, the other weeks train.
+    """
     from heatcast.plans import quantile
+    from heatcast.session import cut_lineage
 
-    key = (id(spark), data_dir, target)
+    table = build_training_table(spark, data_dir)
+    origins = cut_lineage(quantile.model_origins(table, target=target))
+    digest = tuple(origins.agg(F.count("*"), F.bit_xor(F.xxhash64(*origins.columns)),
+                               F.sum(F.hash(*origins.columns).cast("long"))).first())
+    key = (spark.sparkContext.applicationId, digest, target, newest)
     if key not in _TRAINED:
-        table = build_training_table(spark, data_dir)
-        rows = quantile.supervised_rows(table, target=target)
-        feats = quantile.feature_columns(table.columns)
-        _TRAINED[key] = quantile.train_models(rows, feats, target, params=_query_boost(), parallelism=8)
-    return _TRAINED[key]
+        held_out = "floor(unix_timestamp(origin) / 604800) % 5 = 0"
+        splits = {"train": f"not ({held_out})", "held_out": held_out} if newest else {}
+        _TRAINED[key] = quantile.train_models(origins, quantile.feature_columns(table.columns), target, **splits)
+    return _TRAINED[key], origins
 
 
 def feature_sets_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -564,35 +563,35 @@ def fit_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One residual-target booster per horizon 1-24 and quantile 0.1, 0.5, 0.9: size, stopping round, start value."""
     from heatcast.plans import quantile
 
-    return quantile.model_summary(spark, _trained(spark, data_dir, "residual"))
+    return quantile.model_summary(spark, _trained(spark, data_dir, "residual")[0])
 
 
 def fit_absolute_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same boosters trained on the level itself, as the comparison arm."""
     from heatcast.plans import quantile
 
-    return quantile.model_summary(spark, _trained(spark, data_dir, "level"))
+    return quantile.model_summary(spark, _trained(spark, data_dir, "level")[0])
 
 
 def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation pinball loss per round of each residual model, with its best and last round."""
     from heatcast.plans import quantile
 
-    return quantile.stopping_curves(spark, _trained(spark, data_dir, "residual"))
+    return quantile.stopping_curves(spark, _trained(spark, data_dir, "residual")[0])
 
 
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-year quantile forecasts of every origin and horizon, level restored; q50 is the point forecast."""
     from heatcast.plans import quantile
 
-    return quantile.predict_test(_trained(spark, data_dir, "residual"))
+    return quantile.predict_test(*_trained(spark, data_dir, "residual"))
 
 
 def average_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean importance of each feature over the median models offered it (0 when none was)."""
     from heatcast.plans import quantile
 
-    return quantile.importances(spark, _trained(spark, data_dir, "residual"))
+    return quantile.importances(spark, _trained(spark, data_dir, "residual")[0])
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -609,12 +608,46 @@ def quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile.backtest_scores(predict_quantiles(spark, data_dir))
 
 
+def quantile_backtest_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-year errors and interval coverage of the residual quantile models per meter and horizon."""
+    from heatcast.plans import quantile
+
+    return quantile.backtest_by_horizon(predict_quantiles(spark, data_dir))
+
+
+def save_quantile_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Train the quantile models, store the run, and account for what is read back.
+
+    ``root`` gets the folders ``forecasts``, ``importances`` and ``report``; by
+    default they go to a fresh folder of the checkpoint folder.
+    """
+    from heatcast.plans import quantile
+    from heatcast.session import scratch_path
+
+    models, origins = _trained(spark, data_dir, "residual")
+    return quantile.save_run(models, origins, root or scratch_path(spark, "quantile-run"))
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quantile forecasts of the 24 hours after each meter's latest row, written to ``out`` and read back.
+
+    By default they go to a fresh folder of the checkpoint folder.
+    """
+    from heatcast.plans import quantile
+    from heatcast.session import scratch_path
+
+    models, origins = _trained(spark, data_dir, "residual", newest=True)
+    path = out or scratch_path(spark, "next-day")
+    quantile.predict(models, origins.where("latest")).where("base is not null").drop("model", "y").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def quantile_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested report of the residual model run: pooled and per-horizon metrics, top features, configuration."""
     from heatcast.plans import quantile
 
-    models = _trained(spark, data_dir, "residual")
-    return quantile.model_report(quantile.predict_test(models), quantile.importances(spark, models), "residual")
+    models, origins = _trained(spark, data_dir, "residual")
+    return quantile.model_report(quantile.predict_test(models, origins), quantile.importances(spark, models), "residual")
 
 
 def residual_vs_absolute_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -622,8 +655,8 @@ def residual_vs_absolute_comparison(spark: SparkSession, data_dir: str) -> DataF
     from heatcast.operators import metrics
     from heatcast.plans import quantile
 
-    both = quantile.predict_test(_trained(spark, data_dir, "residual")).unionByName(
-        quantile.predict_test(_trained(spark, data_dir, "level")))
+    both = quantile.predict_test(*_trained(spark, data_dir, "residual")).unionByName(
+        quantile.predict_test(*_trained(spark, data_dir, "level")))
     overall = metrics.forecast_accuracy(both, ["model"]).withColumn("meter_id", F.lit(None).cast("bigint"))
     per_meter = metrics.forecast_accuracy(both, ["model", "meter_id"])
     return per_meter.unionByName(overall).select("model", "meter_id", "n_rows", "mae", "rmse", "smape",

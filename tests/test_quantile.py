@@ -1,69 +1,105 @@
-"""Behaviour of the quantile booster and the model feature sets."""
+"""Quantile boosting and the model jobs built on it."""
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from heatcast.ml.quantile_boost import BoostParams, fit_quantile_booster, pinball
+from heatcast.plans import quantile
 from heatcast.plans.quantile import NON_FEATURES, feature_columns, features_for_horizon
-from heatcast.plans.training import TRAINING_COLUMNS
 
-FAST = BoostParams(n_rounds=8, learning_rate=0.3, patience=8, max_depth=4, checkpoint_every=4)
 
-
-def synthetic(spark, n, level_from, level_to, seed):
-    """x in [0, 1); base drifts from level_from to level_to; y = base + 10x + noise."""
-    df = spark.range(n).withColumn("x", F.rand(seed)).withColumn("noise", F.randn(seed + 1))
-    df = df.withColumn("base", F.lit(level_from) + (F.lit(level_to - level_from) * F.col("id") / F.lit(n)))
-    return df.withColumn("y", F.col("base") + F.lit(10.0) * F.col("x") + F.col("noise")).withColumn(
-        "row_key", F.col("id"))
-
-
-def test_pinball_loss_falls_and_interval_covers(spark):
-    train = synthetic(spark, 3000, 0.0, 0.0, 1)
-    val = synthetic(spark, 1000, 0.0, 0.0, 7)
-    lo = fit_quantile_booster(train, val, ["x"], "y", 0.1, FAST)
-    hi = fit_quantile_booster(train, val, ["x"], "y", 0.9, FAST)
-    losses = [l for _, l in hi.curve]
-    assert losses[-1] < losses[0]
-    test = synthetic(spark, 2000, 0.0, 0.0, 11)
-    pred = hi.predict_column(lo.predict_column(test, "p10"), "p90")
-    cov = pred.agg(F.avg(F.col("y").between(F.col("p10"), F.col("p90")).cast("double"))).first()[0]
-    assert 0.7 <= cov <= 0.9
-
-
-def _mae(d):
-    return d.agg(F.avg(F.abs(F.col("y") - F.col("p")))).first()[0]
-
-
-def test_residual_target_survives_level_drift(spark):
-    train = synthetic(spark, 3000, 0.0, 100.0, 3).withColumn("resid", F.col("y") - F.col("base"))
-    val = synthetic(spark, 500, 100.0, 120.0, 5).withColumn("resid", F.col("y") - F.col("base"))
-    test = synthetic(spark, 1000, 300.0, 320.0, 9)
-    resid = fit_quantile_booster(train, val, ["x", "base"], "resid", 0.5, FAST)
-    level = fit_quantile_booster(train, val, ["x", "base"], "y", 0.5, FAST)
-    r = resid.predict_column(test, "p").withColumn("p", F.col("p") + F.col("base"))
-    a = level.predict_column(test, "p")
-    assert _mae(r) < _mae(a) / 5
-
-
-def test_importances_sum_to_one(spark):
-    train = synthetic(spark, 2000, 0.0, 0.0, 1).withColumn("junk", F.lit(1.0))
-    b = fit_quantile_booster(train, train, ["x", "junk"], "y", 0.5, FAST)
-    imp = b.feature_importance()
-    assert sum(imp.values()) == pytest.approx(1.0)
-    assert imp["x"] > 0.9
-
-
-def test_feature_sets_by_horizon():
-    feats = feature_columns(TRAINING_COLUMNS)
-    assert len(feats) == 42
-    assert not set(feats) & set(NON_FEATURES)
-    assert [len(features_for_horizon(feats, h)) for h in (1, 2, 3, 24)] == [42, 41, 40, 40]
-    assert "heat_lag_1h" not in features_for_horizon(feats, 2) and "heat_lag_2h" in features_for_horizon(feats, 2)
-    assert "temp_lag_1h" in features_for_horizon(feats, 24)
-
-
-def test_pinball_definition(spark):
-    df = spark.createDataFrame([(10.0, 8.0), (10.0, 12.0)], "y double, p double")
-    vals = [r[0] for r in df.select(pinball(0.9, F.col("y"), F.col("p"))).collect()]
-    assert vals == pytest.approx([1.8, 0.2])
+def made_up_rows(n, seed=0):
+    """Noise that widens with the second feature; a missing first feature stands for a level of its own."""
+    random = np.random.default_rng(seed)
+    x = random.normal(size=(n, 5))
+    x[random.random(n) < 0.2, 0] = np.nan
+    y = np.where(np.isnan(x[:, 0]), 8.0, 3 * x[:, 0]) + random.normal(size=n) * (1 + x[:, 1] ** 2)
+    return x, y
+
+
+@pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
+def test_stops_early_and_covers_its_quantile(q):
+    (x, y), (xv, yv), (xt, yt) = (made_up_rows(2000, s) for s in range(3))
+    model = fit_quantile_booster(x, y, xv, yv, q, params=BoostParams(learning_rate=0.2, patience=10))
+    assert model.best_round < len(model.curve) < 500 and len(model.curve) == model.best_round + 10
+    assert model.curve[model.best_round - 1] == min(model.curve)
+    assert pinball(yv, model.predict(xv), q) == pytest.approx(min(model.curve), rel=1e-4)
+    assert pinball(yt, model.predict(xt), q) < 0.75 * pinball(yt, np.full(len(yt), np.quantile(y, q)), q)
+    assert abs((yt <= model.predict(xt)).mean() - q) < 0.08
+
+
+def test_missing_values_are_a_level_of_their_own():
+    x, y = made_up_rows(3000)
+    model = fit_quantile_booster(x, y, *made_up_rows(500, 1), 0.5)
+    assert model.predict(np.array([[np.nan, 0, 0, 0, 0]]))[0] == pytest.approx(8, abs=1.2)
+    assert model.predict(np.array([[0.0, 0, 0, 0, 0]]))[0] == pytest.approx(0, abs=1.2)
+
+
+def test_without_validation_rows_all_rounds_are_kept():
+    x, y = made_up_rows(200)
+    model = fit_quantile_booster(x, y, x[:0], y[:0], 0.5, np.array([1, 0, 0, 0, 0], bool), BoostParams(n_rounds=40))
+    assert len(model.trees) == 40 and model.curve == []
+    assert set(model.gains) == {0} and model.importance() == {0: 1.0}
+
+
+def test_tiny_and_constant_input():
+    model = fit_quantile_booster(np.full((3, 2), np.nan), np.ones(3), np.zeros((0, 2)), np.zeros(0), 0.9, params=BoostParams(n_rounds=3))
+    assert model.predict(np.zeros((2, 2))).tolist() == [1, 1]
+
+
+def test_features_drop_short_load_lags():
+    columns = [*NON_FEATURES, "heat_lag_1h", "heat_lag_2h", "heat_lag_24h", "temperature_2m"]
+    features = feature_columns(columns)
+    assert features == ["heat_lag_1h", "heat_lag_2h", "heat_lag_24h", "temperature_2m"]
+    assert [len(features_for_horizon(features, h)) for h in (1, 2, 3, 24)] == [4, 3, 2, 2]
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    """Two made-up meters whose load follows the temperature, with a column that is missing throughout."""
+    rows = spark.sql("""
+        SELECT m AS meter_id, timestamp'2022-11-01 00:00:00' + make_interval(0, 0, 0, 0, i) AS hour_start,
+               sin(i / 24 * 2 * pi()) * 10 + m * 50 + (i * 7919 % 13) / 13 AS heat_load,
+               cos(i / 24 * 2 * pi()) AS temperature_2m, CAST(NULL AS double) AS humidity
+        FROM (SELECT explode(sequence(0, 3600)) AS i), (SELECT explode(array(1L, 2L)) AS m)""")
+    lag = lambda k: f"lag(heat_load, {k}) OVER (PARTITION BY meter_id ORDER BY hour_start) AS heat_lag_{k}h"
+    table = rows.selectExpr("*", lag(1), lag(2), lag(24), """CASE WHEN hour_start < timestamp'2023-01-15' THEN 2022
+        WHEN hour_start < timestamp'2023-02-15' THEN 2023 ELSE 2024 END AS year""")
+    origins = quantile.model_origins(table).cache()
+    params = BoostParams(n_rounds=60, learning_rate=0.2, patience=5, max_depth=4)
+    return quantile.train_models(origins, feature_columns(table.columns), "residual", params), origins
+
+
+def test_forecasts_beat_the_base(spark, trained):
+    models, origins = trained
+    assert len(models.boosters) == 72
+    forecasts = quantile.predict(models, origins.where("complete and split = 'test'")).toPandas()
+    assert len(forecasts) == 24 * origins.where("complete and split = 'test'").count()
+    assert np.abs(forecasts.q50 - forecasts.y).mean() < 0.8 * np.abs(forecasts.base - forecasts.y).mean()
+    assert ((forecasts.y >= forecasts.q10) & (forecasts.y <= forecasts.q90)).mean() > 0.6
+
+
+def test_reports_of_a_run(spark, trained):
+    models, origins = trained
+    summary, curves = quantile.model_summary(spark, models), quantile.stopping_curves(spark, models)
+    assert summary.count() == 72 and summary.where("n_trees != best_round or best_round > stopped_round").isEmpty()
+    assert curves.count() == summary.groupBy().sum("stopped_round").first()[0]
+    shares = {r.feature: r.importance for r in quantile.importances(spark, models).collect()}
+    assert set(shares) == set(models.features) and shares["humidity"] == 0 and sum(shares.values()) > 0.9
+    assert [r.importance for r in quantile.top_features(quantile.importances(spark, models), 2).collect()] == sorted(shares.values())[:-3:-1]
+    by_hour = quantile.backtest_by_horizon(quantile.predict_test(models, origins))
+    assert by_hour.count() == 48 and by_hour.where("rmse < mae or coverage_pct > 100").isEmpty()
+
+
+def test_saved_run_is_read_back_and_replaced(spark, trained, tmp_path):
+    for _ in range(2):
+        rows = {r.artefact: r for r in quantile.save_run(*trained, str(tmp_path / "run")).collect()}
+    assert rows["report"].n_rows == 1 and rows["importances"].n_rows == len(trained[0].features)
+    assert rows["forecasts"].mae == pytest.approx(rows["report"].mae)
+    assert spark.read.parquet(str(tmp_path / "run/forecasts")).count() == rows["forecasts"].n_rows
+
+
+def test_nothing_to_learn_from(spark, trained):
+    models = quantile.train_models(trained[1].where("split = 'test'"), trained[0].features, "residual")
+    assert models.boosters == {} and quantile.predict_test(models, trained[1]).collect() == []
+    assert quantile.save_run(models, trained[1], "unused").collect() == []
