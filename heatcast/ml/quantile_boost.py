@@ -73,54 +73,75 @@ class Tree:
         return node
 
 
-def _grow(binned: np.ndarray, slope: np.ndarray, allowed: np.ndarray, params: BoostParams) -> tuple[Tree, np.ndarray, dict]:
-    """A tree for the slopes of the loss, the leaf of each row, and the gain of each feature used."""
+def _grow(binned: np.ndarray, above: np.ndarray, q: float, allowed: np.ndarray, params: BoostParams) -> tuple[Tree, dict]:
+    """A tree for the slopes of the pinball loss (-q for rows ``above`` their prediction, else 1 - q), and gains by feature.
+
+    Histograms count the rows of both kinds in every bin.  Of two siblings
+    only the smaller is counted; the other is what its parent has besides.
+    """
     n, features = binned.shape
     width = params.bins + 1
-    cells = binned + np.arange(features) * width
-    node = np.zeros(n, np.int64)
-    nodes = [[-1, 0, True, 0]]
-    gains: dict[int, float] = {}
-    score = lambda total, rows: np.maximum(np.abs(total) - params.l1, 0) ** 2 / (rows + params.l2)
-    active = [0]
-    for _ in range(params.max_depth):
-        place = np.full(len(nodes), -1)
-        place[active] = np.arange(len(active))
-        rows = np.flatnonzero(place[node] >= 0)
-        if not len(rows):
-            break
-        keys = (place[node[rows], None] * (features * width) + cells[rows]).ravel()
-        shape = (len(active), features, width)
-        size = len(active) * features * width
-        sums = np.bincount(keys, np.repeat(slope[rows], features), size).reshape(shape)
-        counts = np.bincount(keys, minlength=size).reshape(shape)
-        total, all_rows = sums[:, :1].sum(-1, keepdims=True), counts[:, :1].sum(-1, keepdims=True)
-        below, below_rows = sums[..., 1:].cumsum(-1), counts[..., 1:].cumsum(-1)
+    cells = (binned + np.arange(features) * width) * 2 + above[:, None]
+    size = features * width * 2
+
+    def histogram(rows: np.ndarray, place: np.ndarray, nodes: int) -> np.ndarray:
+        keys = (place[:, None] * size + cells[rows]).ravel()
+        return np.bincount(keys, minlength=nodes * size).reshape(nodes, features, width, 2)
+
+    def score(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(np.abs(total) - params.l1, 0) ** 2 / (rows + params.l2)
+
+    nodes, gains = [[-1, 0, True, 0]], {}
+    node, active = np.zeros(n, np.int64), np.zeros(1, np.int64)
+    counts = histogram(np.arange(n), node, 1)
+    for depth in range(params.max_depth):
+        rows_in = counts.sum(-1)
+        slopes = counts[..., 0] * (1 - q) - counts[..., 1] * q
+        total, all_rows = slopes[:, :1].sum(-1, keepdims=True), rows_in[:, :1].sum(-1, keepdims=True)
+        below, below_rows = slopes[..., 1:].cumsum(-1), rows_in[..., 1:].cumsum(-1)
+        each = np.arange(len(active))
         best, choice = np.full(len(active), 1e-9), np.zeros((len(active), 3), np.int64)
         for missing_left in (True, False):
-            left = below + sums[..., :1] * missing_left
-            left_rows = below_rows + counts[..., :1] * missing_left
+            left, left_rows = below + slopes[..., :1] * missing_left, below_rows + rows_in[..., :1] * missing_left
             gain = score(left, left_rows) + score(total - left, all_rows - left_rows) - score(total, all_rows)
             gain[(left_rows < params.min_rows) | (all_rows - left_rows < params.min_rows) | ~allowed[:, None]] = 0
-            flat = gain.reshape(len(active), -1)
-            top = flat.argmax(axis=1)
-            better = flat[np.arange(len(active)), top] > best
-            best[better] = flat[better, top[better]]
+            top = gain.reshape(len(active), -1).argmax(axis=1)
+            found = gain.reshape(len(active), -1)[each, top]
+            better = found > best
+            best[better] = found[better]
             choice[better] = np.stack([top // params.bins, top % params.bins + 1, np.full(len(top), missing_left)], 1)[better]
-        grown = []
-        for i, (feature, last, missing_left) in enumerate(choice.tolist()):
-            if last:
-                nodes[active[i]] = [feature, last, bool(missing_left), len(nodes)]
-                grown += [len(nodes), len(nodes) + 1]
-                nodes += [[-1, 0, True, 0], [-1, 0, True, 0]]
-                gains[feature] = gains.get(feature, 0.0) + float(best[i])
-        tree = _tree(nodes)
-        rows = rows[tree.feature[node[rows]] >= 0]
-        at = node[rows]
-        value = binned[rows, tree.feature[at]]
-        node[rows] = tree.left[at] + np.where(value == MISSING, ~tree.missing_left[at], value > tree.last_left[at])
-        active = grown
-    return _tree(nodes), node, gains
+        split = np.flatnonzero(choice[:, 1])
+        if not len(split):
+            break
+        first = len(nodes)
+        for i, pair in zip(split.tolist(), range(first, first + 2 * len(split), 2)):
+            feature, last, missing_left = choice[i].tolist()
+            nodes[active[i]] = [feature, last, bool(missing_left), pair]
+            gains[feature] = gains.get(feature, 0.0) + float(best[i])
+        nodes += [[-1, 0, True, 0] for _ in range(2 * len(split))]
+        at = np.full(len(nodes), -1)
+        at[active[split]] = split
+        rows = np.flatnonzero(at[node] >= 0)
+        chosen = choice[at[node[rows]]]
+        value = binned[rows, chosen[:, 0]]
+        pair_of = np.zeros(len(active), np.int64)
+        pair_of[split] = np.arange(len(split))
+        node[rows] = first + 2 * pair_of[at[node[rows]]] + np.where(value == MISSING, chosen[:, 2] == 0, value > chosen[:, 1])
+        if depth == params.max_depth - 1:
+            break
+        sizes = np.bincount(node[rows] - first, minlength=2 * len(split)).reshape(-1, 2)
+        smaller = sizes.argmin(axis=1)
+        child = node[rows] - first
+        counted = child % 2 == smaller[child // 2]
+        small = histogram(rows[counted], child[counted] // 2, len(split))
+        counts, parents = np.empty((2 * len(split), features, width, 2), np.int64), counts[split]
+        pairs = 2 * np.arange(len(split))
+        counts[pairs + smaller], counts[pairs + 1 - smaller] = small, parents - small
+        large_enough = np.flatnonzero(sizes.ravel() >= 2 * params.min_rows)
+        active, counts = first + large_enough, counts[large_enough]
+        if not len(active):
+            break
+    return _tree(nodes), gains
 
 
 def _tree(nodes: list) -> Tree:
@@ -186,10 +207,11 @@ def fit_quantile_booster(x: np.ndarray, y: np.ndarray, x_val: np.ndarray, y_val:
         rows = np.flatnonzero(random.random(len(y)) < params.row_share) if len(y) > 2 * params.min_rows else np.arange(len(y))
         allowed = np.zeros(x.shape[1], bool)
         allowed[random.choice(offered, max(1, round(len(offered) * params.feature_share)), replace=False)] = True
-        slope = np.where(y[rows] > now[rows], -q, 1 - q)
-        tree, leaf, gain = _grow(binned[rows], slope, allowed, params)
-        tree.value = (params.learning_rate * _leaf_quantiles(leaf, y[rows] - now[rows], q, len(tree.left))).astype(np.float32)
-        now += tree.value[tree.leaves(binned)]
+        tree, gain = _grow(binned[rows], y[rows] > now[rows], q, allowed, params)
+        leaf = tree.leaves(binned)
+        moves = _leaf_quantiles(leaf[rows], y[rows] - now[rows], q, len(tree.left))
+        tree.value = (params.learning_rate * moves).astype(np.float32)
+        now += tree.value[leaf]
         model.trees.append(tree)
         gains.append(gain)
         if len(y_val):
