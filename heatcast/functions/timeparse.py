@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from heatcast import LOCAL_TZ
 
 # ISO-8601 date-time with seconds, an optional fraction and a Z or +-HH:MM offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
+_LONGEST = len("2024-01-01T00:00:00.123456+00:00")
 MICROS_PER_HOUR = 3_600_000_000
 
 def _epoch_ntz() -> Column:
@@ -30,7 +31,9 @@ def parse_iso_instant(text: Column) -> Column:
     (about twice as fast as a pattern-driven parser) and returns NULL for
     impossible dates such as month 13.
     """
-    return F.when(F.coalesce(text.rlike(ISO_INSTANT), F.lit(False)), text.try_cast("timestamp"))
+    # Digits after the sixth of a fraction are below the precision of a timestamp.
+    short = F.when(F.length(text) > _LONGEST, F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")).otherwise(text)
+    return F.when(F.coalesce(text.rlike(ISO_INSTANT), F.lit(False)), short.try_cast("timestamp"))
 
 
 def written_offset_minutes(text: Column) -> Column:

@@ -22,7 +22,7 @@ from heatcast.operators.windows import LOAD_LAGS, add_lags, add_rolling_stats, f
 from heatcast.plans import load
 from heatcast.session import prepare_session
 from heatcast.sources import readings
-from heatcast.sources.tables import read_table
+from heatcast.sources.tables import read_table, table_path
 
 KEYS = ["meter_id"]
 
@@ -209,10 +209,10 @@ def naive_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- weather ------------------------------------------------------------------------------------------------------
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from heatcast.sources.weather import station_hours
+    from heatcast.sources.weather import read_weather_payloads, station_hours
 
     prepare_session(spark)
-    return station_hours(read_table(spark, data_dir, "weather_payloads"))
+    return station_hours(read_weather_payloads(spark, table_path(data_dir, "weather_payloads")))
 
 
 def _regional(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heatcast import LOCAL_TZ
 from heatcast.functions.calendar import calendar_columns, date_label, month_day_label, year_month_label
 from heatcast.functions.timeparse import local_wall_clock
+from heatcast.operators.resample import exact_mean
 from heatcast.operators.summaries import monthly_rollup
 from heatcast.operators.windows import LOAD_LAGS, lag_columns, rolling_mean, rolling_std, series_window
 from heatcast.functions.numeric import round_half_even
@@ -34,17 +35,6 @@ def hourly_load(raw_readings: DataFrame) -> DataFrame:
         exact_mean("load").alias("heat_load"), F.count(F.lit(1)).alias("n_readings"))
 
 
-def exact_mean(col: str):
-    """Mean computed in decimal arithmetic, then converted once to double.
-
-    Readings are short decimals, so their sum is exact in DECIMAL and the
-    mean is independent of summation order; a mean lying exactly on a
-    rounding tie (such as 812.35325 at 4 decimals) then rounds half to even
-    as the decimal value says, instead of by floating-point noise.
-    """
-    return F.avg(F.col(col).cast("decimal(30,10)")).cast("double")
-
-
 def add_local_calendar(df: DataFrame, time_col: str = "hour_start", tz: str = LOCAL_TZ, labels: bool = True,
                        extra_labels: bool = False) -> DataFrame:
     """Local year, month, hour, Monday-based weekday and ``year_month`` of an instant column."""

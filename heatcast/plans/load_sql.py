@@ -158,24 +158,22 @@ READING_QUALITY_REPORT_SQL = "WITH " + CLEAN_READINGS + r""",
 per_meter AS (SELECT meter_id, count(*) AS n_rows, count(DISTINCT reading_id) AS n_distinct FROM meter_readings GROUP BY meter_id),
 dist AS (
   SELECT * FROM parsed
-  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY meter_id, reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
 ),
 fate AS (
-  SELECT d.meter_id, d.reading_time, d.load, c.reading_id IS NOT NULL AS is_winner
-  FROM dist d LEFT JOIN clean c ON d.meter_id = c.meter_id AND d.reading_id = c.reading_id
+  SELECT meter_id, count_if(reading_time IS NULL) AS n_bad_time,
+    count_if(reading_time IS NOT NULL AND load IS NULL) AS n_bad_value,
+    count_if(reading_time IS NOT NULL AND load IS NOT NULL) AS n_valid,
+    count(DISTINCT CASE WHEN load IS NOT NULL THEN reading_time END) AS n_clean
+  FROM dist GROUP BY meter_id
 )
-SELECT p.meter_id, p.n_rows, p.n_rows - p.n_distinct AS n_repeats,
-  coalesce(count_if(f.reading_time IS NULL), 0) AS n_bad_time,
-  coalesce(count_if(f.reading_time IS NOT NULL AND f.load IS NULL), 0) AS n_bad_value,
-  coalesce(count_if(f.reading_time IS NOT NULL AND f.load IS NOT NULL AND NOT f.is_winner), 0) AS n_superseded,
-  coalesce(count_if(f.is_winner), 0) AS n_clean
-FROM per_meter p LEFT JOIN fate f USING (meter_id)
-GROUP BY p.meter_id, p.n_rows, p.n_distinct"""
+SELECT meter_id, n_rows, n_rows - n_distinct AS n_repeats, n_bad_time, n_bad_value, n_valid - n_clean AS n_superseded, n_clean
+FROM per_meter JOIN fate USING (meter_id)"""
 
 LATE_READING_AUDIT_SQL = "WITH " + PARSED_READINGS + r""",
 dist AS (
   SELECT * FROM parsed
-  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY meter_id, reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
 ),
 v AS (
   SELECT meter_id, strftime(timezone('Europe/Helsinki', reading_time), '%Y-%m') AS year_month,

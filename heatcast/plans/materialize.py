@@ -35,7 +35,7 @@ from heatcast.operators import baselines, summaries, targets
 from heatcast.plans import load
 from heatcast.session import prepare_session
 from heatcast.sources import readings
-from heatcast.sources.tables import read_table
+from heatcast.sources.tables import read_table, table_path
 
 log = logging.getLogger("heatcast.materialize")
 
@@ -97,10 +97,10 @@ def write_hourly_tables(spark: SparkSession, data_dir: str, out_dir: str, tz: st
 def write_weather_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Station hours (latest fetch wins) and the regional weather feature table built from them."""
     from heatcast.operators.weather import station_mean, weather_features
-    from heatcast.sources.weather import station_hours
+    from heatcast.sources.weather import read_weather_payloads, station_hours
 
     paths = {"station_weather": _path(out_dir, "weather/stations"), "weather_features": _path(out_dir, "weather/features")}
-    sinks.write_table(station_hours(read_table(spark, data_dir, "weather_payloads")), paths["station_weather"])
+    sinks.write_table(station_hours(read_weather_payloads(spark, table_path(data_dir, "weather_payloads"))), paths["station_weather"])
     stations = _written(spark, paths["station_weather"], "station_weather")
     sinks.write_table(weather_features(station_mean(stations)), paths["weather_features"])
     _written(spark, paths["weather_features"], "weather_features")

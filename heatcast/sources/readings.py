@@ -38,15 +38,12 @@ def classify_readings(raw: DataFrame) -> DataFrame:
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
-    """One row per ``reading_id``: repeats of a reading collapse to its latest arrival."""
-    order = F.struct(F.col("received_at"), F.col("start_time"), F.col("value"))
-    payload = F.struct(*[F.col(c) for c in raw.columns if c != "reading_id"])
-    return (
-        raw.groupBy("reading_id")
-        .agg(F.max_by(payload, order).alias("r"))
-        .select("reading_id", "r.*")
-        .select(*raw.columns)
-    )
+    """One row per meter and ``reading_id``, the latest arrival, with the number of its copies (``n_copies``)."""
+    order = F.struct("received_at", "start_time", "value")
+    others = [c for c in raw.columns if c not in ("meter_id", "reading_id")]
+    return (raw.groupBy("meter_id", "reading_id")
+            .agg(F.max_by(F.struct(*others), order).alias("r"), F.count("*").alias("n_copies"))
+            .select("meter_id", "reading_id", "r.*", "n_copies"))
 
 
 def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
@@ -127,24 +124,17 @@ def reading_quality_report(raw: DataFrame) -> DataFrame:
     Distinct readings split into bad time, bad value, superseded corrections
     and clean winners, which together add up to the distinct count.
     """
-    per_meter_rows = raw.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("reading_id").alias("n_distinct")
-    )
-    distinct = classify_readings(distinct_readings(raw))
-    winners = clean_readings(raw).select("meter_id", "reading_id").withColumn("is_winner", F.lit(True))
-    fate = distinct.join(winners, ["meter_id", "reading_id"], "left")
-    counts = fate.groupBy("meter_id").agg(
-        F.count_if(F.col("reject_reason") == REASON_BAD_TIME).alias("n_bad_time"),
-        F.count_if(F.col("reject_reason") == REASON_BAD_VALUE).alias("n_bad_value"),
-        F.count_if(F.col("reject_reason").isNull() & F.col("is_winner").isNull()).alias("n_superseded"),
-        F.count_if(F.col("is_winner").isNotNull()).alias("n_clean"),
-    )
-    return per_meter_rows.join(counts, "meter_id", "left").select(
-        "meter_id",
-        "n_rows",
-        (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_bad_time", "n_bad_value", "n_superseded", "n_clean")],
-    )
+    readings = classify_readings(distinct_readings(raw))
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    instants = readings.groupBy("meter_id", "reading_time").agg(
+        F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"),
+        count(F.col("reject_reason") == REASON_BAD_TIME, "n_bad_time"),
+        count(F.col("reject_reason") == REASON_BAD_VALUE, "n_bad_value"), count(F.col("reject_reason").isNull(), "n_valid"))
+    clean = F.count_if(F.col("n_valid") > 0)  # one winner per instant
+    return instants.groupBy("meter_id").agg(
+        F.sum("n_rows").alias("n_rows"), (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeats"),
+        F.sum("n_bad_time").alias("n_bad_time"), F.sum("n_bad_value").alias("n_bad_value"),
+        (F.sum("n_valid") - clean).alias("n_superseded"), clean.alias("n_clean"))
 
 
 def late_reading_audit(raw: DataFrame, tz: str, late_after_hours: float = 24.0) -> DataFrame:

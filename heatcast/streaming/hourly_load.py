@@ -43,9 +43,14 @@ def _period(col: str, period: str) -> F.Column:
 
 
 class HourlyLoadStore:
-    """A folder holding ``state/`` (clean readings), ``hourly/`` and ``_commits/``."""
+    """A folder holding ``state/`` (clean readings), ``hourly/`` and ``_commits/``.
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month", buckets: int = 1):
+    A merge rewrites whole slices: a ``period`` (``month`` or ``day``) of one of
+    ``buckets`` groups of meters, each by a task of its own.  Stores of many
+    meters want more buckets; feeds that mostly touch the last days want days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "month", buckets: int = 16):
         self.spark = spark
         self.period = period
         self.buckets = buckets
@@ -53,7 +58,6 @@ class HourlyLoadStore:
         self.state_path = f"{self.root}/state"
         self.hourly_path = f"{self.root}/hourly"
         self.commits_path = f"{self.root}/_commits"
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         checkpoint_dir(spark)
 
     # -- commit log --------------------------------------------------------------------------------------------
@@ -107,29 +111,42 @@ class HourlyLoadStore:
 
     def _write(self, df: DataFrame, path: str) -> None:
         """Replace exactly the slices present in ``df``, one file per slice."""
-        df.repartition("day", "bucket").write.mode("overwrite").partitionBy("day", "bucket").parquet(path)
+        df.repartition("day", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "bucket").parquet(path)
 
     # -- merge -------------------------------------------------------------------------------------------------
-    def merge(self, raw_batch: DataFrame, batch_id: str, info: dict | None = None) -> bool:
-        """Merge one batch of raw readings; returns False when the batch was already committed."""
-        if batch_id in self.committed():
+    def merge(self, raw_batch: DataFrame, batch_id: str | None = None, info: dict | None = None) -> bool:
+        """Merge one batch of raw readings; returns False when the batch was already committed.
+
+        Without a ``batch_id`` the batch is named by a digest of its rows, so a
+        replayed batch is recognised and new data never is mistaken for it,
+        whichever stream or run it comes from.
+        """
+        batch_id = batch_id or _digest(raw_batch)
+        if self._exists(f"{self.commits_path}/{batch_id}.json"):
             return False
         candidates = self._slice(clean_readings(raw_batch), "reading_time")
         slices = candidates.select("day", "bucket").distinct()
         if self._exists(self.state_path):
-            stored = self.state().join(F.broadcast(slices), ["day", "bucket"], "left_semi")
+            stored = self.state().join(slices, ["day", "bucket"], "left_semi")
             merged = clean_readings_union(stored, candidates)
         else:
             merged = candidates
         merged = merged.checkpoint(eager=True)
         self._write(merged, self.state_path)
-        touched = self.state().join(F.broadcast(merged.select("day", "bucket").distinct()), ["day", "bucket"], "left_semi")
+        touched = self.state().join(merged.select("day", "bucket").distinct(), ["day", "bucket"], "left_semi")
         hourly = self._slice(hourly_mean(touched, ["meter_id"]), "hour_start")
         self._write(hourly.select(*HOURLY_COLUMNS, "day", "bucket"), self.hourly_path)
         self._record(batch_id, info or {})
         return True
 
 
+def _digest(batch: DataFrame) -> str:
+    columns = sorted(batch.columns)
+    count, mixed, total = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns)),
+                                    F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)"))).first()
+    return f"rows-{count}-{(mixed or 0) % 2**64:016x}-{int(total or 0) % 2**64:016x}"
+
+
 def clean_readings_union(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Winner per meter and instant over stored winners and new candidates (latest arrival wins)."""
     cols = [*STATE_COLUMNS, "day", "bucket"]
@@ -140,21 +157,22 @@ def clean_readings_union(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         "meter_id", "reading_time", "w.load", "w.reading_id", "w.received_at", "w.day", "w.bucket")
 
 
-def incremental_hourly_load(spark: SparkSession, raw: DataFrame, cutoff, root: str) -> DataFrame:
+def incremental_hourly_load(spark: SparkSession, raw: DataFrame, cutoff, root: str, period: str = "month",
+                            buckets: int = 16) -> DataFrame:
     """Build the hourly table from readings received before ``cutoff``, then merge the rest.
 
     The result equals the hourly mean over all readings for any cutoff.
     """
-    store = HourlyLoadStore(spark, root)
+    store = HourlyLoadStore(spark, root, period, buckets)
     before = raw.where(F.col("received_at") < F.lit(cutoff))
     after = raw.where(F.col("received_at") >= F.lit(cutoff))
-    store.merge(before, "initial", {"cutoff": str(cutoff), "part": "before"})
-    store.merge(after, f"cutoff-{str(cutoff).replace(' ', 'T').replace(':', '')}", {"cutoff": str(cutoff), "part": "after"})
+    store.merge(before, info={"cutoff": str(cutoff), "part": "before"})
+    store.merge(after, info={"cutoff": str(cutoff), "part": "after"})
     return store.hourly()
 
 
 def run_hourly_load_stream(spark: SparkSession, feed_dir: str, schema, root: str, checkpoint: str,
-                           files_per_trigger: int = 1) -> HourlyLoadStore:
+                           files_per_trigger: int = 1, period: str = "month", buckets: int = 16) -> HourlyLoadStore:
     """Process every reading file that has landed in ``feed_dir`` and stop.
 
     Files are taken in arrival order, ``files_per_trigger`` per micro-batch;
@@ -162,11 +180,11 @@ def run_hourly_load_stream(spark: SparkSession, feed_dir: str, schema, root: str
     records which files were processed, so a restart resumes without
     double counting, and the store's commit log makes a replayed batch a no-op.
     """
-    store = HourlyLoadStore(spark, root)
+    store = HourlyLoadStore(spark, root, period, buckets)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, f"epoch-{epoch_id:08d}", {"epoch": epoch_id})
+        store.merge(batch, info={"epoch": epoch_id})
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)

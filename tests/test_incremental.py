@@ -6,7 +6,8 @@ import pytest
 
 from heatcast.plans import load
 from heatcast.session import scratch_path
-from heatcast.streaming.hourly_load import HourlyLoadStore, incremental_hourly_load
+from heatcast.sources.readings import reading_quality_report
+from heatcast.streaming.hourly_load import HourlyLoadStore, incremental_hourly_load, run_hourly_load_stream
 from tests.oracle import differences
 
 RAW = "reading_id bigint, meter_id bigint, start_time string, value string, received_at timestamp"
@@ -49,3 +50,27 @@ def test_rerunning_a_batch_changes_nothing(spark, raw):
     after = store.hourly().toPandas()
     assert differences(after, before, ["meter_id", "hour_start"]) == []
     assert set(store.committed()) == {"b1", "b1-replayed-under-new-id"}
+
+
+def test_second_stream_on_a_store_loses_nothing(spark, raw, tmp_path):
+    root, landing = scratch_path(spark, "test-two-streams"), str(tmp_path / "landing")
+    early = raw.where("reading_id <= 3")
+    for number, part in enumerate([early, raw.where("reading_id > 3")]):
+        part.coalesce(1).write.parquet(f"{landing}{number}/a")
+        store = run_hourly_load_stream(spark, f"{landing}{number}/*", RAW, root, str(tmp_path / f"checkpoint{number}"))
+    full = load.hourly_load(raw)
+    assert store.hourly().exceptAll(full).isEmpty() and full.exceptAll(store.hourly()).isEmpty()
+
+
+def test_very_long_numbers_are_averaged(spark):
+    rows = [(1, 1, "2024-01-01T00:00:00Z", "9" * 30, t(1)), (2, 1, "2024-01-01T01:00:00.1234567890123Z", "0.1", t(1)),
+            (3, 1, "2024-01-01T01:10:00Z", "0.2", t(1))]
+    got = {r.hour_start.hour: r.heat_load for r in load.hourly_load(spark.createDataFrame(rows, RAW)).collect()}
+    assert got == {0: 1e30, 1: 0.15}
+
+
+def test_quality_counts_add_up_when_meters_share_ids(spark, raw):
+    shared = raw.union(raw.selectExpr("reading_id", "meter_id + 1", "start_time", "value", "received_at"))
+    for r in reading_quality_report(shared).collect():
+        distinct = shared.where(f"meter_id = {r.meter_id}").select("reading_id").distinct().count()
+        assert r.n_bad_time + r.n_bad_value + r.n_superseded + r.n_clean == distinct == r.n_rows - r.n_repeats
