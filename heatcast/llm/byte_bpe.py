@@ -213,14 +213,17 @@ def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
 def encode_text(text: Column | str, definition: str) -> Column:
     """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
 
+    def of_batch(batch: pa.Array, model: Encoder) -> pa.Array:
+        parts = []
+        for texts in runs(batch):
+            ids, counts = model.encode(texts)
+            parts.append(binary_array(ids.astype("<u4", copy=False), counts * 4))
+        return _joined(parts, pa.binary())
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder(definition)
         for batch in batches:
-            parts = []
-            for texts in runs(batch):
-                ids, counts = model.encode(texts)
-                parts.append(binary_array(ids.astype("<u4"), counts * 4))
-            yield _joined(parts, pa.binary())
+            yield of_batch(batch, model)
 
     return F.arrow_udf(run, "binary")(text)
 
@@ -232,15 +235,18 @@ def decode_ids(ids: Column | str, definition: str) -> Column:
     character.  :func:`decode_text` joins such halves or marks what is left over.
     """
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def of_batch(batch: pa.Array) -> pa.Array:
         data, starts, lengths = token_bytes(definition)
+        parts = []
+        for values in runs(batch, b""):
+            which = np.frombuffer(b"".join(values), "<u4")
+            sizes = segment_sums(lengths[which], np.array([len(v) // 4 for v in values], np.int64))
+            parts.append(binary_array(gather(data, starts, lengths, which), sizes))
+        return _joined(parts, pa.binary())
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = []
-            for values in runs(batch, b""):
-                which = np.frombuffer(b"".join(values), "<u4")
-                sizes = segment_sums(lengths[which], np.array([len(v) // 4 for v in values], np.int64))
-                parts.append(binary_array(gather(data, starts, lengths, which), sizes))
-            yield _joined(parts, pa.binary())
+            yield of_batch(batch)
 
     return F.arrow_udf(run, "binary")(ids)
 
