@@ -31,7 +31,7 @@ _CLASS_OF_BYTE = np.array([
 _KINDS = len(_CLASSES) - 1
 
 _WORD = re.compile("[^ \t-\r]+")
-_KEPT_WORDS = 100_000
+_HELD_WORDS = 100_000
 
 
 def _classes(text: str) -> np.ndarray:
@@ -41,11 +41,18 @@ def _classes(text: str) -> np.ndarray:
 def learn_references(df: DataFrame, text_col: str = "text", lang_col: str = "lang", words: int = 100) -> dict[str, dict]:
     """Usual mix of character classes and of the ``words`` commonest words of each language.
 
-    All documents count.  A task that holds very many different words drops
-    the rarest, which can't be among the commonest.  Rows without a language
-    are left out.  The result is as small as the number of languages.
+    All words of all documents count.  A task hands on its counts whenever it
+    holds ``_HELD_WORDS`` different words, so its memory stays bounded.  Rows
+    without a language are left out.  The result is as small as the number of
+    languages.
     """
 
+    def counted(rows: list[tuple[str, str, str, int]]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          names=["lang", "kind", "item", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
         found: dict[str, Counter] = {}
@@ -58,15 +65,12 @@ def learn_references(df: DataFrame, text_col: str = "text", lang_col: str = "lan
                 totals[name] += len(split)
                 counts = found.setdefault(name, Counter())
                 counts.update(split)
-                if len(counts) > 2 * _KEPT_WORDS:
-                    found[name] = Counter(dict(counts.most_common(_KEPT_WORDS)))
+                if len(counts) > _HELD_WORDS:
+                    yield counted([(name, "word", w, n) for w, n in found.pop(name).items()])
         rows = [(name, "class", str(i), int(n)) for name, mix in classes.items() for i, n in enumerate(mix)]
-        rows += [(name, "word", w, n) for name, counts in found.items() for w, n in counts.most_common(20 * words)]
+        rows += [(name, "word", w, n) for name, counts in found.items() for w, n in counts.items()]
         rows += [(name, "words", "", n) for name, n in totals.items()]
-        columns = zip(*rows) if rows else [[]] * 4
-        kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["lang", "kind", "item", "n"])
+        yield counted(rows)
 
     totals = (df.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), text_col)
               .mapInArrow(count, "lang string, kind string, item string, n long")
