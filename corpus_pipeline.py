@@ -35,10 +35,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first.distinct(), docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    A document is known by its id and text together, so that different texts
+    with one id, or without an id, are judged each on its own.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("said"))
+    keyed = docs.withColumn(_FOUND, own)
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col=_FOUND)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(_FOUND)).distinct()
+    return keyed.join(first, _FOUND, "left_semi").dropDuplicates([_FOUND]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_empty_table_passes_through(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_different_texts_with_one_id_or_none_stay(spark):
+    rng = random.Random(4)
+    a, b, c, d = (prose(rng, "xa", 80) for _ in range(4))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (9, None), (10, "")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, None)], key=str)
