@@ -31,6 +31,16 @@ def seasonal_naive_forecast(origins: DataFrame, keys: list[str], season: int = S
     return long.select(*keys, "origin", "h", "y", F.col(f"lag_{season}").alias("forecast"))
 
 
+def naive_forecasts(origins: DataFrame, keys: list[str], base: GradedBase = GradedBase(), season: int = SEASON,
+                    split: str = "test") -> DataFrame:
+    """Both naive forecasts as rows of one long table, by ``model``, from one pass over the origins."""
+    lags = [f"lag_{k}" for k in sorted({*base.lags(), season})]
+    long = explode_horizons(_test_origins(origins, split), [*keys, "origin", *lags])
+    both = F.array(F.struct(F.lit("persistence").alias("model"), base.column(F.col("h")).alias("forecast")),
+                   F.struct(F.lit("seasonal_naive").alias("model"), F.col(f"lag_{season}").alias("forecast")))
+    return long.select(*keys, "origin", "h", "y", F.inline(both))
+
+
 def naive_error_sums(origins: DataFrame, keys: list[str], horizon: int = HORIZON, base: GradedBase = GradedBase(),
                      season: int = SEASON, split: str = "test") -> DataFrame:
     """Per series: origin count and, per horizon, the MAE of both naive forecasts.

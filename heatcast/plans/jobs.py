@@ -36,7 +36,8 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.hourly_load(_raw(spark, data_dir))
 
 
-def _origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly row as an origin with its base lags and next 24 loads."""
     return targets.build_origins(_hourly(spark, data_dir), KEYS)
 
 
@@ -161,12 +162,12 @@ def fill_forward_backward_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 24 hourly loads of every origin row."""
-    return targets.explode_horizons(_origins(spark, data_dir), ["meter_id", "origin"])
+    return targets.explode_horizons(hourly_origins(spark, data_dir), ["meter_id", "origin"])
 
 
 def complete_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origins with all 24 targets and lags 1, 2 and 24 present, with their split."""
-    return targets.complete_origins(_origins(spark, data_dir), KEYS)
+    return targets.complete_origins(hourly_origins(spark, data_dir), KEYS)
 
 
 def split_by_period(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
@@ -177,32 +178,32 @@ def split_by_period(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> D
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete origins per meter and split."""
-    return summaries.split_counts(_origins(spark, data_dir), KEYS)
+    return summaries.split_counts(hourly_origins(spark, data_dir), KEYS)
 
 
 def residual_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete origins by horizon with graded base and residual."""
-    return targets.residual_targets(_origins(spark, data_dir), KEYS)
+    return targets.residual_targets(hourly_origins(spark, data_dir), KEYS)
 
 
 def persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded-base forecast of each complete test origin and horizon."""
-    return baselines.persistence_forecast(_origins(spark, data_dir), KEYS)
+    return baselines.persistence_forecast(hourly_origins(spark, data_dir), KEYS)
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag-24 forecast of each complete test origin, flat over horizons."""
-    return baselines.seasonal_naive_forecast(_origins(spark, data_dir), KEYS)
+    return baselines.seasonal_naive_forecast(hourly_origins(spark, data_dir), KEYS)
 
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and horizon: origin count and MAE of persistence and seasonal naive on the test year."""
-    return baselines.naive_backtest(_origins(spark, data_dir), KEYS)
+    return baselines.naive_backtest(hourly_origins(spark, data_dir), KEYS)
 
 
 def naive_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested naive-backtest report per meter."""
-    sums = baselines.naive_error_sums(_origins(spark, data_dir), KEYS)
+    sums = baselines.naive_error_sums(hourly_origins(spark, data_dir), KEYS)
     return baselines.naive_backtest_report(sums, KEYS)
 
 
@@ -360,7 +361,7 @@ def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- outside forecasts and metrics -----------------------------------------------------------------------------------
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outside_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside model forecasts, identical rows counted once."""
     prepare_session(spark)
     return read_table(spark, data_dir, "model_forecasts").distinct()
@@ -370,21 +371,21 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled MAE, RMSE, MAPE, sMAPE, interval coverage and width per outside model."""
     from heatcast.operators import metrics
 
-    return metrics.forecast_accuracy(_forecasts(spark, data_dir), ["model"])
+    return metrics.forecast_accuracy(outside_forecasts(spark, data_dir), ["model"])
 
 
 def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and RMSE per outside model, meter and horizon."""
     from heatcast.operators import metrics
 
-    return metrics.errors_by_horizon(_forecasts(spark, data_dir), ["model", "meter_id"])
+    return metrics.errors_by_horizon(outside_forecasts(spark, data_dir), ["model", "meter_id"])
 
 
 def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and meter: scored origins, mean of per-horizon MAEs, MAE at h=1 and h=2."""
     from heatcast.operators import metrics
 
-    return metrics.horizon_summary(_forecasts(spark, data_dir), ["model", "meter_id"])
+    return metrics.horizon_summary(outside_forecasts(spark, data_dir), ["model", "meter_id"])
 
 
 def compare_models_by_horizon(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
@@ -395,7 +396,7 @@ def compare_models_by_horizon(spark: SparkSession, data_dir: str, models: list[s
     """
     from heatcast.operators import metrics
 
-    forecasts = _forecasts(spark, data_dir)
+    forecasts = outside_forecasts(spark, data_dir)
     if models is None:
         models = sorted(r[0] for r in forecasts.select("model").distinct().collect())
     return metrics.compare_models_by_horizon(forecasts, models)
@@ -405,38 +406,34 @@ def calibration_report(spark: SparkSession, data_dir: str, nominal: float = 80.0
     """Each model's 80% interval coverage against its nominal level."""
     from heatcast.operators import metrics
 
-    return metrics.calibration_report(_forecasts(spark, data_dir), nominal)
+    return metrics.calibration_report(outside_forecasts(spark, data_dir), nominal)
 
 
 def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, sMAPE and coverage of every outside model and of both naive forecasts."""
     from heatcast.operators import metrics
 
-    origins = _origins(spark, data_dir)
-    naive = (
-        baselines.persistence_forecast(origins, KEYS).withColumn("model", F.lit("persistence"))
-        .unionByName(baselines.seasonal_naive_forecast(origins, KEYS).withColumn("model", F.lit("seasonal_naive")))
-    )
-    return metrics.model_scoreboard(_forecasts(spark, data_dir), naive)
+    naive = baselines.naive_forecasts(hourly_origins(spark, data_dir), KEYS)
+    return metrics.model_scoreboard(outside_forecasts(spark, data_dir), naive)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute error per model and horizon."""
     from heatcast.operators import metrics
 
-    return metrics.approx_error_quantiles(_forecasts(spark, data_dir), ["model", "h"])
+    return metrics.approx_error_quantiles(outside_forecasts(spark, data_dir), ["model", "h"])
 
 
 def write_forecasts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside forecasts as stored: distinct rows, crossed quantiles and NULL actuals kept."""
-    return _forecasts(spark, data_dir)
+    return outside_forecasts(spark, data_dir)
 
 
 def restore_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual-model quantiles turned back into levels by adding the origin's graded base."""
     base = targets.GradedBase()
-    forecasts = _forecasts(spark, data_dir).where(F.col("model").endswith("_resid"))
-    lags = _origins(spark, data_dir).select("meter_id", "origin", *[f"lag_{k}" for k in base.lags()])
+    forecasts = outside_forecasts(spark, data_dir).where(F.col("model").endswith("_resid"))
+    lags = hourly_origins(spark, data_dir).select("meter_id", "origin", *[f"lag_{k}" for k in base.lags()])
     joined = forecasts.join(lags, ["meter_id", "origin"], "inner").withColumn("base", base.column(F.col("h")))
     restored = targets.restore_level(joined)
     return restored.select("model", "meter_id", "origin", "h", "base", "level_q10", "level_q50", "level_q90")

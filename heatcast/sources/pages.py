@@ -49,22 +49,28 @@ def page_status(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_doc")
 
 
-def page_readings(pages: DataFrame) -> DataFrame:
-    """One typed reading per good element of every page, repeats kept.
+def page_readings(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed reading per good element of every page, repeats kept; ``keep`` names page columns to carry along.
 
     Pages are not filtered on their status first: a NULL or empty list
     explodes to no rows anyway, and a filter on the parsed body would make
     Spark parse every page twice.
     """
-    elems = pages.select("page_id", "meter_id", F.posexplode(page_data(F.col("body"))).alias("pos", "e"))
+    elems = pages.select("page_id", "meter_id", *keep, F.posexplode(page_data(F.col("body"))).alias("pos", "e"))
     out = elems.select(
         "page_id", "meter_id", (F.col("pos") + 1).cast("int").alias("pos"),
         parse_iso_instant(F.col("e.startTime")).alias("reading_time"),
-        element_number(F.col("e.value")).alias("load"),
+        element_number(F.col("e.value")).alias("load"), *keep,
     )
     return out.where(F.col("reading_time").isNotNull() & F.col("load").isNotNull() & ~F.isnan("load"))
 
 
+def latest_page_readings(pages: DataFrame) -> DataFrame:
+    """One reading per meter and instant: of several pages that hold it, the one fetched last."""
+    order = F.struct("fetched_at", "page_id", "pos", "load")
+    return page_readings(pages, keep=("fetched_at",)).groupBy("meter_id", "reading_time").agg(F.max_by("load", order).alias("load"))
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages that yield no rows, with ``page_id`` and the reason.
 

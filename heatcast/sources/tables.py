@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -33,9 +35,14 @@ def read_csv_table(spark: SparkSession, path: str, schema, timestamp_format: str
     The schema is given, never inferred, so the scan needs no extra pass over
     the data and types do not depend on the rows sampled.  Timestamps are read
     in the session time zone unless the text carries an offset;
-    ``timestamp_format`` overrides Spark's ISO-8601 default.
+    ``timestamp_format`` overrides Spark's ISO-8601 default.  Quotes in text
+    are doubled, and quoted text may hold line breaks.  An empty cell is NULL,
+    a quoted empty one is empty text.
     """
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    # Spark reads an empty cell as this value, then as NULL; no text is equal to it.
+    missing = uuid.uuid4().hex
+    reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
+              .option("multiLine", True).option("nullValue", missing))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     return reader.csv(path)
