@@ -47,11 +47,10 @@ def learn_references(df: DataFrame, text_col: str = "text", lang_col: str = "lan
     languages.
     """
 
-    def counted(rows: list[tuple[str, str, str, int]]) -> pa.RecordBatch:
-        columns = zip(*rows) if rows else [[]] * 4
-        kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          names=["lang", "kind", "item", "n"])
+    def counted(lang: str, kind: str, counts: dict[str, int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(counts)), pa.repeat(kind, len(counts)), pa.array(counts.keys(), pa.string()),
+             pa.array(counts.values(), pa.int64())], names=["lang", "kind", "item", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
@@ -66,11 +65,11 @@ def learn_references(df: DataFrame, text_col: str = "text", lang_col: str = "lan
                 counts = found.setdefault(name, Counter())
                 counts.update(split)
                 if len(counts) > _HELD_WORDS:
-                    yield counted([(name, "word", w, n) for w, n in found.pop(name).items()])
-        rows = [(name, "class", str(i), int(n)) for name, mix in classes.items() for i, n in enumerate(mix)]
-        rows += [(name, "word", w, n) for name, counts in found.items() for w, n in counts.items()]
-        rows += [(name, "words", "", n) for name, n in totals.items()]
-        yield counted(rows)
+                    yield counted(name, "word", found.pop(name))
+        for name, mix in classes.items():
+            yield counted(name, "class", {str(i): int(n) for i, n in enumerate(mix)})
+            yield counted(name, "word", found.get(name, {}))
+            yield counted(name, "words", {"": totals[name]})
 
     totals = (df.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), text_col)
               .mapInArrow(count, "lang string, kind string, item string, n long")
