@@ -60,11 +60,12 @@ class ToxicityModel:
 
 
 def _sign_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and clean texts of one task that hold each sign; only their sums over all tasks say what a sign is worth."""
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             counts[label].update(signs(text.as_py()))
-    found = [s for s in counts[0].keys() | counts[1].keys() if counts[1][s]]
+    found = list(counts[0].keys() | counts[1].keys())
     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([counts[1][s] for s in found], pa.int64()),
                                       pa.array([counts[0][s] for s in found], pa.int64())],
                                      names=["sign", "toxic", "clean"])
