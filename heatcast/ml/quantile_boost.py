@@ -1,7 +1,8 @@
 """Gradient-boosted trees for one quantile (pinball loss), on binned features.
 
-A model trains on a bounded sample inside one task; many models train at once
-on the executors.  Trees grow level by level from histograms.  Missing values
+A model trains on all its rows inside one task; many models train at once on
+the executors.  ``spread_boost`` grows the same trees over rows that one task
+can't hold.  Trees grow level by level from histograms.  Missing values
 have a bin of their own and go to the side that lowers the loss more.
 """
 
@@ -73,6 +74,33 @@ class Tree:
         return node
 
 
+def best_splits(counts: np.ndarray, q: float, allowed: np.ndarray, params: BoostParams) -> tuple[np.ndarray, np.ndarray]:
+    """Gain of each node's best split, and its feature, last bin to the left (0: no split) and whether missing values go left.
+
+    ``counts`` holds the rows of each node, feature and bin that are not above and above their prediction.
+    """
+
+    def score(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(np.abs(total) - params.l1, 0) ** 2 / (rows + params.l2)
+
+    rows_in = counts.sum(-1)
+    slopes = counts[..., 0] * (1 - q) - counts[..., 1] * q
+    total, all_rows = slopes[:, :1].sum(-1, keepdims=True), rows_in[:, :1].sum(-1, keepdims=True)
+    below, below_rows = slopes[..., 1:].cumsum(-1), rows_in[..., 1:].cumsum(-1)
+    each = np.arange(len(counts))
+    best, choice = np.full(len(counts), 1e-9), np.zeros((len(counts), 3), np.int64)
+    for missing_left in (True, False):
+        left, left_rows = below + slopes[..., :1] * missing_left, below_rows + rows_in[..., :1] * missing_left
+        gain = score(left, left_rows) + score(total - left, all_rows - left_rows) - score(total, all_rows)
+        gain[(left_rows < params.min_rows) | (all_rows - left_rows < params.min_rows) | ~allowed[:, None]] = 0
+        top = gain.reshape(len(counts), -1).argmax(axis=1)
+        found = gain.reshape(len(counts), -1)[each, top]
+        better = found > best
+        best[better] = found[better]
+        choice[better] = np.stack([top // params.bins, top % params.bins + 1, np.full(len(top), missing_left)], 1)[better]
+    return best, choice
+
+
 def _grow(binned: np.ndarray, above: np.ndarray, q: float, allowed: np.ndarray, params: BoostParams) -> tuple[Tree, dict]:
     """A tree for the slopes of the pinball loss (-q for rows ``above`` their prediction, else 1 - q), and gains by feature.
 
@@ -88,28 +116,11 @@ def _grow(binned: np.ndarray, above: np.ndarray, q: float, allowed: np.ndarray,
         keys = (place[:, None] * size + cells[rows]).ravel()
         return np.bincount(keys, minlength=nodes * size).reshape(nodes, features, width, 2)
 
-    def score(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(total) - params.l1, 0) ** 2 / (rows + params.l2)
-
     nodes, gains = [[-1, 0, True, 0]], {}
     node, active = np.zeros(n, np.int64), np.zeros(1, np.int64)
     counts = histogram(np.arange(n), node, 1)
     for depth in range(params.max_depth):
-        rows_in = counts.sum(-1)
-        slopes = counts[..., 0] * (1 - q) - counts[..., 1] * q
-        total, all_rows = slopes[:, :1].sum(-1, keepdims=True), rows_in[:, :1].sum(-1, keepdims=True)
-        below, below_rows = slopes[..., 1:].cumsum(-1), rows_in[..., 1:].cumsum(-1)
-        each = np.arange(len(active))
-        best, choice = np.full(len(active), 1e-9), np.zeros((len(active), 3), np.int64)
-        for missing_left in (True, False):
-            left, left_rows = below + slopes[..., :1] * missing_left, below_rows + rows_in[..., :1] * missing_left
-            gain = score(left, left_rows) + score(total - left, all_rows - left_rows) - score(total, all_rows)
-            gain[(left_rows < params.min_rows) | (all_rows - left_rows < params.min_rows) | ~allowed[:, None]] = 0
-            top = gain.reshape(len(active), -1).argmax(axis=1)
-            found = gain.reshape(len(active), -1)[each, top]
-            better = found > best
-            best[better] = found[better]
-            choice[better] = np.stack([top // params.bins, top % params.bins + 1, np.full(len(top), missing_left)], 1)[better]
+        best, choice = best_splits(counts, q, allowed, params)
         split = np.flatnonzero(choice[:, 1])
         if not len(split):
             break
@@ -141,10 +152,10 @@ def _grow(binned: np.ndarray, above: np.ndarray, q: float, allowed: np.ndarray,
         active, counts = first + large_enough, counts[large_enough]
         if not len(active):
             break
-    return _tree(nodes), gains
+    return tree_of(nodes), gains
 
 
-def _tree(nodes: list) -> Tree:
+def tree_of(nodes: list) -> Tree:
     feature, last, missing, left = zip(*nodes)
     return Tree(np.array(feature, np.int16), np.array(last, np.uint8), np.array(missing, bool), np.array(left, np.int32),
                 np.zeros(len(nodes), np.float32))
@@ -180,6 +191,11 @@ class QuantileBooster:
             out += tree.value[tree.leaves(binned)]
         return out
 
+    def add_gains(self, gains: list[dict[int, float]]) -> None:
+        for gain in gains:
+            for feature, value in gain.items():
+                self.gains[feature] = self.gains.get(feature, 0.0) + value
+
     def importance(self) -> dict[int, float]:
         """Share of each feature in the gain of all splits."""
         total = sum(self.gains.values())
@@ -223,7 +239,5 @@ def fit_quantile_booster(x: np.ndarray, y: np.ndarray, x_val: np.ndarray, y_val:
                 break
     if len(y_val):
         model.trees, gains = model.trees[:uses], gains[:uses]
-    for gain in gains:
-        for feature, value in gain.items():
-            model.gains[feature] = model.gains.get(feature, 0.0) + value
+    model.add_gains(gains)
     return model

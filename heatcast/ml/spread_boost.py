@@ -1,0 +1,212 @@
+"""Quantile boosting over more rows than one task can hold.
+
+The rows stay in their partitions.  The trees of all models grow together,
+level by level: each task counts its rows by model, node, feature and bin, the
+counts of all tasks are summed by model and node, and only the chosen splits,
+leaf values and losses come back to the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heatcast.ml.quantile_boost import BoostParams, QuantileBooster, Tree, best_splits, pinball, to_bins, tree_of
+from heatcast.session import cut_lineage
+
+_ROWS_PER_TASK = 50_000
+_ROUNDS_KEPT = 5  # rounds after which predictions are stored; until then tasks add up the newest trees
+_ACCURACY = 10_000
+_STATE = "id long, held boolean, bins binary, label binary, now binary"
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _binary(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def _drawn(ids: np.ndarray, round_: int, params: BoostParams) -> np.ndarray:
+    """Whether each row takes part in a round: a hash of its id and the round, so that all passes agree."""
+    mixed = ids.astype(np.uint64) + np.uint64((params.seed * 1_000_003 + round_ + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed ^ (mixed >> np.uint64(31))) / 2.0**64 < params.row_share
+
+
+def _each(recent: list[dict[int, Tree]], work: Callable) -> Callable:
+    """Arrow function that hands ``work`` each batch with its bins, labels and present predictions."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read():
+            for batch in batches:
+                if batch.num_rows:
+                    bins, now = _matrix(batch["bins"], np.uint8), _matrix(batch["now"], np.float64).copy()
+                    for trees in recent:
+                        for m, tree in trees.items():
+                            now[:, m] += tree.value[tree.leaves(bins)]
+                    yield batch, bins, _matrix(batch["label"], np.float64), now
+
+        yield from work(read())
+
+    return run
+
+
+def fit_together(rows: DataFrame, offered: dict[tuple[int, float], np.ndarray],
+                 params: BoostParams = BoostParams()) -> dict[tuple[int, float], QuantileBooster]:
+    """A booster for each ``(h, q)`` of ``offered``, which marks the features that it may use.
+
+    ``rows`` has ``id`` (a hash), ``held`` (rows that only stop the training),
+    ``features`` and ``label``, whose h-th value is what the models of ``h``
+    learn.  The schedule is that of ``fit_quantile_booster``; bins, start
+    values and leaf values are quantiles with a rank error of at most 1/10,000.
+    """
+    names = list(offered)
+    levels = sorted({q for _, q in names})
+    width = len(offered[names[0]])
+    rows = cut_lineage(rows.withColumn("features", F.col("features").cast("array<float>")))
+    learn = rows.where("not held")
+    value = lambda i: F.when(F.abs(F.col("features")[i]) < float("inf"), F.col("features")[i])
+    shares = np.linspace(0, 1, params.bins)[1:-1].tolist()
+    cuts = learn.agg(*[F.percentile_approx(value(i), shares, _ACCURACY).alias(f"f{i}") for i in range(width)]).first()
+    edges = [np.unique(np.array(c or [], np.float32)) for c in cuts]
+    horizons = sorted({h for h, _ in names})
+    starts = learn.agg(*[F.percentile_approx(F.col("label")[h - 1], levels, _ACCURACY).alias(f"h{h}") for h in horizons]).first()
+    models = [QuantileBooster(q, float(starts[f"h{h}"][levels.index(q)]), edges) for h, q in names]
+    first = np.array([m.start for m in models])
+    target = np.array([h - 1 for h, _ in names])
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n:
+                flat = lambda name: batch[name].flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], batch["held"], _binary(to_bins(flat("features"), edges)), _binary(flat("label")),
+                     _binary(np.tile(first, (n, 1)))], names=["id", "held", "bins", "label", "now"])
+
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // _ROWS_PER_TASK))
+    state = cut_lineage(rows.repartition(parts, "id").mapInArrow(prepare, _STATE))
+    any_held = not state.where("held").isEmpty()
+    random = [np.random.default_rng(params.seed) for _ in names]
+    gains: list[list[dict]] = [[] for _ in names]
+    best, uses = np.full(len(names), np.inf), np.zeros(len(names), int)
+    growing, recent = list(range(len(names))), []
+    for round_ in range(params.n_rounds):
+        allowed = {}
+        for m in growing:
+            usable = np.flatnonzero(offered[names[m]])
+            allowed[m] = np.zeros(width, bool)
+            allowed[m][random[m].choice(usable, max(1, round(len(usable) * params.feature_share)), replace=False)] = True
+        trees, gained = _grow_together(state.where("not held"), recent, allowed, [q for _, q in names], target, round_, params)
+        recent.append(trees)
+        for m in growing:
+            models[m].trees.append(trees[m])
+            gains[m].append(gained[m])
+        if any_held:
+            for m, loss in _losses(state.where("held"), recent, growing, [q for _, q in names], target).items():
+                models[m].curve.append(loss)
+                if loss < best[m]:
+                    best[m], uses[m] = loss, len(models[m].trees)
+            growing = [m for m in growing if len(models[m].trees) - uses[m] < params.patience]
+        if not growing:
+            break
+        if len(recent) == _ROUNDS_KEPT:
+            state, recent = cut_lineage(state.mapInArrow(_each(recent, _stored), _STATE)), []
+    for m, model in enumerate(models):
+        if any_held:
+            model.trees, gains[m] = model.trees[:uses[m]], gains[m][:uses[m]]
+        model.add_gains(gains[m])
+    return dict(zip(names, models))
+
+
+def _stored(read) -> Iterator[pa.RecordBatch]:
+    for batch, _, _, now in read:
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], _binary(now)], names=batch.schema.names)
+
+
+def _grow_together(learn: DataFrame, recent: list, allowed: dict[int, np.ndarray], q: list[float], target: np.ndarray,
+                   round_: int, params: BoostParams) -> tuple[dict[int, Tree], dict[int, dict]]:
+    """The next tree of each model in ``allowed``, and its gains by feature."""
+    width = params.bins + 1
+    nodes = {m: [[-1, 0, True, 0]] for m in allowed}
+    gains: dict[int, dict[int, float]] = {m: {} for m in allowed}
+    newest = dict.fromkeys(allowed, 0)  # first node of the level that can still be split
+
+    def choose(key: tuple, partial: pa.Table) -> pa.Table:
+        m = key[0].as_py()
+        counts = sum(np.frombuffer(c, np.int64) for c in partial["counts"].to_pylist())
+        gain, choice = best_splits(counts.reshape(1, -1, width, 2), q[m], allowed[m], params)
+        return pa.table({"model": pa.array([m], pa.int32()), "node": pa.array([key[1].as_py()], pa.int32()),
+                         "split": pa.array([choice[0].tolist()], pa.list_(pa.int64())), "gain": gain})
+
+    for _ in range(params.max_depth):
+        grown = {m: tree_of(nodes[m]) for m in newest}
+
+        def count(read, grown=grown, newest=dict(newest)) -> Iterator[pa.RecordBatch]:
+            counts: dict[int, np.ndarray] = {}
+            for batch, bins, label, now in read:
+                drawn = _drawn(batch["id"].to_numpy(), round_, params)
+                bins, label, now = bins[drawn], label[drawn], now[drawn]
+                cells = (bins + np.arange(bins.shape[1]) * width) * 2
+                size = bins.shape[1] * width * 2
+                for m, start in newest.items():
+                    place = grown[m].leaves(bins) - start
+                    rows = np.flatnonzero(place >= 0)
+                    above = label[rows, target[m]] > now[rows, m]
+                    keys = place[rows, None].astype(np.int64) * size + cells[rows] + above[:, None]
+                    found = np.bincount(keys.ravel(), minlength=(len(grown[m].left) - start) * size)
+                    counts[m] = counts[m] + found if m in counts else found
+            for m, found in counts.items():
+                found = found.reshape(len(grown[m].left) - newest[m], -1)
+                some = np.flatnonzero(found.any(axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), m, np.int32)), pa.array((some + newest[m]).astype(np.int32)),
+                                                  _binary(found[some])], names=["model", "node", "counts"])
+
+        chosen = (learn.mapInArrow(_each(recent, count), "model int, node int, counts binary").groupBy("model", "node")
+                  .applyInArrow(choose, "model int, node int, split array<long>, gain double").where("split[1] > 0").collect())
+        newest = {m: len(nodes[m]) for m in {row.model for row in chosen}}
+        for row in sorted(chosen, key=lambda row: (row.model, row.node)):
+            feature, last, missing_left = row.split
+            grown_nodes = nodes[row.model]
+            grown_nodes[row.node] = [feature, last, bool(missing_left), len(grown_nodes)]
+            grown_nodes += [[-1, 0, True, 0], [-1, 0, True, 0]]
+            gains[row.model][feature] = gains[row.model].get(feature, 0.0) + row.gain
+        if not newest:
+            break
+    trees = {m: tree_of(n) for m, n in nodes.items()}
+
+    def errors(read) -> Iterator[pa.RecordBatch]:
+        for batch, bins, label, now in read:
+            drawn = _drawn(batch["id"].to_numpy(), round_, params)
+            for m, tree in trees.items():
+                leaf = tree.leaves(bins[drawn])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(leaf), m, np.int32)), pa.array(leaf),
+                                                  pa.array(label[drawn, target[m]] - now[drawn, m])], names=["model", "leaf", "error"])
+
+    levels = sorted(set(q))
+    moves = (learn.mapInArrow(_each(recent, errors), "model int, leaf int, error double").groupBy("model", "leaf")
+             .agg(F.percentile_approx("error", levels, _ACCURACY).alias("moves")).collect())
+    for row in moves:
+        trees[row.model].value[row.leaf] = params.learning_rate * row.moves[levels.index(q[row.model])]
+    return trees, gains
+
+
+def _losses(held: DataFrame, recent: list, growing: list[int], q: list[float], target: np.ndarray) -> dict[int, float]:
+    """Mean pinball loss of each growing model over all held-out rows."""
+
+    def losses(read) -> Iterator[pa.RecordBatch]:
+        for batch, _, label, now in read:
+            total = [batch.num_rows * pinball(label[:, target[m]], now[:, m], q[m]) for m in growing]
+            yield pa.RecordBatch.from_arrays([pa.array(growing, pa.int32()), pa.array(total, pa.float64()),
+                                              pa.array([batch.num_rows] * len(growing), pa.int64())], names=["model", "loss", "n"])
+
+    sums = held.mapInArrow(_each(recent, losses), "model int, loss double, n long").groupBy("model").agg(
+        (F.sum("loss") / F.sum("n")).alias("loss"))
+    return {row.model: row.loss for row in sums.collect()}

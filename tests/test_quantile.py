@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from heatcast.ml.quantile_boost import BoostParams, fit_quantile_booster, pinball
+from heatcast.ml.spread_boost import fit_together
 from heatcast.plans import quantile
 from heatcast.plans.quantile import NON_FEATURES, feature_columns, features_for_horizon
 
@@ -47,6 +49,18 @@ def test_tiny_and_constant_input():
     assert model.predict(np.zeros((2, 2))).tolist() == [1, 1]
 
 
+def test_trees_over_partitions_equal_those_of_one_task(spark):
+    (x, y), (xv, yv) = (made_up_rows(n, s) for n, s in ((1501, 0), (400, 1)))
+    x, xv = np.round(x * 3), np.round(xv * 3)  # few values, so that both ways cut the same bins
+    params = BoostParams(n_rounds=7, learning_rate=0.3, max_depth=3, row_share=1, feature_share=1)
+    rows = [(i, held, a.tolist(), [float(b)]) for held, (xs, ys) in enumerate(((x, y), (xv, yv))) for i, (a, b) in enumerate(zip(xs, ys))]
+    table = spark.createDataFrame(rows, "id long, held int, features array<double>, label array<double>").withColumn("held", F.col("held") == 1)
+    spread = fit_together(table, {(1, 0.5): np.ones(5, bool)}, params)[1, 0.5]
+    whole = fit_quantile_booster(x.astype(np.float32), y, xv.astype(np.float32), yv, 0.5, params=params)
+    assert spread.curve == pytest.approx(whole.curve) and spread.gains == pytest.approx(whole.gains)
+    assert spread.predict(xv) == pytest.approx(whole.predict(xv))
+
+
 def test_features_drop_short_load_lags():
     columns = [*NON_FEATURES, "heat_lag_1h", "heat_lag_2h", "heat_lag_24h", "temperature_2m"]
     features = feature_columns(columns)
@@ -99,6 +113,17 @@ def test_saved_run_is_read_back_and_replaced(spark, trained, tmp_path):
     assert spark.read.parquet(str(tmp_path / "run/forecasts")).count() == rows["forecasts"].n_rows
 
 
+@pytest.mark.parametrize("in_one_task", [200_000, 1000])
+def test_models_learn_from_all_origins(spark, in_one_task):
+    origins = spark.range(30_001).selectExpr(
+        "id AS meter_id", "timestamp'2022-01-01' AS origin", "'train' AS split", "true AS complete",
+        "array(double(id % 7)) AS features", "array_repeat(0D, 24) AS base", "array_repeat(double(id), 24) AS y")
+    models = quantile.train_models(origins, ["temperature_2m"], "residual", BoostParams(n_rounds=1, max_depth=1),
+                                   quantiles=(0.5,), in_one_task=in_one_task)
+    assert len(models.boosters) == 24
+    assert all(b.start == pytest.approx(15_000, abs=4) for b in models.boosters.values())
+
+
 def test_nothing_to_learn_from(spark, trained):
     models = quantile.train_models(trained[1].where("split = 'test'"), trained[0].features, "residual")
     assert models.boosters == {} and quantile.predict_test(models, trained[1]).collect() == []
