@@ -54,7 +54,7 @@ TEMPLATES = {
     ],
 }
 
-#: Words of which every template holds one; passages without any are not compared.
+#: Words of which every template above holds one; passages without any are not compared with them.
 _ANNOUNCES = r"(?i)licen[cs]|redistribut|permission is hereby"
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.\-_][^/]*)?$"
 _SEPARATORS = r"[^a-z0-9.]+|\.(?![0-9])"
@@ -81,16 +81,19 @@ def license_mentions(files: DataFrame, path_col: str = "path", text_col: str = "
     to the license that comes first in the alphabet.
     """
     spark: SparkSession = files.sparkSession
-    weights, rarity, unknown = _weights(templates or TEMPLATES)
+    templates = templates or TEMPLATES
+    weights, rarity, unknown = _weights(templates)
+    announced = all(re.search(_ANNOUNCES, text) for texts in templates.values() for text in texts)
+    may_name = lambda column: F.col(column).rlike(_ANNOUNCES) if announced else F.col(column).isNotNull()
     by_term = spark.createDataFrame(weights, "template string, term string, weight double")
     rarities = spark.createDataFrame(list(rarity.items()), "term string, rarity double")
 
     text = F.regexp_replace(F.col(text_col), r"\r", "")
     passages = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t]*\n")))
     terms = F.filter(F.split(F.lower(F.col("passage")), _SEPARATORS), lambda t: t != "")
-    found = (files.where(F.col(text_col).rlike(_ANNOUNCES))
+    found = (files.where(may_name(text_col))
              .select(F.struct(F.col(path_col).alias("path")).alias("file"), F.explode(passages).alias("passage"))
-             .where(F.col("passage").rlike(_ANNOUNCES))
+             .where(may_name("passage"))
              .select("file", F.xxhash64("passage").alias("passage"), F.explode(terms).alias("term"))
              .groupBy("file", "passage", "term").count()
              .join(F.broadcast(rarities), "term", "left")  # as many rows as the templates have terms

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from heatcast.llm.licenses import TEMPLATES, file_licenses
+from heatcast.llm.licenses import TEMPLATES, file_licenses, license_mentions
 from heatcast.llm.quotations import link_quotations, split_quotes
 from heatcast.llm.vector_search import nearest_vectors
 
@@ -68,3 +68,10 @@ def test_nearest_vectors_against_all_products(spark):
     few = nearest_vectors(df.where("vec_id < 5"), F.col("vec_id") == 0, k=10).toPandas()
     assert sorted(few.vec_id) == [1, 2, 3, 4]
     assert nearest_vectors(df.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_own_license_templates_without_the_usual_words(spark):
+    notice = "Anyone may copy this work for any purpose."
+    files = spark.createDataFrame([("a.py", f"# {notice}\nx = 1"), ("b.py", "x = 1"), ("c.py", None)], "path string, text string")
+    found = license_mentions(files, templates={"Own": [notice]}).collect()
+    assert [(r.path, r.license) for r in found] == [("a.py", "Own")]
