@@ -75,3 +75,16 @@ def test_own_license_templates_without_the_usual_words(spark):
     files = spark.createDataFrame([("a.py", f"# {notice}\nx = 1"), ("b.py", "x = 1"), ("c.py", None)], "path string, text string")
     found = license_mentions(files, templates={"Own": [notice]}).collect()
     assert [(r.path, r.license) for r in found] == [("a.py", "Own")]
+
+
+def test_related_licenses_are_told_apart(spark):
+    named = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                   "Public License as published by the Free Software Foundation; either version 2 of the License",
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "BSD-2-Clause": "BSD 2-Clause License\n\n" + TEMPLATES["BSD-3-Clause"][-1], "ISC": TEMPLATES["ISC"][-1],
+        "BSD-3-Clause": "BSD 3-Clause License\n\n" + TEMPLATES["BSD-3-Clause"][-1],
+        "Unlicense": "This is free and unencumbered software released into the public domain."}
+    found = license_mentions(spark.createDataFrame(list(named.items()), "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {name: name for name in named}
