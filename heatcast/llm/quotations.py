@@ -48,8 +48,11 @@ def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
 
 
 def passage_hashes(text: str) -> list[int]:
-    """Hashes of a passage and of each of its lines, without regard to case and white space; the whole comes first."""
-    parts = [" ".join(part.casefold().split()) for part in (text, *text.split("\n"))]
+    """Hashes of a passage and of each of its paragraphs and lines, without regard to case and white space; the whole comes first.
+
+    Paragraphs are still found when a mail program has wrapped their lines anew.
+    """
+    parts = [" ".join(part.casefold().split()) for part in (text, *re.split(r"\n[ \t\r]*\n", text), *text.split("\n"))]
     return [xxhash.xxh64_intdigest(p) - (1 << 63) for p in dict.fromkeys(parts) if p]
 
 

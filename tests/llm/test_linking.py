@@ -88,3 +88,11 @@ def test_related_licenses_are_told_apart(spark):
         "Unlicense": "This is free and unencumbered software released into the public domain."}
     found = license_mentions(spark.createDataFrame(list(named.items()), "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {name: name for name in named}
+
+
+def test_quoted_paragraph_with_lines_wrapped_anew(spark):
+    # Made-up messages.
+    turns = [(1, 0, "a", "Hello all,\n\nthe pump in the cellar\nhas stopped again.\n\nBye"),
+             (1, 1, "b", "> the pump in\n> the cellar has stopped\n> again.\nI will look at it.")]
+    linked = link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in linked} == {0: None, 1: 0}
