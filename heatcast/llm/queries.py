@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcast.llm import byte_bpe, language, near_duplicates, packing, quality, secrets, toxicity, vector_search
+from heatcast.llm import (byte_bpe, hard_negatives, infilling, language, near_duplicates, packing, quality, repeats, secrets,
+                          toxicity, vector_search)
 from heatcast.llm.sampling import remainder
 from heatcast.sources.tables import read_table
 
@@ -81,3 +82,24 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth id."""
     return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at lines and rearranged for infilling, with digests of the result and of the text restored from it."""
+    found = infilling.fill_in_middle("text", "doc_id").alias("found")
+    rows = read_table(spark, data_dir, "documents").select("doc_id", found).select("doc_id", "found.*")
+    restored = infilling.restore_text(F.col("output"), F.col("form"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those that belong to repeats of earlier passages, and a digest of the others."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.  One label in seven is taken for the next one, as mislabelled rows would be."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
