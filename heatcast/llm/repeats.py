@@ -7,11 +7,15 @@ inside, wherever they occur, and only symbols near their ends may differ.
 Symbols that occur twice, together with some words around them, reveal where
 passages may repeat; only there, whole passages are compared.
 
-Why no repeat is missed: of ``WINDOW`` = 20 words, a run at either end may be
-cut (2 words), and each round may change the outermost symbol that is still
-sure (1, 2 and 4 words).  These are 9 words a side, so the symbol that holds
-the 11th word is the same in every copy.  It begins at most 7 words earlier,
-and 3 words before and 10 from its start on always lie within the 20.
+Equal neighbours are on the same side of every pairing and never join, so a run
+of one word or symbol stays a run in every copy, and its inner parts share one
+key, which crosses the network once for each portion of text.
+
+Why no repeat is missed: each round may change the outermost symbol that is
+still sure at either end of a passage, which takes 1, 2 and 4 of its 20 words.
+The 6 words in the middle therefore belong to the same symbols in every copy.
+One of these symbols stands for the passage.  It begins 5 to 12 words after the
+passage, so the 5 words before its start and the 8 from there on lie inside.
 """
 
 from __future__ import annotations
@@ -29,9 +33,9 @@ from heatcast.session import cut_lineage
 
 WINDOW = 20
 ROUNDS = 3
-MIDDLE = 10
-BEFORE, AFTER = 3, 10
-RUN = 3
+SURE = range(7, 13)
+BEFORE, AFTER = 5, 8
+_COUNT_BITS = 5
 _TEXT_AT_ONCE = 4 << 20
 
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -59,31 +63,51 @@ def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(names, np.uint64, begins[-1]), begins
 
 
-def symbols(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and number of words of each symbol after all rounds.
+def symbols(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """First words of all symbols after the last round.
 
-    A run of at least ``RUN`` equal words is a symbol that joins no other; each
-    of its words is listed, since a passage may lie inside the run.  In every
-    round a name is on the left or on the right side, and a left one joins the
-    right one that follows it.
+    In every round a name is on the left or on the right side, and a left one
+    joins the right one that follows it.
     """
-    n = len(words)
-    if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first = np.zeros(n, bool)
-    first[begins[:-1][begins[:-1] < n]] = True
-    breaks = np.flatnonzero(first | np.concatenate([[True], words[1:] != words[:-1]]))
-    in_run = np.repeat(np.diff(np.append(breaks, n)) >= RUN, np.diff(np.append(breaks, n)))
-    names, start = words, np.arange(n)
+    first = np.zeros(len(words) + 1, bool)
+    first[begins] = True
+    names, start = words, np.arange(len(words))
     for round_ in range(ROUNDS):
         left = mixed(names + np.uint64(round_)) & np.uint64(1) == 1
-        joins = left[:-1] & ~left[1:] & ~first[start[1:]] & ~in_run[start[1:]] & ~in_run[start[:-1]]
+        joins = left[:-1] & ~left[1:] & ~first[start[1:]]
         at = np.flatnonzero(joins)
         names = names.copy()
         names[at] = mixed(names[at] * np.uint64(3) + names[at + 1])
-        stays = np.concatenate([[True], ~joins])
+        stays = np.concatenate([[True], ~joins])[:len(names)]
         names, start = names[stays], start[stays]
-    return start, np.diff(np.append(start, n))
+    return start
+
+
+def passages_by_symbol(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages as rows (first passage, how many follow each other, key) with one symbol that stands for them.
+
+    Of the symbols that begin among the sure words of a passage, the one with
+    the smallest key stands for it; if none begins there, the one that covers them.
+    """
+    start = symbols(words, begins)
+    inside = start[(start >= BEFORE) & (start + AFTER <= len(words))]
+    keys = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
+    keys[inside] = joined(words, inside - BEFORE, BEFORE + AFTER, 1)
+    fits = np.ones(len(words), bool)
+    for i in range(1, WINDOW):  # passages end with their document
+        at = begins[1:] - i
+        fits[at[at >= begins[:-1]]] = False
+    passage = np.flatnonzero(fits)
+    symbol_of = np.zeros(len(words), np.int64)
+    symbol_of[start] = start
+    symbol_of = np.maximum.accumulate(symbol_of)
+    best, owner = np.full(len(passage), np.iinfo(np.uint64).max, np.uint64), symbol_of[passage + SURE[0]]
+    for i in SURE:
+        key = keys[passage + i]
+        less = key < best
+        best[less], owner[less] = key[less], passage[less] + i
+    one = np.flatnonzero(np.diff(owner, prepend=-1) | (np.diff(passage, prepend=-2) != 1))
+    return passage[one], np.diff(np.append(one, len(passage))), keys[owner[one]]
 
 
 def _in_runs(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -98,45 +122,37 @@ def _in_runs(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every symbol that may be in the middle of a passage, with the key of its surroundings.
+    """Every symbol that stands for passages, by its key.
 
-    ``place`` packs the first word and the number of words.  Symbols met again
-    in one portion are ``known`` to repeat and get a key of their own, so that a
+    ``place`` packs the first passage and their number.  Symbols met again in
+    one portion are ``known`` to repeat and get a key of their own, so that a
     key crosses the network once a portion, however common it is.
     """
     for part, texts in _in_runs(batches, 1):
         words, begins = words_of(texts)
-        start, length = symbols(words, begins)
-        text = np.searchsorted(begins, start, side="right") - 1
-        own = start - begins[text]
-        ends = begins[text + 1] - begins[text]
-        # its last word must be the middle of a passage that fits, and so must all that the key covers
-        fits = (own + length - 1 >= MIDDLE) & (own <= ends - WINDOW + MIDDLE) & (own >= BEFORE) & (own + AFTER <= ends)
-        start, length, text, own = start[fits], length[fits], text[fits], own[fits]
-        keys = joined(words, start - BEFORE, BEFORE + AFTER, 1)
-        _, one, where, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        known = count[where] > 1
+        first, count, keys = passages_by_symbol(words, begins)
+        text = np.searchsorted(begins, first, side="right") - 1
+        _, one, where, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        known = copies[where] > 1
         travels = np.zeros(len(keys), bool)
         travels[one] = True
         keys = np.where(travels, keys, mixed(keys + np.arange(len(keys), dtype=np.uint64)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), part.column(0).take(pa.array(text)), pa.array((own << 3 | (length - 1)).astype(np.int64)),
-             pa.array(known)], names=["key", "row", "place", "known"])
+            [pa.array(keys.view(np.int64)), part.column(0).take(pa.array(text)),
+             pa.array((first - begins[text]) << _COUNT_BITS | count), pa.array(known)], names=["key", "row", "place", "known"])
 
 
-def _windows(places: np.ndarray, words: int) -> np.ndarray:
-    """First words of all passages with one of the marked symbols in their middle."""
-    start, length = places >> 3, (places & 7) + 1
-    middle = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
-    found = np.unique(middle - MIDDLE)
-    return found[(found >= 0) & (found <= words - WINDOW)]
+def _starts(places: np.ndarray) -> np.ndarray:
+    """First words of all passages of some places, in order."""
+    first, count = places >> _COUNT_BITS, places & (1 << _COUNT_BITS) - 1
+    return np.sort(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each passage that may repeat, with a 128-bit name made of all its words."""
     for part, texts in _in_runs(batches, 2):
         words, begins = words_of(texts)
-        found = [_windows(np.array(p, np.int64), n) for p, n in zip(part.column(3).to_pylist(), np.diff(begins).tolist())]
+        found = [_starts(p.values.to_numpy()) for p in part.column(3)]
         text = np.repeat(np.arange(len(found)), [len(f) for f in found])
         own = np.concatenate(found)
         starts = own + begins[text]
@@ -146,17 +162,20 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    for texts, places, firsts in batches:
+    """Words of each text that are not in a passage among ``places`` that isn't the first of its kind."""
+    for texts, originals, places, firsts in batches:
         totals, removed, kept = [], [], []
-        for text, place, first in zip(texts.cast(pa.binary()), places, firsts):
+        for text, original, place, first in zip(texts.cast(pa.binary()), originals, places, firsts):
             words = (text.as_py() or b"").split()
             totals.append(len(words))
             removed.append(0)
-            if place.is_valid:
-                again = np.setdiff1d(_windows(place.values.to_numpy(), len(words)), first.values.to_numpy() if first.is_valid else [])
+            if not original.is_valid and len(words) >= WINDOW:  # the same text occurs earlier
+                removed[-1], words = len(words), []
+            elif original.is_valid and place.is_valid:
+                again = np.setdiff1d(_starts(place.values.to_numpy()), first.values.to_numpy() if first.is_valid else np.zeros(0, np.int64))
                 edges = np.zeros(len(words) + 1, np.int64)
-                edges[again.astype(np.int64)] += 1
-                edges[again.astype(np.int64) + WINDOW] -= 1
+                edges[again] += 1
+                edges[again + WINDOW] -= 1
                 stays = np.cumsum(edges[:-1]) == 0
                 removed[-1] = len(words) - int(stays.sum())
                 words = [words[i] for i in np.flatnonzero(stays).tolist()]
@@ -181,14 +200,17 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.col(text_col)
     documents = df.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
     kind = dict(documents.dtypes)["doc_id"]
+    order = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("row")]
+    originals = cut_lineage(documents.groupBy(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("said"))
+                            .agg(F.min(F.struct(*order)).alias("first")).select("first.row", F.lit(True).alias("original")))
     marks = documents.select("row", "text").mapInArrow(_marks, "key long, row long, place long, known boolean")
     shared = marks.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known or n > 1")
-    places = cut_lineage(shared.groupBy("row").agg(F.collect_set("place").alias("places")))
-    passages = documents.join(places, "row").select("row", "doc_id", "text", "places").mapInArrow(
+    places = shared.groupBy("row").agg(F.collect_set("place").alias("places"))
+    places = cut_lineage(originals.join(places, "row", "left"))  # copies of whole texts are told by ``originals`` alone
+    passages = documents.join(places.where("places is not null"), "row").select("row", "doc_id", "text", "places").mapInArrow(
         _passages, f"high long, low long, doc_id {kind}, row long, start long")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "start")
-    firsts = (passages.groupBy("high", "low").agg(F.min(order).alias("first"))
+    firsts = (passages.groupBy("high", "low").agg(F.min(F.struct(*order, "start")).alias("first"))
               .groupBy("first.row").agg(F.collect_set("first.start").alias("firsts")))
-    found = F.arrow_udf(_without, "n_words long, n_removed long, kept string")("text", "places", "firsts")
+    found = F.arrow_udf(_without, "n_words long, n_removed long, kept string")("text", "original", "places", "firsts")
     return (documents.join(places.join(firsts, "row", "left"), "row", "left")
             .select("doc_id", found.alias("found")).select("doc_id", "found.*"))
