@@ -148,17 +148,31 @@ def _starts(places: np.ndarray) -> np.ndarray:
     return np.sort(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each passage that may repeat, with a 128-bit name made of all its words."""
-    for part, texts in _in_runs(batches, 2):
-        words, begins = words_of(texts)
-        found = [_starts(p.values.to_numpy()) for p in part.column(3)]
-        text = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        own = np.concatenate(found)
-        starts = own + begins[text]
-        high, low = (pa.array(joined(words, starts, WINDOW, seed).view(np.int64)) for seed in (2, 3))
-        yield pa.RecordBatch.from_arrays([high, low, part.column(1).take(pa.array(text)), part.column(0).take(pa.array(text)),
-                                          pa.array(own)], names=["high", "low", "doc_id", "row", "start"])
+def _named(each: bool):
+    """Function that names every place of a text as a whole, or ``each`` of its passages, with 96 bits made of all words.
+
+    ``place`` is the place itself, or the first word of the passage.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _in_runs(batches, 2):
+            words, begins = words_of(texts)
+            places = [p.values.to_numpy() for p in part.column(3)]
+            own = [_starts(p) for p in places] if each else places
+            text = np.repeat(np.arange(len(own)), [len(f) for f in own])
+            own = np.concatenate(own)
+            first, more = (own, 0) if each else (own >> _COUNT_BITS, (own & (1 << _COUNT_BITS) - 1) - 1)
+            starts = first + begins[text]
+            high, low = (joined(words, starts, WINDOW, seed) for seed in (2, 3))
+            if not each:  # the first and the last passage cover all words of a place
+                high, low = (mixed(name + joined(words, starts + more, WINDOW, seed) * np.uint64(3) + more.astype(np.uint64))
+                             for name, seed in ((high, 4), (low, 5)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(high.view(np.int64)), pa.array((low >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 part.column(1).take(pa.array(text)), part.column(0).take(pa.array(text)), pa.array(own)],
+                names=["high", "low", "doc_id", "row", "place"])
+
+    return run
 
 
 def _without(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -207,10 +221,16 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = marks.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known or n > 1")
     places = shared.groupBy("row").agg(F.collect_set("place").alias("places"))
     places = cut_lineage(originals.join(places, "row", "left"))  # copies of whole texts are told by ``originals`` alone
-    passages = documents.join(places.where("places is not null"), "row").select("row", "doc_id", "text", "places").mapInArrow(
-        _passages, f"high long, low long, doc_id {kind}, row long, start long")
-    firsts = (passages.groupBy("high", "low").agg(F.min(F.struct(*order, "start")).alias("first"))
-              .groupBy("first.row").agg(F.collect_set("first.start").alias("firsts")))
+
+    def first_of_a_kind(places: DataFrame, each: bool) -> DataFrame:
+        rows = documents.join(places, "row").select("row", "doc_id", "text", "places").mapInArrow(
+            _named(each), f"high long, low int, doc_id {kind}, row long, place long")
+        return (rows.groupBy("high", "low").agg(F.min(F.struct(*order, "place")).alias("first"))
+                .groupBy("first.row").agg(F.collect_set("first.place").alias("places")))
+
+    # Places that are the same as a whole need only be looked into once.
+    leading = first_of_a_kind(places.where("places is not null"), each=False)
+    firsts = first_of_a_kind(leading, each=True).withColumnRenamed("places", "firsts")
     found = F.arrow_udf(_without, "n_words long, n_removed long, kept string")("text", "original", "places", "firsts")
     return (documents.join(places.join(firsts, "row", "left"), "row", "left")
             .select("doc_id", found.alias("found")).select("doc_id", "found.*"))
