@@ -38,11 +38,6 @@ def parse_plain_decimal(text: Column) -> Column:
     return F.when(is_plain_decimal(text), trimmed.try_cast("double"))
 
 
-def nan_to_null(col: Column) -> Column:
-    """Treat floating-point NaN as missing."""
-    return F.when(~F.isnan(col), col)
-
-
 def round_half_even(col: Column, decimals: int) -> Column:
     """Scale, round half to even, unscale: ``rint(x * 10^d) / 10^d``.
 

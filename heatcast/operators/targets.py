@@ -97,12 +97,6 @@ def explode_horizons(origins: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def horizon_targets(hourly: DataFrame, keys: list[str], horizon: int = HORIZON, **kw) -> DataFrame:
-    """``(keys, origin, h, y)`` for every row, complete or not."""
-    origins = build_origins(hourly, keys, horizon=horizon, **kw)
-    return explode_horizons(origins, [*keys, "origin"])
-
-
 def complete_origins(origins: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
     return origins.where("complete").select(*keys, "origin", "split", F.lit(horizon).cast("int").alias("n_targets"))
 

@@ -54,16 +54,6 @@ def add_rolling_stats(df: DataFrame, keys: list[str], time_col: str, col: str, n
     return df.withColumns({mean_name: mean, std_name: std})
 
 
-def add_differences(df: DataFrame, keys: list[str], time_col: str, col: str, periods=(1, 24),
-                    name: str = "diff_{k}", decimals: int | None = 2) -> DataFrame:
-    w = series_window(keys, time_col)
-    cols = {}
-    for k in periods:
-        d = difference(col, k, w)
-        cols[name.format(k=k)] = round_half_even(d, decimals) if decimals is not None else d
-    return df.withColumns(cols)
-
-
 def fill_columns(cols: list[str], w: WindowSpec) -> dict[str, Column]:
     """Forward fill, then back-fill leading gaps, as expressions over one ordering.
 
@@ -82,11 +72,6 @@ def fill_forward_backward(df: DataFrame, keys: list[str], time_col: str, cols: l
     return df.withColumns(fill_columns(targets, series_window(keys, time_col)))
 
 
-def add_time_index(df: DataFrame, keys: list[str], time_col: str, name: str = "time_idx") -> DataFrame:
-    """Dense zero-based position of each row within its series."""
-    return df.withColumn(name, (F.row_number().over(series_window(keys, time_col)) - 1).cast("bigint"))
-
-
 def lead_flag(col: str, rows: int, w: WindowSpec) -> Column:
     """The flag ``rows`` rows later in the series, 0 past its end."""
     return F.coalesce(F.lead(col, rows).over(w), F.lit(0)).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heatcast import LOCAL_TZ
 from heatcast.functions.calendar import daylight_hours, demand_period_columns, placeholder_price
-from heatcast.functions.timeparse import local_day_start, utc_wall_clock
+from heatcast.functions.timeparse import local_day_start, local_wall_clock, utc_wall_clock
 from heatcast.operators import baselines, summaries, targets
 from heatcast.operators.windows import LOAD_LAGS, add_lags, add_rolling_stats, fill_forward_backward
 from heatcast.plans import load
@@ -283,8 +283,6 @@ def join_load_weather(spark: SparkSession, data_dir: str, align: str = "instant"
 # ---- calendars and the training table -----------------------------------------------------------------------------
 
 def _hourly_local_dates(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
-    from heatcast.functions.timeparse import local_wall_clock
-
     hourly = _hourly(spark, data_dir).select("meter_id", "hour_start")
     return hourly.withColumn("_local_date", F.to_date(local_wall_clock(F.col("hour_start"), tz)))
 
@@ -388,17 +386,21 @@ def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.horizon_summary(outside_forecasts(spark, data_dir), ["model", "meter_id"])
 
 
+COMPARED_MODELS = ("gbm_abs", "gbm_resid", "tft_abs", "tft_resid")
+
+
 def compare_models_by_horizon(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
     """Each model's pooled MAE by horizon side by side, with a final row of per-model means.
 
-    Without ``models``, the model names present are looked up first (a
-    small distinct list) and shown in name order.
+    Without ``models``, the usual four come first, whether they have rows or
+    not, then all others present in name order (a small distinct list).
     """
     from heatcast.operators import metrics
 
     forecasts = outside_forecasts(spark, data_dir)
     if models is None:
-        models = sorted(r[0] for r in forecasts.select("model").distinct().collect())
+        present = {r[0] for r in forecasts.select("model").distinct().collect()}
+        models = [*COMPARED_MODELS, *sorted(present - set(COMPARED_MODELS))]
     return metrics.compare_models_by_horizon(forecasts, models)
 
 
@@ -424,9 +426,17 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_error_quantiles(outside_forecasts(spark, data_dir), ["model", "h"])
 
 
-def write_forecasts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outside forecasts as stored: distinct rows, crossed quantiles and NULL actuals kept."""
-    return outside_forecasts(spark, data_dir)
+def write_forecasts_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Outside forecasts written by model and read back: distinct rows, crossed quantiles and NULL actuals kept.
+
+    ``out`` is by default a fresh folder of the checkpoint folder.
+    """
+    from heatcast import sinks
+    from heatcast.session import scratch_path
+
+    forecasts, path = outside_forecasts(spark, data_dir), out or scratch_path(spark, "forecasts")
+    sinks.write_forecasts(forecasts, path)
+    return spark.read.schema(forecasts.schema).parquet(path).select(forecasts.columns)
 
 
 def restore_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,143 +531,64 @@ def incremental_hourly_load_merge(spark: SparkSession, data_dir: str,
     return incremental_hourly_load(spark, raw, cutoff, root or scratch_path(spark, "hourly-merge"))
 
 
-# ---- quantile models ------------------------------------------------------------------------------------------------
-
-_TRAINED: dict = {}
-
+# ---- learning from histories ------------------------------------------------------------------------------------------
 
-def _trained(spark: SparkSession, data_dir: str, target: str, newest: bool = False):
-    """The models of a target and the origins they belong to.
+def linear_backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Test-year errors of one linear model per meter and horizon, fitted to the meter's own training years.
 
-    Models are kept for the session under a digest of the origins' content, so
-    jobs that need the same models share them, and changed data trains anew.
-    ``newest`` models learn from all years: every fifth week stops the
-    training early, the other weeks train.
+    The forecasts of the test year are written to ``out`` with their actuals.
     """
-    from heatcast.plans import quantile
-    from heatcast.session import cut_lineage
+    from heatcast import sinks
+    from heatcast.plans import linear
+    from heatcast.session import cut_lineage, scratch_path
 
     table = build_training_table(spark, data_dir)
-    origins = cut_lineage(quantile.model_origins(table, target=target))
-    digest = tuple(origins.agg(F.count("*"), F.bit_xor(F.xxhash64(*origins.columns)),
-                               F.sum(F.hash(*origins.columns).cast("long"))).first())
-    key = (spark.sparkContext.applicationId, digest, target, newest)
-    if key not in _TRAINED:
-        held_out = "floor(unix_timestamp(origin) / 604800) % 5 = 0"
-        splits = {"train": f"not ({held_out})", "held_out": held_out} if newest else {}
-        _TRAINED[key] = quantile.train_models(origins, quantile.feature_columns(table.columns), target, **splits)
-    return _TRAINED[key], origins
-
-
-def feature_sets_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model features offered at each horizon after dropping load lags shorter than it."""
-    from heatcast.plans import quantile
-
-    return quantile.feature_sets_by_horizon(spark, build_training_table(spark, data_dir).columns)
-
-
-def fit_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One residual-target booster per horizon 1-24 and quantile 0.1, 0.5, 0.9: size, stopping round, start value."""
-    from heatcast.plans import quantile
-
-    return quantile.model_summary(spark, _trained(spark, data_dir, "residual")[0])
-
-
-def fit_absolute_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same boosters trained on the level itself, as the comparison arm."""
-    from heatcast.plans import quantile
-
-    return quantile.model_summary(spark, _trained(spark, data_dir, "level")[0])
-
-
-def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation pinball loss per round of each residual model, with its best and last round."""
-    from heatcast.plans import quantile
-
-    return quantile.stopping_curves(spark, _trained(spark, data_dir, "residual")[0])
-
-
-def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-year quantile forecasts of every origin and horizon, level restored; q50 is the point forecast."""
-    from heatcast.plans import quantile
-
-    return quantile.predict_test(*_trained(spark, data_dir, "residual"))
+    origins = cut_lineage(linear.model_origins(table).where("complete and split in ('train', 'test')"))
+    models = cut_lineage(linear.fit_linear_models(origins.where("split = 'train'"), linear.feature_columns(table.columns)))
+    path = out or scratch_path(spark, "linear-forecasts")
+    sinks.write_table(linear.predict(models, origins.where("split = 'test'")), path, replace="table", order_by=["meter_id", "origin", "h"])
+    return linear.backtest(spark.read.parquet(path), models)
 
 
-def average_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean importance of each feature over the median models offered it (0 when none was)."""
-    from heatcast.plans import quantile
+def weather_known_at_origin(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """For each hourly row of each meter, the newest weather of its region that had been received by then."""
+    from heatcast.operators.known_weather import weather_known_at
+    from heatcast.sources.weather import WEATHER_VARIABLES, read_weather_payloads
 
-    return quantile.importances(spark, _trained(spark, data_dir, "residual")[0])
-
-
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features with the highest mean importance across the median models."""
-    from heatcast.plans import quantile
-
-    return quantile.top_features(average_feature_importance(spark, data_dir))
-
-
-def quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-year accuracy of the residual quantile models per meter."""
-    from heatcast.plans import quantile
-
-    return quantile.backtest_scores(predict_quantiles(spark, data_dir))
-
-
-def quantile_backtest_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-year errors and interval coverage of the residual quantile models per meter and horizon."""
-    from heatcast.plans import quantile
-
-    return quantile.backtest_by_horizon(predict_quantiles(spark, data_dir))
-
-
-def save_quantile_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Train the quantile models, store the run, and account for what is read back.
-
-    ``root`` gets the folders ``forecasts``, ``importances`` and ``report``; by
-    default they go to a fresh folder of the checkpoint folder.
-    """
-    from heatcast.plans import quantile
-    from heatcast.session import scratch_path
-
-    models, origins = _trained(spark, data_dir, "residual")
-    return quantile.save_run(models, origins, root or scratch_path(spark, "quantile-run"))
+    meters = read_table(spark, data_dir, "meters").select("meter_id", "region_code")
+    origins = _hourly(spark, data_dir).select("meter_id", F.col("hour_start").alias("origin")).join(meters, "meter_id", "left")
+    known = weather_known_at(origins.where("region_code is not null"), read_weather_payloads(spark, table_path(data_dir, "weather_payloads")), tz)
+    return origins.join(known, ["region_code", "origin"], "left").select(
+        "meter_id", "origin", "weather_time", "age_hours", *WEATHER_VARIABLES, "n_stations")
 
 
-def forecast_next_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Quantile forecasts of the 24 hours after each meter's latest row, written to ``out`` and read back.
+def build_sequence_windows(spark: SparkSession, data_dir: str, past: int = 168, out: str | None = None) -> DataFrame:
+    """Windows for sequence models: the last ``past`` loads, what is known of the next 24 rows, and their residuals.
 
-    By default they go to a fresh folder of the checkpoint folder.
+    They are written to ``out`` by split and read back.
     """
-    from heatcast.plans import quantile
+    from heatcast import sinks
+    from heatcast.operators.calendars import flag_holidays as flag
+    from heatcast.operators.windows import series_window
     from heatcast.session import scratch_path
 
-    models, origins = _trained(spark, data_dir, "residual", newest=True)
-    path = out or scratch_path(spark, "next-day")
-    quantile.predict(models, origins.where("latest")).where("base is not null").drop("model", "y").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def quantile_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested report of the residual model run: pooled and per-horizon metrics, top features, configuration."""
-    from heatcast.plans import quantile
-
-    models, origins = _trained(spark, data_dir, "residual")
-    return quantile.model_report(quantile.predict_test(models, origins), quantile.importances(spark, models), "residual")
-
-
-def residual_vs_absolute_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy of residual- and level-target models side by side, overall and per meter."""
-    from heatcast.operators import metrics
-    from heatcast.plans import quantile
-
-    both = quantile.predict_test(*_trained(spark, data_dir, "residual")).unionByName(
-        quantile.predict_test(*_trained(spark, data_dir, "level")))
-    overall = metrics.forecast_accuracy(both, ["model"]).withColumn("meter_id", F.lit(None).cast("bigint"))
-    per_meter = metrics.forecast_accuracy(both, ["model", "meter_id"])
-    return per_meter.unionByName(overall).select("model", "meter_id", "n_rows", "mae", "rmse", "smape",
-                                                 "coverage_pct", "width")
+    hourly = load.add_local_calendar(_hourly(spark, data_dir).select("meter_id", "hour_start", "heat_load"))
+    hourly = flag(hourly.withColumn("_date", F.to_date(local_wall_clock(F.col("hour_start")))), "_date", read_table(spark, data_dir, "holidays"))
+    series = series_window(KEYS, "hour_start")
+    rows = targets.add_split(hourly, "hour_start").select(
+        "meter_id", F.col("hour_start").alias("origin"), "split",
+        F.collect_list("heat_load").over(series.rowsBetween(1 - past, 0)).alias("past_load"),
+        F.collect_list(F.struct("heat_load", "hour", "dayofweek", "is_holiday")).over(series.rowsBetween(1, targets.HORIZON)).alias("next"))
+    base = targets.GradedBase()
+    lag = lambda h: F.element_at("past_load", -1 - dict(base.by_horizon).get(h, base.default_lag))
+    whole = rows.where((F.size("past_load") == past) & (F.size("next") == targets.HORIZON)).withColumn(
+        "base", F.array(*[lag(h) for h in range(1, targets.HORIZON + 1)]))
+    windows = whole.select("meter_id", "origin", "split", "past_load", "base",
+                           F.zip_with("next", "base", lambda row, b: row["heat_load"] - b).alias("resid"),
+                           *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("hour", "dayofweek", "is_holiday")])
+    path = out or scratch_path(spark, "sequence-windows")
+    sinks.write_table(windows, path, ["split"], "table", ["meter_id", "origin"])
+    return spark.read.schema(windows.schema).parquet(path).select(windows.columns)
 
 
 def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:

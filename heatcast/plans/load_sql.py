@@ -19,9 +19,18 @@ parsed AS (
   FROM meter_readings
 )"""
 
-CLEAN_READINGS = PARSED_READINGS + r""",
+# One row stands for each reading of a meter, however often it was sent.
+STANDING_READINGS = PARSED_READINGS + r""",
+standing AS (
+  SELECT * FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY meter_id, reading_id
+      ORDER BY reading_time IS NOT NULL AND load IS NOT NULL DESC, reading_time IS NOT NULL DESC, received_at DESC,
+               reading_time DESC, load DESC) = 1
+)"""
+
+CLEAN_READINGS = STANDING_READINGS + r""",
 clean AS (
-  SELECT meter_id, reading_time, load, reading_id, received_at FROM parsed
+  SELECT meter_id, reading_time, load, reading_id, received_at FROM standing
   WHERE reading_time IS NOT NULL AND load IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY meter_id, reading_time
                              ORDER BY received_at DESC, reading_id DESC, load DESC) = 1
@@ -144,7 +153,11 @@ SELECT meter_id, count, round_even(mean * 10, 0) / 10 AS mean, round_even(std *
 FROM d"""
 
 NORMALIZE_READING_TIMES_SQL = "WITH " + PARSED_READINGS + r""",
-ids AS (SELECT reading_id, min(start_time) AS start_time FROM parsed WHERE reading_time IS NOT NULL GROUP BY reading_id),
+ids AS (
+  SELECT reading_id, start_time FROM parsed WHERE reading_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY load IS NOT NULL DESC, received_at DESC, reading_time DESC,
+                             load DESC, start_time DESC) = 1
+),
 t AS (SELECT reading_id, start_time, try_cast(start_time AS TIMESTAMPTZ) AS ts FROM ids)
 SELECT reading_id, timezone('UTC', ts) AS reading_time, timezone('Europe/Helsinki', ts) AS local_time,
   CAST(date_diff('minute', timezone('UTC', ts), timezone('Europe/Helsinki', ts)) AS INTEGER) AS utc_offset_minutes,
@@ -156,29 +169,21 @@ FROM t"""
 
 READING_QUALITY_REPORT_SQL = "WITH " + CLEAN_READINGS + r""",
 per_meter AS (SELECT meter_id, count(*) AS n_rows, count(DISTINCT reading_id) AS n_distinct FROM meter_readings GROUP BY meter_id),
-dist AS (
-  SELECT * FROM parsed
-  QUALIFY row_number() OVER (PARTITION BY meter_id, reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
-),
 fate AS (
   SELECT meter_id, count_if(reading_time IS NULL) AS n_bad_time,
     count_if(reading_time IS NOT NULL AND load IS NULL) AS n_bad_value,
     count_if(reading_time IS NOT NULL AND load IS NOT NULL) AS n_valid,
     count(DISTINCT CASE WHEN load IS NOT NULL THEN reading_time END) AS n_clean
-  FROM dist GROUP BY meter_id
+  FROM standing GROUP BY meter_id
 )
 SELECT meter_id, n_rows, n_rows - n_distinct AS n_repeats, n_bad_time, n_bad_value, n_valid - n_clean AS n_superseded, n_clean
 FROM per_meter JOIN fate USING (meter_id)"""
 
-LATE_READING_AUDIT_SQL = "WITH " + PARSED_READINGS + r""",
-dist AS (
-  SELECT * FROM parsed
-  QUALIFY row_number() OVER (PARTITION BY meter_id, reading_id ORDER BY received_at DESC, start_time DESC, value DESC) = 1
-),
+LATE_READING_AUDIT_SQL = "WITH " + STANDING_READINGS + r""",
 v AS (
   SELECT meter_id, strftime(timezone('Europe/Helsinki', reading_time), '%Y-%m') AS year_month,
     (epoch_us(received_at) - epoch_us(reading_time)) / 3.6e9 AS delay_hours
-  FROM dist WHERE reading_time IS NOT NULL AND load IS NOT NULL
+  FROM standing WHERE reading_time IS NOT NULL AND load IS NOT NULL
 )
 SELECT meter_id, year_month, count(*) AS n_valid, count_if(delay_hours > 24) AS n_late, max(delay_hours) AS max_delay_hours
 FROM v GROUP BY ALL"""

@@ -56,7 +56,7 @@ def write_readings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     """Clean readings and their quarantine (each refused reading with its reason)."""
     raw = read_table(spark, data_dir, "meter_readings")
     paths = {"clean_readings": _path(out_dir, "readings/clean"), "rejected_readings": _path(out_dir, "readings/rejected")}
-    sinks.write_table(readings.clean_readings(raw), paths["clean_readings"])
+    sinks.write_table(readings.clean_readings(raw), paths["clean_readings"], order_by=["meter_id", "reading_time"])
     sinks.write_table(readings.rejected_readings(raw), paths["rejected_readings"])
     for name, path in paths.items():
         _written(spark, path, name)
@@ -100,9 +100,10 @@ def write_weather_tables(spark: SparkSession, data_dir: str, out_dir: str) -> di
     from heatcast.sources.weather import read_weather_payloads, station_hours
 
     paths = {"station_weather": _path(out_dir, "weather/stations"), "weather_features": _path(out_dir, "weather/features")}
-    sinks.write_table(station_hours(read_weather_payloads(spark, table_path(data_dir, "weather_payloads"))), paths["station_weather"])
+    sinks.write_table(station_hours(read_weather_payloads(spark, table_path(data_dir, "weather_payloads"))), paths["station_weather"],
+                      order_by=["station", "local_time"])
     stations = _written(spark, paths["station_weather"], "station_weather")
-    sinks.write_table(weather_features(station_mean(stations)), paths["weather_features"])
+    sinks.write_table(weather_features(station_mean(stations)), paths["weather_features"], order_by=["region_code", "local_time"])
     _written(spark, paths["weather_features"], "weather_features")
     return paths
 
@@ -138,7 +139,7 @@ def write_priced_training_table(spark: SparkSession, data_dir: str, out_dir: str
     from heatcast.sources.prices import hourly_prices
 
     prices_path = _path(out_dir, "prices/hourly")
-    sinks.write_table(hourly_prices(read_table(spark, data_dir, "price_documents")), prices_path)
+    sinks.write_table(hourly_prices(read_table(spark, data_dir, "price_documents")), prices_path, order_by=["area", "price_time"])
     prices = _written(spark, prices_path, "hourly_prices")
     source = _path(out_dir, "training_table")
     target = _path(out_dir, "training_table_priced")

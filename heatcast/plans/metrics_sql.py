@@ -37,7 +37,7 @@ WITH per_h AS (
   PIVOT (
     SELECT CAST(h AS INTEGER) AS h, 'mae_' || model AS name, abs(q50 - y) AS e
     FROM (SELECT DISTINCT * FROM model_forecasts) WHERE y IS NOT NULL AND q50 IS NOT NULL
-  ) ON name USING avg(e) GROUP BY h
+  ) ON name IN ('mae_gbm_abs', 'mae_gbm_resid', 'mae_tft_abs', 'mae_tft_resid') USING avg(e) GROUP BY h
 )
 SELECT * FROM per_h
 UNION ALL BY NAME

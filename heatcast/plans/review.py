@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from heatcast import LOCAL_TZ, sinks
 from heatcast.functions.timeparse import local_wall_clock
-from heatcast.operators import metrics, targets
+from heatcast.operators import load_versions, metrics, stations, targets
+from heatcast.operators.level_changes import level_changes
+from heatcast.operators.outliers import suspicious_readings
+from heatcast.operators.resampled_errors import compare_with_intervals
 from heatcast.operators.resample import hourly_mean
 from heatcast.operators.windows import series_window
 from heatcast.plans import jobs
 from heatcast.session import scratch_path
 from heatcast.sources.pages import latest_page_readings
-from heatcast.sources.tables import read_table
+from heatcast.sources.tables import read_table, table_path
+from heatcast.sources.weather import read_weather_payloads
 
 KEYS = ["meter_id"]
 HOUR = 3600
@@ -144,3 +148,45 @@ def recalibrate_intervals(spark: SparkSession, data_dir: str, out: str | None =
         metrics.width(*before).alias("width_before"), metrics.width().alias("width_after"))
     sinks.write_json_documents(report, f"{root}/report")
     return written.drop(*before)
+
+
+def find_level_changes(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """When each meter's load level changed for good, apart from weather and season, and by how much."""
+    hours = jobs.join_load_weather(spark, data_dir).withColumn("local_date", F.to_date(local_wall_clock(F.col("hour_start"), tz)))
+    return level_changes(hours)
+
+
+def flag_suspicious_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings far from their neighbours in time, such as spikes and wrong signs."""
+    return suspicious_readings(jobs.clean_meter_readings(spark, data_dir))
+
+
+def fill_station_gaps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Values that weather stations missed, filled from the other stations of their region, with the sources' names.
+
+    The complete station-hour table, filled values in place, is written to ``out``.
+    """
+    payloads = read_weather_payloads(spark, table_path(data_dir, "weather_payloads"))
+    rows = stations.fill_from_neighbours(jobs.ingest_weather_payloads(spark, data_dir), stations.station_places(payloads))
+    path = out or scratch_path(spark, "complete-station-hours")
+    sinks.write_table(rows, path, replace="table", order_by=["station", "local_time"])
+    return stations.filled_values(spark.read.parquet(path))
+
+
+def hourly_load_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of each hourly load, written to ``out``; :func:`hourly_load_at` reads the table of any past time."""
+    path = out or scratch_path(spark, "hourly-load-versions")
+    versions = load_versions.hourly_load_versions(read_table(spark, data_dir, "meter_readings"))
+    sinks.write_table(versions, path, replace="table", order_by=["meter_id", "hour_start", "valid_from"])
+    return spark.read.parquet(path)
+
+
+def hourly_load_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The hourly load table as it was known at ``moment``."""
+    known = (F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment)))
+    return versions.where(known).select("meter_id", "hour_start", "heat_load", "n_readings")
+
+
+def compare_models_with_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an outside model is more accurate than another, or only lucky with its origins."""
+    return compare_with_intervals(jobs.outside_forecasts(spark, data_dir))

@@ -1,10 +1,11 @@
 """Raw meter readings: validation, quarantine and the clean one-per-instant table.
 
 A raw reading is valid when ``start_time`` is ISO-8601 with seconds and an
-explicit offset and ``value`` is plain decimal text.  Corrections arrive as
-new ``reading_id`` rows for the same meter and instant; the latest arrival
-wins, ties going to the larger ``reading_id``.  Exact repeats of one
-``reading_id`` count once.
+explicit offset and ``value`` is plain decimal text.  A reading is known by its
+meter and ``reading_id``; if its rows differ, one stands for it
+(:func:`standing_readings`), in every table and report alike.  Corrections
+arrive as new readings of the same meter and instant; the latest arrival wins,
+ties going to the larger ``reading_id``.
 """
 
 from __future__ import annotations
@@ -37,59 +38,44 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(raw: DataFrame) -> DataFrame:
-    """One row per meter and ``reading_id``, the latest arrival, with the number of its copies (``n_copies``)."""
-    order = F.struct("received_at", "start_time", "value")
-    others = [c for c in raw.columns if c not in ("meter_id", "reading_id")]
-    return (raw.groupBy("meter_id", "reading_id")
-            .agg(F.max_by(F.struct(*others), order).alias("r"), F.count("*").alias("n_copies"))
-            .select("meter_id", "reading_id", "r.*", "n_copies"))
+def standing_readings(raw: DataFrame, keys: tuple[str, ...] = ("meter_id", "reading_id")) -> DataFrame:
+    """One row per reading with ``reading_time``, ``load``, ``reject_reason`` and the number of its rows (``n_copies``).
 
+    A valid row stands before one with only a good time, and that before
+    others; then the latest arrival, the later instant and the larger load.
+    Readings are counted by an ordinary aggregation, so repeated rows collapse
+    inside each input task.  Nothing is filtered before it, since a filter on
+    parsed columns would make Spark parse every row twice.
+    """
+    time, load = F.col("reading_time"), F.col("load")
+    order = F.struct((time.isNotNull() & load.isNotNull()).alias("valid"), time.isNotNull().alias("timed"), "received_at", time, load,
+                     "start_time")
+    others = ["start_time", "received_at", "reading_time", "load", "reject_reason", *[c for c in ("meter_id",) if c not in keys]]
+    return (classify_readings(raw).groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("r"), F.count("*").alias("n_copies"))
+            .select(*keys, "r.*", "n_copies"))
 
-def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
-    """Clean readings with their UTC ``hour_start``: one winner per meter and instant.
-
-    The winner is chosen by an ordinary aggregation, so the planner runs a
-    partial aggregation before the shuffle: repeated copies of a reading
-    collapse inside each input task and at most one candidate per task and
-    instant crosses the network, however many copies one instant has.  The
-    shuffle key is ``(meter_id, hour_start, reading_time)``, so a meter with
-    a large share of all readings spreads over as many reducers as it has
-    instants.
-
-    Invalid rows are not filtered out before the aggregation, because a
-    filter on the parsed columns would make Spark parse every row twice
-    (once for the filter, once for the projection).  Instead validity ranks
-    first in the winner's order and invalid candidates carry a NULL load, so
-    an instant with any valid reading is won by a valid one, and groups
-    without one (including all rows of unparsable time, which share a NULL
-    key and collapse map-side) are dropped after the aggregation.
+
+def latest_per_instant(readings: DataFrame) -> DataFrame:
+    """The winner of each meter and instant among valid readings, with its UTC ``hour_start``.
+
+    The shuffle key is as fine as the instants, so a meter with a large share
+    of all readings spreads over many tasks.
     """
     from heatcast.functions.timeparse import utc_hour_start
 
-    parsed = classify_readings(raw)
-    valid = F.col("reject_reason").isNull()
-    rows = parsed.select(
-        "meter_id", "reading_time", "reading_id", "received_at",
-        F.when(valid, F.col("load")).alias("load"),
-        utc_hour_start(F.col("reading_time")).alias("hour_start"),
-    )
-    order = F.struct(F.col("load").isNotNull().alias("valid"), F.col("received_at"), F.col("reading_id"), F.col("load"))
-    best = F.max_by(F.struct("load", "reading_id", "received_at"), order)
-    return (
-        rows.groupBy("meter_id", "hour_start", "reading_time")
-        .agg(best.alias("w"))
-        .where(F.col("w.load").isNotNull())
-        .select("meter_id", "hour_start", "reading_time", "w.load", "w.reading_id", "w.received_at")
-    )
+    best = F.max_by(F.struct("load", "reading_id", "received_at"), F.struct("received_at", "reading_id", "load"))
+    rows = readings.withColumn("hour_start", utc_hour_start(F.col("reading_time")))
+    return rows.groupBy("meter_id", "hour_start", "reading_time").agg(best.alias("w")).select(
+        "meter_id", "hour_start", "reading_time", "w.*")
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """One valid reading per ``(meter_id, reading_time)``: the latest arrival wins.
+def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
+    """Clean readings with their UTC ``hour_start``: one winner per meter and instant."""
+    return latest_per_instant(standing_readings(raw).where(F.col("reject_reason").isNull()))
 
-    Ties on arrival go to the larger ``reading_id``.  Repeats of one
-    ``reading_id`` are identical candidates and need no separate distinct step.
-    """
+
+def clean_readings(raw: DataFrame) -> DataFrame:
+    """One valid reading per ``(meter_id, reading_time)``: the latest arrival wins, then the larger ``reading_id``."""
     return clean_readings_by_hour(raw).select(*CLEAN_COLUMNS)
 
 
@@ -106,10 +92,8 @@ def normalize_reading_times(raw: DataFrame, tz: str) -> DataFrame:
     """Each distinct reading with a parsable time as UTC instant, local wall clock and offsets."""
     from heatcast.functions.timeparse import local_wall_clock, utc_offset_minutes, written_offset_minutes
 
-    rows = raw.select("reading_id", "start_time").where(parse_iso_instant(F.col("start_time")).isNotNull())
-    per_id = rows.groupBy("reading_id").agg(F.min("start_time").alias("start_time"))
-    t = parse_iso_instant(F.col("start_time"))
-    return per_id.select(
+    t = F.col("reading_time")
+    return standing_readings(raw, ("reading_id",)).where(t.isNotNull()).select(
         "reading_id",
         t.alias("reading_time"),
         local_wall_clock(t, tz).alias("local_time"),
@@ -124,7 +108,7 @@ def reading_quality_report(raw: DataFrame) -> DataFrame:
     Distinct readings split into bad time, bad value, superseded corrections
     and clean winners, which together add up to the distinct count.
     """
-    readings = classify_readings(distinct_readings(raw))
+    readings = standing_readings(raw)
     count = lambda condition, name: F.count_if(condition).alias(name)
     instants = readings.groupBy("meter_id", "reading_time").agg(
         F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"),
@@ -142,7 +126,7 @@ def late_reading_audit(raw: DataFrame, tz: str, late_after_hours: float = 24.0)
     from heatcast.functions.calendar import year_month_label
     from heatcast.functions.timeparse import local_wall_clock
 
-    valid = classify_readings(distinct_readings(raw)).where(F.col("reject_reason").isNull())
+    valid = standing_readings(raw).where(F.col("reject_reason").isNull())
     delay_hours = (F.unix_micros("received_at") - F.unix_micros("reading_time")).cast("double") / F.lit(3.6e9)
     return (
         valid.select(

@@ -59,20 +59,12 @@ def read_weather_payloads(spark, path: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(path)
 
 
-def station_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES) -> DataFrame:
-    """One row per station and local hour with the weather variables.
-
-    Each payload's lists are zipped element by element and exploded with
-    their position (a NULL or short list gives NULL values), so an exploded
-    row carries only its own elements.
-    Overlapping payloads resolve per ``(station, local_time)`` to the latest
-    ``fetched_at``, then the larger ``payload_id``, then the first element of
-    a repeated clock-change hour; the aggregation key is fine-grained, so no
-    single station or month concentrates in one task.
+def payload_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES) -> DataFrame:
+    """Every element of every payload as a row with its position ``pos``; ``local_time`` is NULL if its text is malformed.
 
-    Elements with malformed time text are dropped after the aggregation (they
-    share one NULL key per station and collapse map-side), not by a filter
-    before it, which would make Spark parse every time text twice.
+    A payload's lists are zipped element by element and exploded with their
+    position (a NULL or short list gives NULL values), so an exploded row
+    carries only its own elements.
     """
     empty = F.array().cast("array<double>")
     zipped = F.arrays_zip(
@@ -82,11 +74,26 @@ def station_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES)
     exploded = payloads.select(
         "payload_id", "station", "region_code", "fetched_at", F.posexplode(zipped).alias("pos", "e"),
     )
-    rows = exploded.select(
+    return exploded.select(
         "payload_id", "station", "region_code", "fetched_at", "pos",
         wall_clock_of_text(F.col("e.time_text")).alias("local_time"),
         *[F.col(f"e.{v}").alias(v) for v in variables],
     )
+
+
+def station_hours(payloads: DataFrame, variables: list[str] = WEATHER_VARIABLES) -> DataFrame:
+    """One row per station and local hour with the weather variables.
+
+    Overlapping payloads resolve per ``(station, local_time)`` to the latest
+    ``fetched_at``, then the larger ``payload_id``, then the first element of
+    a repeated clock-change hour; the aggregation key is fine-grained, so no
+    single station or month concentrates in one task.
+
+    Elements with malformed time text are dropped after the aggregation (they
+    share one NULL key per station and collapse map-side), not by a filter
+    before it, which would make Spark parse every time text twice.
+    """
+    rows = payload_hours(payloads, variables)
     order = F.struct(F.col("fetched_at"), F.col("payload_id"), (-F.col("pos")).alias("first"))
     best = F.max_by(F.struct(F.col("local_time").isNotNull().alias("timed"), "region_code", *variables), order)
     return (

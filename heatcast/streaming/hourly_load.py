@@ -1,14 +1,13 @@
 """Hourly load kept up to date as readings arrive, late and corrected ones included.
 
-State is the clean-readings table (one winning reading per meter and
-instant).  A batch of raw readings is merged by keeping, per meter and
-instant, the latest arrival among the stored winner and the batch's
-candidates; then every hour of the slices the batch touched is recomputed
+State is one row per valid reading.  A batch of raw readings is merged by
+keeping, per meter and ``reading_id``, the latest arrival among the stored row
+and the batch's; then every hour of the slices the batch touched is recomputed
 from the state.  Both tables are partitioned into slices of a UTC period (month
 by default, or day) and a meter bucket; dynamic partition overwrite rewrites
-only the touched slices, so a batch costs in proportion to the slices it
-touches, not to the table.  On a large cluster, daily periods with many meter
-buckets keep a late reading from rewriting more than its own slice.
+only the touched slices.  A reading that returns with another time leaves its
+old slice, so that slice is touched too; to find it, only the ids of stored
+readings in the batch's range of ids are read.
 
 Merging is idempotent (a winner merged again stays the winner) and each
 batch is recorded in a commit log, so re-running a batch changes nothing and
@@ -25,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcast.operators.resample import hourly_mean
-from heatcast.session import checkpoint_dir
-from heatcast.sources.readings import clean_readings
+from heatcast.session import checkpoint_dir, cut_lineage
+from heatcast.sources.readings import latest_per_instant, standing_readings
 from heatcast.functions.timeparse import utc_hour_start
 
 STATE_COLUMNS = ["meter_id", "reading_time", "load", "reading_id", "received_at"]
@@ -43,22 +42,27 @@ def _period(col: str, period: str) -> F.Column:
 
 
 class HourlyLoadStore:
-    """A folder holding ``state/`` (clean readings), ``hourly/`` and ``_commits/``.
+    """A folder holding ``state/`` (valid readings), ``hourly/``, ``_commits/`` and ``_layout``.
 
     A merge rewrites whole slices: a ``period`` (``month`` or ``day``) of one of
-    ``buckets`` groups of meters, each by a task of its own.  Stores of many
-    meters want more buckets; feeds that mostly touch the last days want days.
+    ``buckets`` groups of meters.  By default the first batch decides how many:
+    one for every ``METERS_PER_BUCKET`` of its meters.  The layout is kept with
+    the store and holds for all later merges; stores without one have months and
+    sixteen buckets.  Feeds that mostly touch the last days want days.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month", buckets: int = 16):
+    METERS_PER_BUCKET = 20
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "month", buckets: int | None = None):
         self.spark = spark
-        self.period = period
-        self.buckets = buckets
         self.root = root.rstrip("/")
         self.state_path = f"{self.root}/state"
         self.hourly_path = f"{self.root}/hourly"
         self.commits_path = f"{self.root}/_commits"
         checkpoint_dir(spark)
+        stored = self._read_json(self.root).get("_layout") or ({"period": "month", "buckets": 16} if self._exists(self.state_path) else {})
+        self.period: str = stored.get("period", period)
+        self.buckets: int | None = stored.get("buckets", buckets)
 
     # -- commit log --------------------------------------------------------------------------------------------
     def _fs(self):
@@ -69,8 +73,12 @@ class HourlyLoadStore:
 
     def committed(self) -> dict[str, dict]:
         """Batches merged so far, with what was recorded for each."""
+        return self._read_json(self.commits_path)
+
+    def _read_json(self, folder: str) -> dict[str, dict]:
+        """Content of the JSON files in a folder, by name."""
         fs, jvm = self._fs()
-        base = jvm.org.apache.hadoop.fs.Path(self.commits_path)
+        base = jvm.org.apache.hadoop.fs.Path(folder)
         if not fs.exists(base):
             return {}
         out = {}
@@ -83,9 +91,9 @@ class HourlyLoadStore:
                 reader.close()
         return out
 
-    def _record(self, batch_id: str, info: dict) -> None:
+    def _record(self, name: str, info: dict) -> None:
         fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{batch_id}.json")
+        path = jvm.org.apache.hadoop.fs.Path(f"{name}.json")
         stream = fs.create(path, True)
         stream.write(bytearray(json.dumps(info).encode("utf-8")))
         stream.close()
@@ -96,22 +104,29 @@ class HourlyLoadStore:
 
     # -- tables ------------------------------------------------------------------------------------------------
     def state(self) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).select(*STATE_COLUMNS, "day", "bucket")
+        """Valid readings with their slice."""
+        stored = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+        return stored.where("meter_id is not null").select(*STATE_COLUMNS, "day", "bucket")
 
     def hourly(self) -> DataFrame:
         """The maintained hourly load table."""
         if not self._exists(self.hourly_path):
             return self.spark.createDataFrame([], HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
-        return self.spark.read.schema(HOURLY_SCHEMA).parquet(self.hourly_path).select(*HOURLY_COLUMNS)
+        stored = self.spark.read.schema(HOURLY_SCHEMA).parquet(self.hourly_path)
+        return stored.where("meter_id is not null").select(*HOURLY_COLUMNS)
 
     def _slice(self, df: DataFrame, time_col: str) -> DataFrame:
         """Tag rows with their rewrite slice: the period (``day`` column) and the meter bucket."""
         return df.withColumn("day", _period(time_col, self.period)).withColumn(
             "bucket", F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int"))
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        """Replace exactly the slices present in ``df``, one file per slice."""
-        df.repartition("day", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "bucket").parquet(path)
+    def _write(self, df: DataFrame, slices: DataFrame, path: str) -> None:
+        """Replace exactly the ``slices``; those without rows keep an empty mark, so that their old rows go.
+
+        Slices that are much larger than others are written by several tasks.
+        """
+        rows = df.unionByName(slices, allowMissingColumns=True).hint("rebalance", "day", "bucket")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "bucket").parquet(path)
 
     # -- merge -------------------------------------------------------------------------------------------------
     def merge(self, raw_batch: DataFrame, batch_id: str | None = None, info: dict | None = None) -> bool:
@@ -124,19 +139,26 @@ class HourlyLoadStore:
         batch_id = batch_id or _digest(raw_batch)
         if self._exists(f"{self.commits_path}/{batch_id}.json"):
             return False
-        candidates = self._slice(clean_readings(raw_batch), "reading_time")
-        slices = candidates.select("day", "bucket").distinct()
+        if self.buckets is None:
+            meters = raw_batch.select(F.approx_count_distinct("meter_id")).first()[0]
+            self.buckets = max(1, -(-meters // self.METERS_PER_BUCKET))
+        if not self._exists(self.state_path):
+            self._record(f"{self.root}/_layout", {"period": self.period, "buckets": self.buckets})
+        valid = standing_readings(raw_batch).where("reject_reason is null").select(*STATE_COLUMNS)
+        arrived = cut_lineage(self._slice(valid, "reading_time"))
+        slices, readings = arrived.select("day", "bucket").distinct(), arrived
         if self._exists(self.state_path):
-            stored = self.state().join(slices, ["day", "bucket"], "left_semi")
-            merged = clean_readings_union(stored, candidates)
-        else:
-            merged = candidates
-        merged = merged.checkpoint(eager=True)
-        self._write(merged, self.state_path)
-        touched = self.state().join(merged.select("day", "bucket").distinct(), ["day", "bucket"], "left_semi")
-        hourly = self._slice(hourly_mean(touched, ["meter_id"]), "hour_start")
-        self._write(hourly.select(*HOURLY_COLUMNS, "day", "bucket"), self.hourly_path)
-        self._record(batch_id, info or {})
+            first, last = arrived.agg(F.min("reading_id"), F.max("reading_id")).first()
+            stored = self.state()
+            again = stored.where(F.col("reading_id").between(F.lit(first), F.lit(last)))
+            slices = slices.union(again.join(arrived, ["meter_id", "reading_id"], "left_semi").select("day", "bucket")).distinct()
+            slices = cut_lineage(slices)
+            readings = _latest_per_reading(stored.join(slices, ["day", "bucket"], "left_semi").unionByName(arrived))
+        readings = cut_lineage(readings)
+        self._write(readings, slices, self.state_path)
+        hourly = self._slice(hourly_mean(latest_per_instant(readings), ["meter_id"]), "hour_start")
+        self._write(hourly.select(*HOURLY_COLUMNS, "day", "bucket"), slices, self.hourly_path)
+        self._record(f"{self.commits_path}/{batch_id}", info or {})
         return True
 
 
@@ -147,18 +169,15 @@ def _digest(batch: DataFrame) -> str:
     return f"rows-{count}-{(mixed or 0) % 2**64:016x}-{int(total or 0) % 2**64:016x}"
 
 
-def clean_readings_union(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Winner per meter and instant over stored winners and new candidates (latest arrival wins)."""
-    cols = [*STATE_COLUMNS, "day", "bucket"]
-    both = stored.select(*cols).unionByName(candidates.select(*cols))
-    order = F.struct("received_at", "reading_id", "load")
-    best = F.max_by(F.struct("load", "reading_id", "received_at", "day", "bucket"), order)
-    return both.groupBy("meter_id", "reading_time").agg(best.alias("w")).select(
-        "meter_id", "reading_time", "w.load", "w.reading_id", "w.received_at", "w.day", "w.bucket")
+def _latest_per_reading(readings: DataFrame) -> DataFrame:
+    """The row that stands for each reading, over stored and newly arrived ones."""
+    others = ["reading_time", "load", "received_at", "day", "bucket"]
+    best = F.max_by(F.struct(*others), F.struct("received_at", "reading_time", "load"))
+    return readings.groupBy("meter_id", "reading_id").agg(best.alias("r")).select("meter_id", "reading_id", "r.*")
 
 
 def incremental_hourly_load(spark: SparkSession, raw: DataFrame, cutoff, root: str, period: str = "month",
-                            buckets: int = 16) -> DataFrame:
+                            buckets: int | None = None) -> DataFrame:
     """Build the hourly table from readings received before ``cutoff``, then merge the rest.
 
     The result equals the hourly mean over all readings for any cutoff.
@@ -172,7 +191,7 @@ def incremental_hourly_load(spark: SparkSession, raw: DataFrame, cutoff, root: s
 
 
 def run_hourly_load_stream(spark: SparkSession, feed_dir: str, schema, root: str, checkpoint: str,
-                           files_per_trigger: int = 1, period: str = "month", buckets: int = 16) -> HourlyLoadStore:
+                           files_per_trigger: int = 1, period: str = "month", buckets: int | None = None) -> HourlyLoadStore:
     """Process every reading file that has landed in ``feed_dir`` and stop.
 
     Files are taken in arrival order, ``files_per_trigger`` per micro-batch;
