@@ -14,6 +14,9 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BSD_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                   "the following conditions are met")
+
 #: License identifiers with the notices and opening words that announce them.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -32,12 +35,14 @@ TEMPLATES = {
     "BSD-2-Clause": [
         "Released under the BSD 2-Clause License.",
         "BSD 2-Clause License",
+        _BSD_CONDITIONS,
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        _BSD_CONDITIONS,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -101,7 +106,9 @@ TEMPLATES = {
 }
 
 #: Words of which every template above holds one; passages without any are not compared with them.
-_ANNOUNCES = r"(?i)licen[cs]|redistribut|permission is hereby|hereby\s+granted|unencumbered"
+_ANNOUNCES = r"(?i)licen[cs]|redistribut|permission is hereby|hereby\s+granted|unencumbered|endorse\s+or\s+promote"
+#: Parts into which the files of a directory are dealt, so that a large one doesn't land in one task.
+_PARTS = 16
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.\-_][^/]*)?$"
 _SEPARATORS = r"[^a-z0-9.]+|\.(?![0-9])"
 
@@ -123,8 +130,9 @@ def license_mentions(files: DataFrame, path_col: str = "path", text_col: str = "
                      templates: dict[str, list[str]] | None = None) -> DataFrame:
     """The best license of each file that names one: ``path``, ``license``, ``similarity``.
 
-    Lines and paragraphs of the whole text are passages of their own.  Ties go
-    to the license that comes first in the alphabet.
+    Lines and paragraphs of the whole text are passages of their own.  Of
+    equally similar licenses, the one with more templates in the file wins, as
+    some licenses share passages; then the first in the alphabet.
     """
     spark: SparkSession = files.sparkSession
     templates = templates or TEMPLATES
@@ -148,11 +156,12 @@ def license_mentions(files: DataFrame, path_col: str = "path", text_col: str = "
     products = (found.join(F.broadcast(by_term.withColumnRenamed("weight", "other")), "term")
                 .groupBy("file", "passage", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
     similar = (products.join(lengths, ["file", "passage"])
-               .select("file", F.substring_index("template", "#", 1).alias("license"),
+               .select("file", "template", F.substring_index("template", "#", 1).alias("license"),
                        F.round(F.col("product") / F.col("length"), 9).alias("similarity"))
                .where(F.col("similarity") >= least)
-               .groupBy("file", "license").agg(F.max("similarity").alias("similarity")))
-    return (similar.groupBy("file").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
+               .groupBy("file", "license").agg(F.max("similarity").alias("similarity"), F.size(F.collect_set("template")).alias("templates")))
+    order = F.struct((-F.col("similarity")).alias("order"), (-F.col("templates")).alias("templates"), "license")
+    return (similar.groupBy("file").agg(F.min(order).alias("best"))
             .select(F.col("file.path").alias("path"), F.col("best.license").alias("license"),
                     (-F.col("best.order")).alias("similarity")))
 
@@ -186,9 +195,11 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     directories = rows.where(F.col("path").isNotNull()).select(_directory(F.col("path")).alias("directory")).distinct()
     passed_on = (directories.select("directory", F.explode(_above(F.col("directory"))).alias("above"))
                  .join(holders, "above").groupBy("directory")
-                 .agg(F.max_by("held", F.length("above")).alias("held")))
-    return (rows.select("path", _directory(F.col("path")).alias("directory"))
-            .join(own, "path", "left").join(passed_on, "directory", "left")
+                 .agg(F.max_by("held", F.length("above")).alias("held"))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)))))
+    part = F.pmod(F.xxhash64("path"), F.lit(_PARTS)).cast("int").alias("part")
+    return (rows.select("path", _directory(F.col("path")).alias("directory"), part)
+            .join(own, "path", "left").join(passed_on, ["directory", "part"], "left")
             .select("path", F.coalesce("license", "held.license").alias("license"),
                     F.coalesce(F.col("similarity"), -F.col("held.order")).alias("similarity"),
                     F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("held.path")).alias("found_in")))

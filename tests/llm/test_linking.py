@@ -83,8 +83,8 @@ def test_related_licenses_are_told_apart(spark):
                    "Public License as published by the Free Software Foundation; either version 2 of the License",
         "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3",
         "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-        "BSD-2-Clause": "BSD 2-Clause License\n\n" + TEMPLATES["BSD-3-Clause"][-1], "ISC": TEMPLATES["ISC"][-1],
-        "BSD-3-Clause": "BSD 3-Clause License\n\n" + TEMPLATES["BSD-3-Clause"][-1],
+        "BSD-2-Clause": "BSD 2-Clause License\n\n" + TEMPLATES["BSD-2-Clause"][-1], "ISC": TEMPLATES["ISC"][-1],
+        "BSD-3-Clause": "BSD 3-Clause License\n\n" + TEMPLATES["BSD-2-Clause"][-1],
         "Unlicense": "This is free and unencumbered software released into the public domain."}
     found = license_mentions(spark.createDataFrame(list(named.items()), "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {name: name for name in named}
@@ -96,3 +96,15 @@ def test_quoted_paragraph_with_lines_wrapped_anew(spark):
              (1, 1, "b", "> the pump in\n> the cellar has stopped\n> again.\nI will look at it.")]
     linked = link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert {r.turn: r.reply_to for r in linked} == {0: None, 1: 0}
+
+
+def test_bsd_licenses_without_titles_are_told_apart(spark):
+    """License texts as they are usually wrapped."""
+    two = ("Copyright (c) 2020, Somebody\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above "
+           "copyright notice, this\n   list of conditions and the following disclaimer.\n")
+    three = two + ("\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+                   "products derived from\n   this software without specific prior written permission.\n")
+    files = [("a/LICENSE", two), ("b/COPYING", three), *((f"{d}/{i}.c", None) for d in "ab" for i in range(40))]
+    got = file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {(r.path[0], r.license) for r in got} == {("a", "BSD-2-Clause"), ("b", "BSD-3-Clause")} and len(got) == 82
