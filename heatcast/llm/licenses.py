@@ -131,8 +131,8 @@ def license_mentions(files: DataFrame, path_col: str = "path", text_col: str = "
     """The best license of each file that names one: ``path``, ``license``, ``similarity``.
 
     Lines and paragraphs of the whole text are passages of their own.  Of
-    equally similar licenses, the one with more templates in the file wins, as
-    some licenses share passages; then the first in the alphabet.
+    equally similar licenses, the one whose templates are more similar in all
+    wins, as some licenses share passages; then the first in the alphabet.
     """
     spark: SparkSession = files.sparkSession
     templates = templates or TEMPLATES
@@ -159,8 +159,9 @@ def license_mentions(files: DataFrame, path_col: str = "path", text_col: str = "
                .select("file", "template", F.substring_index("template", "#", 1).alias("license"),
                        F.round(F.col("product") / F.col("length"), 9).alias("similarity"))
                .where(F.col("similarity") >= least)
-               .groupBy("file", "license").agg(F.max("similarity").alias("similarity"), F.size(F.collect_set("template")).alias("templates")))
-    order = F.struct((-F.col("similarity")).alias("order"), (-F.col("templates")).alias("templates"), "license")
+               .groupBy("file", "license", "template").agg(F.max("similarity").alias("similarity"))
+               .groupBy("file", "license").agg(F.max("similarity").alias("similarity"), F.round(F.sum("similarity"), 6).alias("in_all")))
+    order = F.struct((-F.col("similarity")).alias("order"), (-F.col("in_all")).alias("in_all"), "license")
     return (similar.groupBy("file").agg(F.min(order).alias("best"))
             .select(F.col("file.path").alias("path"), F.col("best.license").alias("license"),
                     (-F.col("best.order")).alias("similarity")))
