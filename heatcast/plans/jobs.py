@@ -311,21 +311,25 @@ def flag_holiday_eve(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_holiday_eve(rows, KEYS, "hour_start").select("meter_id", "hour_start", "is_holiday", "is_holiday_eve")
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training_rows(spark: SparkSession, data_dir: str, hourly: DataFrame | None = None, meters: DataFrame | None = None) -> DataFrame:
     from heatcast.operators.weather import weather_features
     from heatcast.plans.training import training_rows
 
-    features = load.build_hourly_load(_hourly(spark, data_dir))
+    features = load.build_hourly_load(_hourly(spark, data_dir) if hourly is None else hourly)
     weather = weather_features(_regional(spark, data_dir))
-    return training_rows(features, read_table(spark, data_dir, "meters"), weather,
+    return training_rows(features, read_table(spark, data_dir, "meters") if meters is None else meters, weather,
                          read_table(spark, data_dir, "holidays"), read_table(spark, data_dir, "school_terms"))
 
 
-def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide per-meter hourly training table, gap-filled and rounded."""
+def build_training_table(spark: SparkSession, data_dir: str, hourly: DataFrame | None = None,
+                         meters: DataFrame | None = None) -> DataFrame:
+    """The wide per-meter hourly training table, gap-filled and rounded.
+
+    ``hourly`` and ``meters`` replace the hourly loads and meters of the folder, for series other than single meters.
+    """
     from heatcast.plans.training import finish_training_table
 
-    return finish_training_table(_training_rows(spark, data_dir))
+    return finish_training_table(_training_rows(spark, data_dir, hourly, meters))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from heatcast import LOCAL_TZ, sinks
 from heatcast.functions.timeparse import local_wall_clock
-from heatcast.operators import load_versions, metrics, stations, targets
+from heatcast.operators import load_versions, metrics, reconciliation, stations, targets
 from heatcast.operators.level_changes import level_changes
 from heatcast.operators.outliers import suspicious_readings
 from heatcast.operators.resampled_errors import compare_with_intervals
 from heatcast.operators.resample import hourly_mean
 from heatcast.operators.windows import series_window
-from heatcast.plans import jobs
-from heatcast.session import scratch_path
+from heatcast.plans import jobs, linear
+from heatcast.session import cut_lineage, scratch_path
 from heatcast.sources.pages import latest_page_readings
 from heatcast.sources.tables import read_table, table_path
 from heatcast.sources.weather import read_weather_payloads
@@ -190,3 +190,33 @@ def hourly_load_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
 def compare_models_with_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an outside model is more accurate than another, or only lucky with its origins."""
     return compare_with_intervals(jobs.outside_forecasts(spark, data_dir))
+
+
+def reconcile_region_forecasts(spark: SparkSession, data_dir: str, out: str | None = None, tz: str = LOCAL_TZ,
+                               years: targets.SplitYears = targets.SplitYears()) -> DataFrame:
+    """Test-year forecasts of all meters and regions, adjusted so that the meters of a region add up to its total.
+
+    Both come from linear models; a region's row has no ``meter_id``.  Origins
+    followed by a gap are left out, since their rows aren't those of other
+    meters.  ``out`` gets the folders ``forecasts`` and ``report`` (JSON): mean
+    absolute errors of meters and regions before and after.
+    """
+    hourly = cut_lineage(jobs.hourly_mean_load(spark, data_dir).select("meter_id", "hour_start", "heat_load"))
+    meters = read_table(spark, data_dir, "meters")
+    trained = F.year(local_wall_clock(F.col("hour_start"), tz)).between(*years.train)
+    usual = cut_lineage(reconciliation.usual_loads(hourly, meters, trained))
+    regions = usual.select(reconciliation.region_id().alias("meter_id"), "region_code").distinct()
+    table = jobs.build_training_table(spark, data_dir, hourly.unionByName(reconciliation.region_series(hourly, usual)),
+                                      meters.unionByName(regions, allowMissingColumns=True))
+    origins = cut_lineage(linear.model_origins(table, years=years).where("complete and split is not null"))
+    models = linear.fit_linear_models(origins.where("split = 'train'"), linear.feature_columns(table.columns))
+    forecasts = targets.add_split(linear.predict(models, origins.where("steady")), "origin", tz, years)
+    root = out or scratch_path(spark, "reconciled")
+    sinks.write_table(reconciliation.reconcile(cut_lineage(forecasts), usual), f"{root}/forecasts", replace="table",
+                      order_by=["region_code", "meter_id", "origin", "h"])
+    written = spark.read.parquet(f"{root}/forecasts")
+    error = lambda name: F.avg(F.abs(F.col(name) - F.col("y")))
+    report = written.groupBy("region_code", F.col("meter_id").isNull().alias("is_region")).agg(
+        F.count("*").alias("n_rows"), error("forecast").alias("mae_before"), error("reconciled").alias("mae_after"))
+    sinks.write_json_documents(report, f"{root}/report")
+    return written
