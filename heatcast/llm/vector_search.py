@@ -60,22 +60,31 @@ def learn_codes(sample: np.ndarray, bits: int = 128, found: float = 0.99, k: int
     return BinaryCodes(center, codes.rotation, radius)
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, one row for each word of all codes."""
+    padded = np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8)))
+    return np.ascontiguousarray(padded.view(np.uint64).T)
+
+
 class SubstringIndex:
     """Rows of a block by the value of each substring of their code."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self._order = np.argsort(codes, axis=0, kind="stable")
+        self._words = _words(codes)
+        self._order = np.ascontiguousarray(np.argsort(codes, axis=0, kind="stable").astype(np.int32).T)
         self._counts = [np.bincount(column, minlength=256) for column in codes.T]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose codes differ from ``code`` in at most ``radius`` bits."""
-        seen = np.zeros(len(self.codes), bool)
+        seen = np.zeros(self._words.shape[1], bool)
         for i, value in enumerate(code):
             probed = _DISTANCE[value] <= radius // len(code)
-            seen[self._order[np.repeat(probed, self._counts[i]), i]] = True
+            seen[self._order[i][np.repeat(probed, self._counts[i])]] = True
         rows = np.flatnonzero(seen)
-        return rows[_DISTANCE[self.codes[rows], code].sum(axis=1) <= radius]
+        apart = np.zeros(len(rows), np.int32)
+        for held, word in zip(self._words, _words(code[None, :])[:, 0]):
+            apart += np.bitwise_count(held[rows] ^ word)
+        return rows[apart <= radius]
 
 
 def _search(codes: BinaryCodes, k: int):
@@ -109,8 +118,7 @@ def _search(codes: BinaryCodes, k: int):
 
 
 def nearest_vectors(df: DataFrame, is_query, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20,
-                    bits: int = 128, sample_rows: int = 20_000, block_rows: int = 8192,
-                    block_queries: int = 2048) -> DataFrame:
+                    bits: int = 128, sample_rows: int = 20_000, block_bytes: int = 32 << 20) -> DataFrame:
     """The ``k`` nearest rows of each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``is_query`` is a condition on ``df``; every other row than the query's own
@@ -118,8 +126,11 @@ def nearest_vectors(df: DataFrame, is_query, id_col: str = "vec_id", vector_col:
     another length than most, or hold null or non-finite components take no
     part, and neither do null ids; of rows that share an id, one takes part.
     The codes are learned from about ``sample_rows`` vectors, drawn by a hash
-    of the id; every row is indexed.  Rows and queries meet in blocks of
-    bounded size, and each block returns at most ``k`` rows a query.
+    of the id; every row is indexed.  Rows and queries meet in blocks, and each
+    block returns at most ``k`` rows a query.  A block holds ``block_bytes`` of
+    vectors and half as much of queries: a vector of 64 components is sent once
+    for every 32,768 queries, a query once for every 65,536 vectors.  Tables of
+    fewer blocks than the cluster has cores are cut finer.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -135,7 +146,10 @@ def nearest_vectors(df: DataFrame, is_query, id_col: str = "vec_id", vector_col:
     sample = rows.where(draw < int(min(1.0, sample_rows / common.n) * (1 << 30))).select("vector").collect()
     codes = learn_codes(np.array([row.vector for row in sample] or [[1.0] * common.length]), bits, k=k)
 
-    blocks, query_blocks = -(-common.n // block_rows), max(1, -(-common.asked // block_queries))
+    block_rows = max(2, block_bytes // (8 * common.length))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-common.n // block_rows), min(cores, -(-common.n // 4096)))
+    query_blocks = max(1, -(-common.asked // (block_rows // 2)))
     deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     held = rows.select("vec_id", "vector", deal(blocks, 3).alias("block"), each(query_blocks).alias("part"))

@@ -55,7 +55,7 @@ def test_nearest_vectors_against_all_products(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(5000, None), (5020, [0.0] * 16), (5040, [1.0] * 15 + [float("nan")]), (5060, [1.0] * 15 + [None]), (5080, [1.0]), (None, [1.0] * 16)]
     df = spark.createDataFrame(rows + odd + rows[:3], "vec_id long, embedding array<double>").withColumn("rank", F.lit(0))
-    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, k=10, block_rows=400, block_queries=30).toPandas()
+    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, k=10, block_bytes=60 * 16 * 8).toPandas()
     assert sorted(set(got.query_id)) == list(range(0, 1500, 20)) and (got.groupby("query_id").size() == 10).all()
     hits = 0
     for query, found in got.sort_values("rank").groupby("query_id"):
