@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM, avoid Cartesian products and prune the scan."""
 
+import re
+
 import pytest
 
 from heatcast.plans import jobs
@@ -24,15 +26,17 @@ def test_no_python_or_cartesian_nodes(spark, job):
     assert not [n for n in BAD_NODES if n in text]
 
 
-def test_naive_backtest_shuffles_twice(spark):
+def test_naive_backtest_shuffles_once_for_each_key(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_text(jobs.naive_backtest(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # readings by (meter, hour, instant) after a map-side partial dedupe; partial hourly sums by
-    # (meter, hour); hourly rows by meter, whose partitioning the window and per-meter aggregate share
-    assert text.count("Exchange hashpartitioning") == 3
+    # rows of one reading by its id and readings by (meter, hour, instant), both after a map-side partial
+    # dedupe; partial hourly sums by (meter, hour); hourly rows by meter, whose partitioning the window
+    # and per-meter aggregate share
+    keys = [re.findall(r"(\w+)#", found) for found in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)]
+    assert keys == [["meter_id"], ["meter_id", "hour_start"], ["meter_id", "hour_start", "reading_time"], ["meter_id", "reading_id"]]
     assert text.count("Window [") == 1
     assert "partial_max_by" in text and "partial_avg" in text
 
