@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from heatcast import LOCAL_TZ
 from heatcast.plans import jobs
 from tests.conftest import data_dir
 
@@ -46,3 +47,9 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<reading_id:bigint,meter_id:bigint,start_time:string,value:string,received_at:timestamp>" in text
     text = plan_text(jobs.split_by_period(spark, data_dir("sf0.001")))
     assert "FileScan parquet" in text
+
+
+@pytest.mark.parametrize("job", [jobs.calendar_parts, jobs.demand_period_flags])
+def test_local_clock_is_worked_out_once_a_row(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(LOCAL_TZ) == 1
