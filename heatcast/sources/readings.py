@@ -55,23 +55,36 @@ def standing_readings(raw: DataFrame, keys: tuple[str, ...] = ("meter_id", "read
             .select(*keys, "r.*", "n_copies"))
 
 
+def valid_readings(raw: DataFrame) -> DataFrame:
+    """The valid ones of :func:`standing_readings`: ``meter_id, reading_id, received_at, reading_time, load``.
+
+    A valid row stands before all others, so only valid rows are compared, and
+    only by what later steps use; no text is sorted or shuffled.
+    """
+    row = F.when(F.col("reject_reason").isNull(), F.struct("received_at", "reading_time", "load"))
+    return (classify_readings(raw).groupBy("meter_id", "reading_id").agg(F.max(row).alias("r")).where(F.col("r").isNotNull())
+            .select("meter_id", "reading_id", "r.*"))
+
+
 def latest_per_instant(readings: DataFrame) -> DataFrame:
     """The winner of each meter and instant among valid readings, with its UTC ``hour_start``.
 
     The shuffle key is as fine as the instants, so a meter with a large share
-    of all readings spreads over many tasks.
+    of all readings spreads over many tasks.  The winner's id and arrival are
+    an aggregate of their own, which falls away where only loads are used.
     """
     from heatcast.functions.timeparse import utc_hour_start
 
-    best = F.max_by(F.struct("load", "reading_id", "received_at"), F.struct("received_at", "reading_id", "load"))
     rows = readings.withColumn("hour_start", utc_hour_start(F.col("reading_time")))
-    return rows.groupBy("meter_id", "hour_start", "reading_time").agg(best.alias("w")).select(
-        "meter_id", "hour_start", "reading_time", "w.*")
+    return rows.groupBy("meter_id", "hour_start", "reading_time").agg(
+        F.max_by("load", F.struct("received_at", "reading_id", "load")).alias("load"),
+        F.max(F.struct("received_at", "reading_id")).alias("w"),
+    ).select("meter_id", "hour_start", "reading_time", "load", "w.reading_id", "w.received_at")
 
 
 def clean_readings_by_hour(raw: DataFrame) -> DataFrame:
     """Clean readings with their UTC ``hour_start``: one winner per meter and instant."""
-    return latest_per_instant(standing_readings(raw).where(F.col("reject_reason").isNull()))
+    return latest_per_instant(valid_readings(raw))
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

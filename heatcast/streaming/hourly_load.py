@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heatcast.operators.resample import hourly_mean
 from heatcast.session import checkpoint_dir, cut_lineage
-from heatcast.sources.readings import latest_per_instant, standing_readings
+from heatcast.sources.readings import latest_per_instant, valid_readings
 from heatcast.functions.timeparse import utc_hour_start
 
 STATE_COLUMNS = ["meter_id", "reading_time", "load", "reading_id", "received_at"]
@@ -144,7 +144,7 @@ class HourlyLoadStore:
             self.buckets = max(1, -(-meters // self.METERS_PER_BUCKET))
         if not self._exists(self.state_path):
             self._record(f"{self.root}/_layout", {"period": self.period, "buckets": self.buckets})
-        valid = standing_readings(raw_batch).where("reject_reason is null").select(*STATE_COLUMNS)
+        valid = valid_readings(raw_batch).select(*STATE_COLUMNS)
         arrived = cut_lineage(self._slice(valid, "reading_time"))
         slices, readings = arrived.select("day", "bucket").distinct(), arrived
         if self._exists(self.state_path):

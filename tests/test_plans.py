@@ -49,7 +49,20 @@ def test_scan_reads_only_needed_columns(spark):
     assert "FileScan parquet" in text
 
 
+def static_plan(spark, job, folder="sf0.001"):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return plan_text(job(spark, data_dir(folder)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 @pytest.mark.parametrize("job", [jobs.calendar_parts, jobs.demand_period_flags])
 def test_local_clock_is_worked_out_once_a_row(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(LOCAL_TZ) == 1
+
+
+def test_readings_are_compared_without_their_text(spark):
+    compared = re.findall(r"SortAggregate.*", static_plan(spark, jobs.hourly_mean_load))
+    assert compared and not [line for line in compared if "start_time" in line]
