@@ -236,3 +236,20 @@ def test_sequence_windows_follow_the_series(spark):
         assert list(r.base) == own.base.tolist() and list(r.resid) == own.resid.tolist()
         assert list(r.next_hour) == series.hour[at + 1:at + 25].tolist()
         assert list(r.next_dayofweek) == series.dayofweek[at + 1:at + 25].tolist()
+
+
+def test_sequence_windows_of_many_meters_are_dealt_to_many_tasks(spark, tmp_path):
+    # made-up readings of 40 meters
+    hours = spark.range(40 * 60).selectExpr(
+        "id AS reading_id", "id % 40 AS meter_id", "date_format(timestamp_seconds(1704067200 + 3600 * (id div 40)), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS start_time",
+        "'1.5' AS value", "timestamp_seconds(1704067200 + 3600 * id) AS received_at")
+    hours.write.parquet(f"{tmp_path}/meter_readings.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/holidays.parquet").limit(0).write.parquet(f"{tmp_path}/holidays.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        windows = jobs.build_sequence_windows(spark, str(tmp_path), past=25, out=f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    files = windows.groupBy(F.input_file_name()).agg(F.count_distinct("meter_id").alias("n")).collect()
+    assert windows.count() == 40 * (60 - 24 - 24) and max(f.n for f in files) < 40
