@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
 from heatcast.plans import csv_build, review, review_sql
@@ -50,3 +51,12 @@ def test_csv_dataset_accounts_for_every_file(spark, tmp_path):
     assert of.n_rows.to_dict() == expected.groupby(expected.meter_id.astype(str)).size().to_dict()
     assert of.n_values.sum() == expected.notna().sum().sum()
     assert set(counts.stage) == {"load", "monthly", "weather", "prices", "dataset"}
+
+
+def test_csv_dataset_is_compressed_and_in_order_of_time(spark, tmp_path):
+    csv_build.build_csv_dataset(spark, data_dir("sf0.001"), str(tmp_path))
+    for stage, series, time in [("load", "meter_id", "hour_start"), ("weather", "region_code", "local_time"), ("dataset", "meter_id", "hour_start")]:
+        files = sorted(tmp_path.glob(f"{stage}/part-*"))
+        assert files and all(f.suffix == ".gz" for f in files)
+        rows = pd.concat([pd.read_csv(f) for f in files])
+        assert rows.groupby(series)[time].apply(lambda t: t.is_monotonic_increasing).all()
