@@ -66,3 +66,11 @@ def test_local_clock_is_worked_out_once_a_row(spark, job):
 def test_readings_are_compared_without_their_text(spark):
     compared = re.findall(r"SortAggregate.*", static_plan(spark, jobs.hourly_mean_load))
     assert compared and not [line for line in compared if "start_time" in line]
+
+
+def shuffle_keys(text):
+    return [re.findall(r"(\w+)#", found) for found in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)]
+
+
+def test_training_rows_are_shuffled_to_their_meter_once(spark):
+    assert shuffle_keys(static_plan(spark, jobs.build_training_table)).count(["meter_id"]) == 1
