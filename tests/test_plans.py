@@ -74,3 +74,12 @@ def shuffle_keys(text):
 
 def test_training_rows_are_shuffled_to_their_meter_once(spark):
     assert shuffle_keys(static_plan(spark, jobs.build_training_table)).count(["meter_id"]) == 1
+
+
+def test_prices_are_looked_up_before_the_table_gets_its_columns(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be broadcast
+    try:
+        text = static_plan(spark, jobs.refresh_prices)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffle_keys(text)[0] == ["meter_id"]
