@@ -18,11 +18,14 @@ WINNERS = "meter_id long, reading_time timestamp, known_from timestamp, load dou
 def reading_versions(raw: DataFrame) -> DataFrame:
     """What was believed of each valid reading, from one arrival to the next: ``known_from`` to ``known_to``.
 
-    ``leaves`` marks versions after which the reading has another time.
+    ``leaves`` marks versions after which the reading has another time.  Rows
+    are shuffled once, to their reading, without their text.
     """
-    order = F.struct("reading_time", "load")
-    arrivals = (classify_readings(raw).groupBy("meter_id", "reading_id", F.col("received_at").alias("known_from"))
-                .agg(F.max_by(F.struct("reading_time", "load"), F.when(F.col("reject_reason").isNull(), order)).alias("r"))
+    valid = F.col("reject_reason").isNull()
+    rows = classify_readings(raw).select("meter_id", "reading_id", F.col("received_at").alias("known_from"),
+                                         F.when(valid, F.col("reading_time")).alias("reading_time"), F.when(valid, F.col("load")).alias("load"))
+    row = F.when(F.col("reading_time").isNotNull(), F.struct("reading_time", "load"))
+    arrivals = (rows.repartition("meter_id", "reading_id").groupBy("meter_id", "reading_id", "known_from").agg(F.max(row).alias("r"))
                 .where(F.col("r").isNotNull()).select("meter_id", "reading_id", "known_from", "r.*"))
     following = Window.partitionBy("meter_id", "reading_id").orderBy("known_from")
     return arrivals.withColumns({"known_to": F.lead("known_from").over(following),
@@ -79,13 +82,15 @@ def hourly_load_versions(raw: DataFrame) -> DataFrame:
 
     A change of one reading moves the hour's sum and count; both are added up in
     order of arrival, as exact decimals.  An hour has few readings and fewer
-    changes, so every hour is a small group.
+    changes, so every hour is a small group, and all steps take place where its
+    rows were shuffled to.
     """
-    own = Window.partitionBy("meter_id", "reading_time").orderBy("known_from")
+    own = Window.partitionBy("meter_id", "hour_start", "reading_time").orderBy("known_from")
     exact = lambda c: F.coalesce(F.col(c).try_cast("decimal(30,10)"), F.lit(0).cast("decimal(30,10)"))
     fits = lambda c: F.coalesce(F.col(c).try_cast("decimal(30,10)").cast("double") == F.col(c), F.col(c).isNull())
-    changes = instant_versions(raw).withColumn("before", F.lag("load").over(own)).select(
-        "meter_id", utc_hour_start(F.col("reading_time")).alias("hour_start"), F.col("known_from").alias("valid_from"),
+    instants = instant_versions(raw).withColumn("hour_start", utc_hour_start(F.col("reading_time"))).repartition("meter_id", "hour_start")
+    changes = instants.withColumn("before", F.lag("load").over(own)).select(
+        "meter_id", "hour_start", F.col("known_from").alias("valid_from"),
         (exact("load") - exact("before")).alias("exact"), (F.coalesce("load", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))).alias("rough"),
         (F.col("load").isNotNull().cast("long") - F.col("before").isNotNull().cast("long")).alias("n"),
         ((~fits("load")).cast("long") - (~fits("before")).cast("long")).alias("large"))

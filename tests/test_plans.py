@@ -1,10 +1,12 @@
 """Physical plans stay on the JVM, avoid Cartesian products and prune the scan."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from heatcast import LOCAL_TZ
+from heatcast.operators import load_versions
 from heatcast.plans import jobs
 from tests.conftest import data_dir
 
@@ -83,3 +85,11 @@ def test_prices_are_looked_up_before_the_table_gets_its_columns(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffle_keys(text)[0] == ["meter_id"]
+
+
+def test_load_versions_shuffle_readings_once_for_each_key(spark):
+    raw = spark.createDataFrame([(1, 1, "2024-01-01T00:00:00Z", "10", dt.datetime(2024, 1, 1))],
+                                "reading_id long, meter_id long, start_time string, value string, received_at timestamp")
+    keys = shuffle_keys(static_plan(spark, lambda *_: load_versions.hourly_load_versions(raw)))
+    assert keys.count(["meter_id", "hour_start"]) == 1
+    assert not [k for k in keys if k in (["meter_id", "reading_id", "known_from"], ["meter_id", "hour_start", "valid_from"])]
