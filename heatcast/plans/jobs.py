@@ -312,12 +312,17 @@ def flag_holiday_eve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, data_dir: str, hourly: DataFrame | None = None, meters: DataFrame | None = None,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), values: bool = True) -> DataFrame:
+    """The training table before gap filling; without ``values``, loads and measured weather only tell what is missing."""
     from heatcast.operators.weather import weather_features
-    from heatcast.plans.training import training_rows
+    from heatcast.plans.training import MEASURED_WEATHER, training_rows
 
     weather = weather_features(_regional(spark, data_dir))
-    return training_rows(_hourly(spark, data_dir) if hourly is None else hourly,
+    hourly = _hourly(spark, data_dir) if hourly is None else hourly
+    if not values:
+        mark = lambda c: F.when(F.col(c).isNotNull(), F.lit(0.0))
+        weather, hourly = weather.withColumns({c: mark(c) for c in MEASURED_WEATHER}), hourly.withColumn("heat_load", mark("heat_load"))
+    return training_rows(hourly,
                          read_table(spark, data_dir, "meters") if meters is None else meters, weather,
                          read_table(spark, data_dir, "holidays"), read_table(spark, data_dir, "school_terms"), keep=keep)
 
@@ -334,8 +339,11 @@ def build_training_table(spark: SparkSession, data_dir: str, hourly: DataFrame |
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per meter and column of the training table before gap filling."""
-    rows = _training_rows(spark, data_dir)
+    """Missing values per meter and column of the training table before gap filling.
+
+    Equal marks stand in for loads and weather values, which compress to almost nothing when rows are shuffled to their meters.
+    """
+    rows = _training_rows(spark, data_dir, values=False)
     return summaries.null_profile(rows, KEYS, [c for c in rows.columns if c not in KEYS])
 
 

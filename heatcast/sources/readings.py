@@ -72,12 +72,13 @@ def latest_per_instant(readings: DataFrame) -> DataFrame:
     The shuffle key is as fine as the instants, so a meter with a large share
     of all readings spreads over many tasks.  The winner's id and arrival are
     an aggregate of their own, which falls away where only loads are used.
+    Each reading has one row here, so arrival and id decide alone.
     """
     from heatcast.functions.timeparse import utc_hour_start
 
     rows = readings.withColumn("hour_start", utc_hour_start(F.col("reading_time")))
     return rows.groupBy("meter_id", "hour_start", "reading_time").agg(
-        F.max_by("load", F.struct("received_at", "reading_id", "load")).alias("load"),
+        F.max_by("load", F.struct("received_at", "reading_id")).alias("load"),
         F.max(F.struct("received_at", "reading_id")).alias("w"),
     ).select("meter_id", "hour_start", "reading_time", "load", "w.reading_id", "w.received_at")
 

@@ -93,3 +93,12 @@ def test_load_versions_shuffle_readings_once_for_each_key(spark):
     keys = shuffle_keys(static_plan(spark, lambda *_: load_versions.hourly_load_versions(raw)))
     assert keys.count(["meter_id", "hour_start"]) == 1
     assert not [k for k in keys if k in (["meter_id", "reading_id", "known_from"], ["meter_id", "hour_start", "valid_from"])]
+
+
+def test_null_profile_shuffles_marks_instead_of_values(spark, monkeypatch):
+    seen = []
+    profile = jobs.summaries.null_profile
+    monkeypatch.setattr(jobs.summaries, "null_profile", lambda rows, *a: seen.append(rows) or profile(rows, *a))
+    jobs.null_profile(spark, data_dir("sf0.001"))
+    values = seen[0].select("heat_load", "temperature_2m", "temp_lag_168h").distinct().collect()
+    assert {v for row in values for v in row} <= {0.0, None}
