@@ -7,7 +7,7 @@ import pytest
 
 from heatcast import LOCAL_TZ
 from heatcast.operators import load_versions
-from heatcast.plans import jobs
+from heatcast.plans import jobs, linear
 from tests.conftest import data_dir
 
 BAD_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -78,6 +78,14 @@ def test_training_rows_are_shuffled_to_their_meter_once(spark):
     assert shuffle_keys(static_plan(spark, jobs.build_training_table)).count(["meter_id"]) == 1
 
 
+def test_training_rows_are_fitted_and_forecast_where_they_are(spark):
+    def forecasts(spark, folder):
+        table = jobs.build_training_table(spark, folder)
+        return linear.forecast_meters(linear.model_origins(table), linear.feature_columns(table.columns))
+
+    assert shuffle_keys(static_plan(spark, forecasts)).count(["meter_id"]) == 1
+
+
 def test_prices_are_looked_up_before_the_table_gets_its_columns(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be broadcast
     try:
