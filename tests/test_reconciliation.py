@@ -69,6 +69,25 @@ def test_equals_a_direct_solution(spark, usual):
     assert len(got) == expected
 
 
+def test_training_errors_count_without_a_validation_period(spark, usual):
+    # made-up forecasts
+    random = np.random.default_rng(6)
+    ids = [r.id for r in usual.select(reconciliation.region_id().alias("id")).distinct().collect()]
+    rows = [(meter, START + dt.timedelta(hours=number), 1, *map(float, random.normal(50, 5, 2)), "train" if number < 5 else "test")
+            for number in range(8) for meter in (1, 2, 3, 4, *ids)]
+    frame = spark.createDataFrame(rows, "meter_id long, origin timestamp, h int, y double, forecast double, split string")
+    trained, validated = ({(r.region_code, r.meter_id, r.origin): r.reconciled for r in reconciliation.reconcile(f, usual).collect()}
+                          for f in (frame, frame.replace("train", "val", "split")))
+    assert len(trained) == 3 * 6 and trained == pytest.approx(validated)
+
+
+def test_training_rows_are_not_stored_to_forecast_from_them(spark, tmp_path, monkeypatch):
+    stored, keep = [], review.cut_lineage
+    monkeypatch.setattr(review, "cut_lineage", lambda df: stored.append(df.columns) or keep(df))
+    review.reconcile_region_forecasts(spark, data_dir("sf0.001"), str(tmp_path / "out"))
+    assert stored and not [columns for columns in stored if "features" in columns]
+
+
 def test_meters_add_up_to_their_region(spark, tmp_path):
     got = review.reconcile_region_forecasts(spark, data_dir("sf0.01"), str(tmp_path / "out")).toPandas()
     sums = got[got.meter_id.notna()].groupby(["region_code", "origin", "h"]).reconciled.sum()
