incremental_hourly_load_merge: read each batch of readings once

Symptom: merging a batch scanned and parsed its raw readings two or three times, and the first batch was written to the checkpoint folder twice.
Evidence: separate jobs named the batch, counted its meters and found its valid readings; over 522,487 readings the query read 3,543,508 rows.
Fix: the valid readings are kept once, and one pass over them gives the batch's name, number of meters and range of ids. A batch without valid readings no longer writes tables or settles their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2733 -> 2568 s, shuffle 10.10 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.09 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12975 -> 11820 s, shuffle 64.06 -> 57.91 GB, spill 0.00 -> 0.00 GB, read 26.09 -> 12.58 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 806 -> 705 MB; with hot keys, at 1 GB of input CPU 2740 -> 2303 s, shuffle 10.10 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.09 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from heatcast.operators.resample import hourly_mean
@@ -117,8 +117,11 @@ class HourlyLoadStore:
 
     def _slice(self, df: DataFrame, time_col: str) -> DataFrame:
         """Tag rows with their rewrite slice: the period (``day`` column) and the meter bucket."""
-        return df.withColumn("day", _period(time_col, self.period)).withColumn(
-            "bucket", F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int"))
+        return self._deal(df.withColumn("day", _period(time_col, self.period)))
+
+    def _deal(self, df: DataFrame) -> DataFrame:
+        """Tag rows with their meter bucket."""
+        return df.withColumn("bucket", F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int"))
 
     def _write(self, df: DataFrame, slices: DataFrame, path: str) -> None:
         """Replace exactly the ``slices``; those without rows keep an empty mark, so that their old rows go.
@@ -132,41 +135,56 @@ class HourlyLoadStore:
     def merge(self, raw_batch: DataFrame, batch_id: str | None = None, info: dict | None = None) -> bool:
         """Merge one batch of raw readings; returns False when the batch was already committed.
 
-        Without a ``batch_id`` the batch is named by a digest of its rows, so a
-        replayed batch is recognised and new data never is mistaken for it,
-        whichever stream or run it comes from.
+        Without a ``batch_id`` the batch is named by a digest of its valid
+        readings, so a replayed batch is recognised and new data never is
+        mistaken for it, whichever stream or run it comes from.  The raw rows
+        are read once; everything else is taken from their valid readings.
         """
-        batch_id = batch_id or _digest(raw_batch)
-        if self._exists(f"{self.commits_path}/{batch_id}.json"):
+        if batch_id and self._is_committed(batch_id):
+            return False
+        valid = valid_readings(raw_batch).select(*STATE_COLUMNS)
+        arrived = cut_lineage(valid.withColumn("day", _period("reading_time", self.period)))
+        found = _describe(arrived)
+        batch_id = batch_id or found.digest
+        if self._is_committed(batch_id):
             return False
+        if found.readings:
+            self._merge_valid(arrived, found)
+        self._record(f"{self.commits_path}/{batch_id}", info or {})
+        return True
+
+    def _is_committed(self, batch_id: str) -> bool:
+        return self._exists(f"{self.commits_path}/{batch_id}.json")
+
+    def _merge_valid(self, arrived: DataFrame, found: Row) -> None:
+        """Merge valid readings into the state and recompute the hours of the slices they touch."""
         if self.buckets is None:
-            meters = raw_batch.select(F.approx_count_distinct("meter_id")).first()[0]
-            self.buckets = max(1, -(-meters // self.METERS_PER_BUCKET))
+            self.buckets = max(1, -(-found.meters // self.METERS_PER_BUCKET))
         if not self._exists(self.state_path):
             self._record(f"{self.root}/_layout", {"period": self.period, "buckets": self.buckets})
-        valid = valid_readings(raw_batch).select(*STATE_COLUMNS)
-        arrived = cut_lineage(self._slice(valid, "reading_time"))
-        slices, readings = arrived.select("day", "bucket").distinct(), arrived
+        readings = arrived = self._deal(arrived)
+        slices = arrived.select("day", "bucket").distinct()
         if self._exists(self.state_path):
-            first, last = arrived.agg(F.min("reading_id"), F.max("reading_id")).first()
             stored = self.state()
-            again = stored.where(F.col("reading_id").between(F.lit(first), F.lit(last)))
+            again = stored.where(F.col("reading_id").between(F.lit(found.first_id), F.lit(found.last_id)))
             slices = slices.union(again.join(arrived, ["meter_id", "reading_id"], "left_semi").select("day", "bucket")).distinct()
             slices = cut_lineage(slices)
-            readings = _latest_per_reading(stored.join(slices, ["day", "bucket"], "left_semi").unionByName(arrived))
-        readings = cut_lineage(readings)
+            readings = cut_lineage(_latest_per_reading(stored.join(slices, ["day", "bucket"], "left_semi").unionByName(arrived)))
         self._write(readings, slices, self.state_path)
         hourly = self._slice(hourly_mean(latest_per_instant(readings), ["meter_id"]), "hour_start")
         self._write(hourly.select(*HOURLY_COLUMNS, "day", "bucket"), slices, self.hourly_path)
-        self._record(f"{self.commits_path}/{batch_id}", info or {})
-        return True
 
 
-def _digest(batch: DataFrame) -> str:
-    columns = sorted(batch.columns)
-    count, mixed, total = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns)),
-                                    F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)"))).first()
-    return f"rows-{count}-{(mixed or 0) % 2**64:016x}-{int(total or 0) % 2**64:016x}"
+def _describe(readings: DataFrame) -> Row:
+    """Digest, number of readings and meters, and range of ids of a batch, in one pass."""
+    columns = sorted(STATE_COLUMNS)
+    total = F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)"))
+    found = readings.agg(
+        F.count("*").alias("readings"), F.approx_count_distinct("meter_id").alias("meters"),
+        F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id"),
+        F.bit_xor(F.xxhash64(*columns)).alias("mixed"), total.alias("total")).first()
+    digest = f"rows-{found.readings}-{(found.mixed or 0) % 2**64:016x}-{int(found.total or 0) % 2**64:016x}"
+    return Row(digest=digest, **found.asDict())
 
 
 def _latest_per_reading(readings: DataFrame) -> DataFrame:

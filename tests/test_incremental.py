@@ -74,3 +74,45 @@ def test_quality_counts_add_up_when_meters_share_ids(spark, raw):
     for r in reading_quality_report(shared).collect():
         distinct = shared.where(f"meter_id = {r.meter_id}").select("reading_id").distinct().count()
         assert r.n_bad_time + r.n_bad_value + r.n_superseded + r.n_clean == distinct == r.n_rows - r.n_repeats
+
+
+def counting(raw):
+    """The same rows, and a count of how many of them have been read."""
+    read = raw.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return raw.mapInArrow(pass_on, raw.schema), read
+
+
+def test_a_merge_reads_its_batch_once(spark, raw):
+    store = HourlyLoadStore(spark, scratch_path(spark, "test-reads"))
+    for part in ("reading_id <= 3", "reading_id > 3"):
+        batch, read = counting(raw.where(part))
+        assert store.merge(batch)
+        assert read.value == raw.where(part).count()
+    assert not store.merge(raw.where("reading_id <= 3").repartition(3))  # known by its readings, in any order
+    assert store.hourly().exceptAll(load.hourly_load(raw)).isEmpty()
+
+
+def test_a_first_batch_without_valid_readings_leaves_the_layout_open(spark, raw):
+    store = HourlyLoadStore(spark, scratch_path(spark, "test-junk-first"))
+    assert store.merge(raw.where("value = 'bad'"), info={"part": "junk"})
+    assert store.hourly().isEmpty() and store.buckets is None
+    assert list(store.committed().values()) == [{"part": "junk"}]
+    many = raw.drop("meter_id").join(spark.range(100).withColumnRenamed("id", "meter_id")).select(raw.columns)
+    assert store.merge(many) and store.buckets > 1
+    assert differences(store.hourly().toPandas(), load.hourly_load(many).toPandas(), ["meter_id", "hour_start"]) == []
+
+
+def test_readings_without_meter_id_or_text(spark, raw):
+    # made-up gaps: no meter, no id, no time, no value
+    gaps = [(8, None, "2024-01-01T00:10:00Z", "1", t(1, 0, 15)), (None, 1, "2024-01-01T00:20:00Z", "60", t(1, 0, 25)),
+            (None, 1, "2024-01-01T00:20:00Z", "60", t(21)), (9, 1, None, "1", t(1)), (10, 1, "2024-01-01T00:40:00Z", None, t(21))]
+    rows = raw.union(spark.createDataFrame(gaps, RAW))
+    merged = incremental_hourly_load(spark, rows, t(10), scratch_path(spark, "test-gaps")).toPandas()
+    full = load.hourly_load(rows).where("meter_id is not null").toPandas()
+    assert differences(merged, full, ["meter_id", "hour_start"]) == []
