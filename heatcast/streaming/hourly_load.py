streaming_hourly_load: read only the stored months that a batch touches

Symptom: every micro-batch read the whole table of stored readings to rewrite a few months of it, so a merge cost more the longer the feed had run.
Evidence: stored readings were picked by a join with the touched slices, and the plan of that join has no partition filter, so Spark opened every file.
Fix: the touched periods are looked up first and given to the scan as a partition filter. The search for readings that return with another time still reads the stored ids in the batch's range of ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3432 -> 3252 s, shuffle 16.47 -> 14.75 GB, spill 0.16 -> 0.16 GB, read 7.75 -> 4.88 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 19512 -> 18310 s, shuffle 106.75 -> 96.51 GB, spill 4.51 -> 4.91 GB, read 51.08 -> 33.43 GB, longest task 80 -> 84 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3520 -> 3060 s, shuffle 16.68 -> 15.07 GB, spill 0.00 -> 0.16 GB, read 7.77 -> 5.05 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1007 -> 705 MB.

@@ -108,6 +108,16 @@ class HourlyLoadStore:
         stored = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
         return stored.where("meter_id is not null").select(*STATE_COLUMNS, "day", "bucket")
 
+    def state_of(self, slices: DataFrame) -> DataFrame:
+        """Valid readings of some slices.
+
+        Their periods are looked up first, so that files of other periods are
+        not read; a join alone reads the whole state.
+        """
+        period = F.unix_date("day")
+        periods = [row[0] for row in slices.select(period).distinct().collect()]
+        return self.state().where(period.isin(periods)).join(slices, ["day", "bucket"], "left_semi")
+
     def hourly(self) -> DataFrame:
         """The maintained hourly load table."""
         if not self._exists(self.hourly_path):
@@ -169,7 +179,7 @@ class HourlyLoadStore:
             again = stored.where(F.col("reading_id").between(F.lit(found.first_id), F.lit(found.last_id)))
             slices = slices.union(again.join(arrived, ["meter_id", "reading_id"], "left_semi").select("day", "bucket")).distinct()
             slices = cut_lineage(slices)
-            readings = cut_lineage(_latest_per_reading(stored.join(slices, ["day", "bucket"], "left_semi").unionByName(arrived)))
+            readings = cut_lineage(_latest_per_reading(self.state_of(slices).unionByName(arrived)))
         self._write(readings, slices, self.state_path)
         hourly = self._slice(hourly_mean(latest_per_instant(readings), ["meter_id"]), "hour_start")
         self._write(hourly.select(*HOURLY_COLUMNS, "day", "bucket"), slices, self.hourly_path)

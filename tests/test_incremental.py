@@ -98,6 +98,19 @@ def test_a_merge_reads_its_batch_once(spark, raw):
     assert store.hourly().exceptAll(load.hourly_load(raw)).isEmpty()
 
 
+def test_files_of_other_periods_are_not_read(spark, raw):
+    store = HourlyLoadStore(spark, scratch_path(spark, "test-periods"), period="day", buckets=1)
+    store.merge(raw)
+    first, last = (store.state().where(f"day = '2024-01-{day}'") for day in ("01", "31"))
+    slices, expected = first.select("day", "bucket").distinct().localCheckpoint(), sorted(first.collect())
+    assert last.count() == 1
+    broken = "this text stands in for a damaged file, made up for the test"
+    spark.createDataFrame([(broken,)], "value string").coalesce(1).write.mode("append").text(f"{store.state_path}/day=2024-01-31/bucket=0")
+    assert sorted(store.state_of(slices).select(first.columns).collect()) == expected
+    with pytest.raises(Exception, match="not a Parquet file"):
+        store.state().collect()
+
+
 def test_a_first_batch_without_valid_readings_leaves_the_layout_open(spark, raw):
     store = HourlyLoadStore(spark, scratch_path(spark, "test-junk-first"))
     assert store.merge(raw.where("value = 'bad'"), info={"part": "junk"})
