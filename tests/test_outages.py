@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from heatcast.streaming.outages import outage_alerts, run_outage_alert_stream
+from heatcast.streaming.outages import fresh_readings, outage_alerts, run_outage_alert_stream
 
 RAW = "reading_id bigint, meter_id bigint, start_time string, value string, received_at timestamp"
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -72,3 +72,16 @@ def test_a_feed_without_fresh_readings_gives_no_alerts(spark, tmp_path):
     spark.createDataFrame([reading(1, 1, START, 9 * HOUR), reading(2, 1, START + 30 * HOUR, 9 * HOUR)], RAW).write.parquet(landing)
     run_outage_alert_stream(spark, landing, RAW, out, str(tmp_path / "checkpoint"))
     assert outage_alerts(spark, out).count() == 0
+
+
+def test_fresh_readings_up_to_both_limits_with_one_parse_of_the_time(spark):
+    micro = dt.timedelta(microseconds=1)
+    delays = [-HOUR, -micro, 0 * HOUR, micro, HOUR - micro, HOUR, HOUR + micro, 9 * HOUR]
+    rows = [reading(n, n, START, delay) for n, delay in enumerate(delays)]
+    # made-up gaps: no meter, no id, no time, no value, no arrival, and a time and a value that can't be read
+    text = START.isoformat()
+    rows += [(20, None, text, "1", START), (None, 21, text, "1", START), (22, 22, None, "1", START), (23, 23, text, None, START),
+             (24, 24, text, "1", None), (25, 25, "yesterday", "1", START), (26, 26, text, "much", START)]
+    fresh = fresh_readings(spark.createDataFrame(rows + rows[3:4], RAW))
+    assert sorted((r.meter_id or 0) for r in fresh.collect()) == [0, 2, 3, 3, 4, 5, 21]
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("RLIKE(start_time") == 1
